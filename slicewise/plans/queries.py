@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewise.operators import cleaning, orders, runners
+from pyspark.sql import functions as F
+
+from slicewise.operators import cleaning, ingredients, menu, orders, pricing, ratings, runners
 from slicewise.plans.workload import Workload
 
 
@@ -115,3 +117,108 @@ def delivery_speed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def runner_success_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return runners.runner_success_rate(Workload(spark, source_dir).deliveries)
+
+
+# Ingredients
+def standard_ingredients(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return ingredients.standard_ingredients(w.recipes, w.toppings)
+
+
+def top_extra(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return ingredients.top_extra(w.lines, w.toppings)
+
+
+def top_exclusion(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return ingredients.top_exclusion(w.lines, w.toppings)
+
+
+def order_item_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return ingredients.order_item_labels(w.lines, w.menu, w.toppings)
+
+
+def ingredient_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return ingredients.ingredient_lists(w.lines, w.menu, w.recipes, w.toppings)
+
+
+def ingredient_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return ingredients.ingredient_usage(w.lines, w.deliveries, w.menu, w.recipes, w.toppings)
+
+
+def ingredient_demand_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return ingredients.ingredient_demand_by_day(w.lines, w.deliveries, w.menu, w.recipes, w.toppings)
+
+
+def order_item_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return ingredients.order_item_label_counts(w.lines, w.menu, w.toppings)
+
+
+# Pricing and ratings
+def revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return pricing.revenue(w.lines, w.deliveries, w.menu)
+
+
+def revenue_with_extras(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return pricing.revenue_with_extras(w.lines, w.deliveries, w.menu)
+
+
+def net_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return pricing.net_profit(w.lines, w.deliveries, w.menu)
+
+
+def delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return ratings.delivery_report(w.deliveries, w.order_starts, w.ratings)
+
+
+def runner_rating_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.runner_rating_ranking(Workload(spark, source_dir).ratings)
+
+
+def rating_distribution_by_runner(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.rating_distribution_by_runner(Workload(spark, source_dir).ratings)
+
+
+def rating_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return ratings.rating_consistency(w.ratings, w.deliveries, w.lines)
+
+
+# Menu
+# The item added by default: the next free menu id, with every ingredient.
+DEFAULT_NEW_ITEM_NAME = "Supreme Pizza"
+# The item removed by default.
+DEFAULT_REMOVED_ID = 3
+
+
+def next_free_menu_id(w: Workload) -> int:
+    ids = w.raw("pizza_names").select("pizza_id").unionByName(w.raw("pizza_recipes").select("pizza_id"))
+    top = ids.agg(F.max("pizza_id")).first()[0]
+    return 1 if top is None else top + 1
+
+
+def add_menu_item(spark: SparkSession, source_dir: str, pizza_id=None, pizza_name=DEFAULT_NEW_ITEM_NAME,
+                  topping_ids=None) -> DataFrame:
+    w = Workload(spark, source_dir)
+    pid = next_free_menu_id(w) if pizza_id is None else pizza_id
+    return menu.add_menu_item(w.raw("pizza_names"), w.recipes, w.raw("pizza_toppings"), pid, pizza_name, topping_ids)
+
+
+def remove_menu_item(spark: SparkSession, source_dir: str, pizza_id=DEFAULT_REMOVED_ID) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return menu.remove_menu_item(w.raw("pizza_names"), w.recipes, w.raw("pizza_toppings"), pizza_id)
+
+
+def menu_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return menu.menu_versions(w.raw("pizza_names"), w.recipes, w.raw("pizza_toppings"), w.raw("menu_changes"))

@@ -6,7 +6,7 @@ sample.
 
 import pytest
 
-from slicewise.operators import cleaning, orders, runners
+from slicewise.operators import cleaning, ingredients, orders, pricing, ratings, runners
 from slicewise.plans import queries as q
 from tests.oracle import assert_matches
 
@@ -34,6 +34,21 @@ CASES = {
     "delivery_time_range": (q.delivery_time_range, runners.DELIVERY_TIME_RANGE_SQL),
     "delivery_speed": (q.delivery_speed, runners.DELIVERY_SPEED_SQL),
     "runner_success_rate": (q.runner_success_rate, runners.RUNNER_SUCCESS_RATE_SQL),
+    "standard_ingredients": (q.standard_ingredients, ingredients.STANDARD_INGREDIENTS_SQL),
+    "top_extra": (q.top_extra, ingredients.TOP_EXTRA_SQL),
+    "top_exclusion": (q.top_exclusion, ingredients.TOP_EXCLUSION_SQL),
+    "order_item_labels": (q.order_item_labels, ingredients.ORDER_ITEM_LABELS_SQL),
+    "order_item_label_counts": (q.order_item_label_counts, ingredients.ORDER_ITEM_LABEL_COUNTS_SQL),
+    "ingredient_lists": (q.ingredient_lists, ingredients.INGREDIENT_LISTS_SQL),
+    "ingredient_usage": (q.ingredient_usage, ingredients.INGREDIENT_USAGE_SQL),
+    "ingredient_demand_by_day": (q.ingredient_demand_by_day, ingredients.INGREDIENT_DEMAND_BY_DAY_SQL),
+    "revenue": (q.revenue, pricing.REVENUE_SQL),
+    "revenue_with_extras": (q.revenue_with_extras, pricing.REVENUE_WITH_EXTRAS_SQL),
+    "net_profit": (q.net_profit, pricing.NET_PROFIT_SQL),
+    "delivery_report": (q.delivery_report, ratings.DELIVERY_REPORT_SQL),
+    "runner_rating_ranking": (q.runner_rating_ranking, ratings.RUNNER_RATING_RANKING_SQL),
+    "rating_distribution_by_runner": (q.rating_distribution_by_runner, ratings.RATING_DISTRIBUTION_BY_RUNNER_SQL),
+    "rating_consistency": (q.rating_consistency, ratings.RATING_CONSISTENCY_SQL),
 }
 
 
