@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from slicewise.operators import cleaning, ingredients, menu, orders, pricing, ratings, runners
+from slicewise.operators import cleaning, ingredients, insights, menu, orders, pricing, ratings, runners
 from slicewise.plans.workload import Workload
 
 
@@ -222,3 +222,74 @@ def remove_menu_item(spark: SparkSession, source_dir: str, pizza_id=DEFAULT_REMO
 def menu_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
     return menu.menu_versions(w.raw("pizza_names"), w.recipes, w.raw("pizza_toppings"), w.raw("menu_changes"))
+
+
+# Business reports
+def runner_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.runner_scorecard(w.runners, w.deliveries, w.order_starts, w.ratings)
+
+
+def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.customer_profile(w.lines, w.deliveries, w.menu, w.ratings)
+
+
+def daily_operations_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.daily_operations_summary(w.lines, w.deliveries, w.order_starts, w.menu)
+
+
+def pizza_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.pizza_profitability(w.lines, w.deliveries, w.menu)
+
+
+def cancellation_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.cancellation_breakdown(Workload(spark, source_dir).deliveries)
+
+
+def runner_weekly_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.runner_weekly_payouts(Workload(spark, source_dir).deliveries)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.customer_cohort_retention(Workload(spark, source_dir).lines)
+
+
+def runner_cohort_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.runner_cohort_performance(w.runners, w.deliveries)
+
+
+def weekday_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.weekday_hour_heatmap(Workload(spark, source_dir).lines)
+
+
+def prep_time_by_pizza_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.prep_time_by_pizza_count(w.deliveries, w.order_starts)
+
+
+def late_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.late_pickups(w.deliveries, w.order_starts)
+
+
+def implausible_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.implausible_deliveries(w.deliveries, w.order_starts)
+
+
+def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.revenue_by_month(w.lines, w.deliveries, w.menu)
+
+
+def top_customers_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.top_customers_by_spend(w.lines, w.deliveries, w.menu)
+
+
+def runner_speed_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.runner_speed_ranking(Workload(spark, source_dir).deliveries)

@@ -6,7 +6,7 @@ sample.
 
 import pytest
 
-from slicewise.operators import cleaning, ingredients, orders, pricing, ratings, runners
+from slicewise.operators import cleaning, ingredients, insights, orders, pricing, ratings, runners
 from slicewise.plans import queries as q
 from tests.oracle import assert_matches
 
@@ -49,6 +49,21 @@ CASES = {
     "runner_rating_ranking": (q.runner_rating_ranking, ratings.RUNNER_RATING_RANKING_SQL),
     "rating_distribution_by_runner": (q.rating_distribution_by_runner, ratings.RATING_DISTRIBUTION_BY_RUNNER_SQL),
     "rating_consistency": (q.rating_consistency, ratings.RATING_CONSISTENCY_SQL),
+    "runner_scorecard": (q.runner_scorecard, insights.RUNNER_SCORECARD_SQL),
+    "customer_profile": (q.customer_profile, insights.CUSTOMER_PROFILE_SQL),
+    "daily_operations_summary": (q.daily_operations_summary, insights.DAILY_OPERATIONS_SUMMARY_SQL),
+    "pizza_profitability": (q.pizza_profitability, insights.PIZZA_PROFITABILITY_SQL),
+    "cancellation_breakdown": (q.cancellation_breakdown, insights.CANCELLATION_BREAKDOWN_SQL),
+    "runner_weekly_payouts": (q.runner_weekly_payouts, insights.RUNNER_WEEKLY_PAYOUTS_SQL),
+    "customer_cohort_retention": (q.customer_cohort_retention, insights.CUSTOMER_COHORT_RETENTION_SQL),
+    "runner_cohort_performance": (q.runner_cohort_performance, insights.RUNNER_COHORT_PERFORMANCE_SQL),
+    "weekday_hour_heatmap": (q.weekday_hour_heatmap, insights.WEEKDAY_HOUR_HEATMAP_SQL),
+    "prep_time_by_pizza_count": (q.prep_time_by_pizza_count, insights.PREP_TIME_BY_PIZZA_COUNT_SQL),
+    "late_pickups": (q.late_pickups, insights.LATE_PICKUPS_SQL),
+    "implausible_deliveries": (q.implausible_deliveries, insights.IMPLAUSIBLE_DELIVERIES_SQL),
+    "revenue_by_month": (q.revenue_by_month, insights.REVENUE_BY_MONTH_SQL),
+    "top_customers_by_spend": (q.top_customers_by_spend, insights.TOP_CUSTOMERS_BY_SPEND_SQL),
+    "runner_speed_ranking": (q.runner_speed_ranking, insights.RUNNER_SPEED_RANKING_SQL),
 }
 
 
