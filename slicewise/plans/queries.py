@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from slicewise.operators import cleaning, ingredients, insights, menu, orders, pricing, ratings, runners
+from slicewise.operators import cleaning, ingredients, insights, menu, orders, pricing, quality, ratings, runners
 from slicewise.plans.workload import Workload
 
 
@@ -293,3 +293,12 @@ def top_customers_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def runner_speed_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.runner_speed_ranking(Workload(spark, source_dir).deliveries)
+
+
+# Data quality
+def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return quality.audit_constraints(
+        w.raw("runners"), w.raw("customer_orders"), w.raw("runner_orders"), w.raw("runner_rating"),
+        w.raw("pizza_names"), w.raw("pizza_toppings"),
+    )
