@@ -11,7 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from slicewise.operators import cleaning, ingredients, insights, menu, orders, pricing, quality, ratings, runners
+from slicewise.operators import (
+    approx,
+    cleaning,
+    ingredients,
+    insights,
+    menu,
+    mining,
+    models,
+    orders,
+    pricing,
+    quality,
+    ratings,
+    runners,
+)
 from slicewise.plans.workload import Workload
 
 
@@ -302,3 +315,55 @@ def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
         w.raw("runners"), w.raw("customer_orders"), w.raw("runner_orders"), w.raw("runner_rating"),
         w.raw("pizza_names"), w.raw("pizza_toppings"),
     )
+
+
+# Approximate aggregates
+def approx_distinct_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_daily(Workload(spark, source_dir).lines)
+
+
+def approx_unique_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_unique_orders(Workload(spark, source_dir).lines)
+
+
+def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_duration_quantiles(Workload(spark, source_dir).deliveries)
+
+
+def approx_top_extras(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_extras(Workload(spark, source_dir).lines)
+
+
+# Basket mining
+def frequent_extra_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mining.frequent_extra_sets(Workload(spark, source_dir).lines)
+
+
+def pizza_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return mining.pizza_pair_affinity(w.lines, w.menu)
+
+
+# Learned models
+def delivery_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return models.delivery_duration_model(w.lines, w.deliveries)
+
+
+def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return models.cancellation_risk_model(w.lines, w.deliveries)
+
+
+def rating_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return models.rating_model(w.ratings, w.lines, w.deliveries)
+
+
+def hourly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.hourly_demand_forecast(Workload(spark, source_dir).lines)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return models.customer_segments(insights.customer_profile(w.lines, w.deliveries, w.menu, w.ratings))
