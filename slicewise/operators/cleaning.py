@@ -198,15 +198,14 @@ def parse_log(fixed_log: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
-def one_row_per_order(parsed_log: DataFrame) -> DataFrame:
-    """Keep one delivery per order.
+def preference_key():
+    """Struct whose minimum is the preferred log row of an order.
 
     Preference: a row with a pickup time, then the greatest runner id (NULL
     lowest), then the smallest cancellation (NULL lowest); the remaining fields
-    break any tie so the choice never depends on row order.  Expressed as a
-    ``min`` of a struct so Spark aggregates map-side before the shuffle.
+    break any tie so the choice never depends on row order.
     """
-    rank_key = F.struct(
+    return F.struct(
         F.col("pickup_time").isNull().alias("k1"),
         F.col("runner_id").isNull().alias("k2"),
         (-F.col("runner_id")).alias("k3"),
@@ -216,7 +215,10 @@ def one_row_per_order(parsed_log: DataFrame) -> DataFrame:
         F.col("duration").alias("k7"),
         F.col("runner_id").alias("runner_id"),
     )
-    best = parsed_log.groupBy("order_id").agg(F.min(rank_key).alias("best"))
+
+
+def from_preference(best: DataFrame) -> DataFrame:
+    """Delivery columns from ``(order_id, best)`` rows of ``preference_key`` structs."""
     return best.select(
         "order_id",
         F.col("best.runner_id").alias("runner_id"),
@@ -227,6 +229,15 @@ def one_row_per_order(parsed_log: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_order(parsed_log: DataFrame) -> DataFrame:
+    """Keep one delivery per order, the minimum of ``preference_key``.
+
+    Expressed as a ``min`` aggregate so Spark combines rows map-side before the
+    shuffle instead of sorting every row of an order.
+    """
+    return from_preference(parsed_log.groupBy("order_id").agg(F.min(preference_key()).alias("best")))
+
+
 def clean_deliveries(log: DataFrame, fixes: DataFrame, lines: DataFrame) -> DataFrame:
     """Raw delivery log to ``deliveries``: fixes, parsing, year repair, one row per order."""
     fixed = apply_delivery_fixes(log, fixes)
