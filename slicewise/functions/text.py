@@ -94,12 +94,14 @@ def pickup_timestamp(c) -> Column:
     session time zone; text of another form or an impossible date gives NULL.
     """
     t = F.trim(_col(c))
+    # After the pattern check the text is exactly six numbers joined by '-', ' ' and ':'.
+    parts = F.split(t, "[- :]")
 
     def part(i):
-        return F.regexp_extract(t, PICKUP_PATTERN, i).cast("int")
+        return parts[i].cast("int")
 
-    ts = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), part(6))
-    return F.when(t.rlike(PICKUP_PATTERN) & (part(6) < 60), ts)
+    ts = F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), part(5))
+    return F.when(t.rlike(PICKUP_PATTERN), F.when(part(5) < 60, ts))
 
 
 def normalised_reason(c) -> Column:

@@ -13,7 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.operators import cleaning
-from slicewise.sources.raw import read_raw
+from slicewise.sources.raw import read_raw, spread
+
+# Tables that grow with order volume; the rest are small dimension tables.
+FACT_TABLES = ("customer_orders", "runner_orders", "runner_rating", "rating_submissions", "delivery_fixes")
 
 
 class Workload:
@@ -24,7 +27,8 @@ class Workload:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_raw(self.spark, self.source_dir, name)
+            df = read_raw(self.spark, self.source_dir, name)
+            self._raw[name] = spread(df) if name in FACT_TABLES else df
         return self._raw[name]
 
     @cached_property
