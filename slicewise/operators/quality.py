@@ -42,10 +42,18 @@ def _repeated_rows(df: DataFrame, key: str, rule: str) -> DataFrame:
     )
 
 
-def _flag_missing_key(df: DataFrame, key: str, ref: DataFrame, ref_key: str, flag: str) -> DataFrame:
-    """Add ``flag``: ``key`` is not NULL and absent from ``ref``."""
+def _flag_missing_key(
+    df: DataFrame, key: str, ref: DataFrame, ref_key: str, flag: str, dimension: bool = True
+) -> DataFrame:
+    """Add ``flag``: ``key`` is not NULL and absent from ``ref``.
+
+    A dimension table is broadcast after a size check; a fact table (order ids of
+    the delivery log) is joined by shuffle and left to adaptive execution.
+    """
     ids = ref.where(F.col(ref_key).isNotNull()).select(F.col(ref_key).alias("_ref")).distinct()
-    ids = bounded_broadcast(ids.withColumn("_seen", F.lit(True)))
+    ids = ids.withColumn("_seen", F.lit(True))
+    if dimension:
+        ids = bounded_broadcast(ids)
     joined = df.join(ids, F.col(key) == F.col("_ref"), "left")
     return joined.withColumn(flag, F.col(key).isNotNull() & F.col("_seen").isNull()).drop("_ref", "_seen")
 
@@ -65,7 +73,7 @@ def audit_constraints(runners, customer_orders, runner_orders, runner_rating, pi
     ids = F.concat(id_list("exclusions"), id_list("extras"))
 
     orders = _flag_missing_key(customer_orders, "pizza_id", pizza_names, "pizza_id", "off_menu")
-    orders = _flag_missing_key(orders, "order_id", runner_orders, "order_id", "not_in_log")
+    orders = _flag_missing_key(orders, "order_id", runner_orders, "order_id", "not_in_log", dimension=False)
     orders_report = _report(
         "customer_orders",
         orders.agg(

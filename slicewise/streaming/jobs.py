@@ -64,15 +64,17 @@ RATING_WINNER_SCHEMA = "order_id bigint, best struct<submitted_at:timestamp_ntz,
 QUARANTINE_SCHEMA = "submission_id bigint, order_id bigint, rating int, submitted_at timestamp_ntz, reasons array<string>"
 
 
-def _flag_known(df: DataFrame, ref: DataFrame, key: str, flag: str) -> DataFrame:
-    ids = bounded_broadcast(ref.where(F.col(key).isNotNull()).select(F.col(key).alias(f"_{flag}")).distinct())
+def _flag_known(df: DataFrame, ref: DataFrame, key: str, flag: str, dimension: bool = True) -> DataFrame:
+    ids = ref.where(F.col(key).isNotNull()).select(F.col(key).alias(f"_{flag}")).distinct()
+    if dimension:
+        ids = bounded_broadcast(ids)
     joined = df.join(ids, F.col(key) == F.col(f"_{flag}"), "left")
     return joined.withColumn(flag, F.col(f"_{flag}").isNotNull()).drop(f"_{flag}")
 
 
 def rating_reasons(submissions: DataFrame, runners: DataFrame, log: DataFrame) -> DataFrame:
     """Submissions with the list of rules each one breaks (empty when valid)."""
-    checked = _flag_known(_flag_known(submissions, log, "order_id", "order_known"), runners, "runner_id", "runner_known")
+    checked = _flag_known(_flag_known(submissions, log, "order_id", "order_known", dimension=False), runners, "runner_id", "runner_known")
     reasons = F.filter(
         F.array(
             F.when(~F.col("order_known"), F.lit("order_missing")),
