@@ -18,18 +18,40 @@ DAILY_DISTINCT_RSD = 0.01
 ORDERS_DISTINCT_RSD = 0.004
 # Rank accuracy of the quantile summaries (relative error 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
+# Below this estimate a sketch's register collisions are a large relative error,
+# so such small groups are counted exactly (as HyperLogLog++'s sparse mode would).
+EXACT_BELOW = 2_000
 # Share of all additions above which an extra counts as a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
 
 
 def approx_distinct_customers_daily(lines: DataFrame, rsd: float = DAILY_DISTINCT_RSD) -> DataFrame:
-    return lines.groupBy(F.to_date("order_time").alias("order_date")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("distinct_customers")
+    """Distinct customers per day: a sketch for busy days, an exact count for quiet ones.
+
+    The exact pass reads only the lines of days whose estimate is below
+    ``EXACT_BELOW``; the set of such days is small and broadcast.
+    """
+    dated = lines.select(F.to_date("order_time").alias("order_date"), "customer_id")
+    estimates = dated.groupBy("order_date").agg(F.approx_count_distinct("customer_id", rsd).alias("estimate"))
+    quiet = estimates.where(F.col("estimate") < EXACT_BELOW).select("order_date")
+    exact = (
+        dated.join(F.broadcast(quiet), "order_date", "left_semi")
+        .distinct()
+        .groupBy("order_date")
+        .agg(F.count("customer_id").alias("exact"))
+    )
+    return estimates.join(exact, "order_date", "left").select(
+        "order_date", F.coalesce("exact", "estimate").alias("distinct_customers")
     )
 
 
 def approx_unique_orders(lines: DataFrame, rsd: float = ORDERS_DISTINCT_RSD) -> DataFrame:
-    return lines.agg(F.approx_count_distinct("order_id", rsd).alias("unique_customer_orders_approx"))
+    """Distinct orders from a sketch; counted exactly when the estimate is small."""
+    spark = lines.sparkSession
+    estimate = lines.agg(F.approx_count_distinct("order_id", rsd)).first()[0]
+    if estimate < EXACT_BELOW:
+        return lines.agg(F.count_distinct("order_id").alias("unique_customer_orders_approx"))
+    return spark.createDataFrame([(estimate,)], "unique_customer_orders_approx bigint")
 
 
 def approx_duration_quantiles(deliveries: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -6,7 +6,7 @@ sample.
 
 import pytest
 
-from slicewise.operators import cleaning, ingredients, insights, orders, pricing, quality, ratings, runners
+from slicewise.operators import cleaning, ingredients, insights, mining, orders, pricing, quality, ratings, runners
 from slicewise.plans import queries as q
 from tests.oracle import assert_matches
 
@@ -65,6 +65,7 @@ CASES = {
     "top_customers_by_spend": (q.top_customers_by_spend, insights.TOP_CUSTOMERS_BY_SPEND_SQL),
     "runner_speed_ranking": (q.runner_speed_ranking, insights.RUNNER_SPEED_RANKING_SQL),
     "audit_constraints": (q.audit_constraints, quality.AUDIT_CONSTRAINTS_SQL),
+    "pizza_pair_affinity": (q.pizza_pair_affinity, mining.PIZZA_PAIR_AFFINITY_SQL),
 }
 
 
