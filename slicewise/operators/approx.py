@@ -1,8 +1,9 @@
 """Approximate aggregates for dashboards over very large histories.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``, exact
+for small counts, where the sketch still lists its items) and quantiles
 Spark's Greenwald-Khanna summaries (``percentile_approx``): both are mergeable
-partial aggregates with fixed-size state, so they cost one pass and a small
+partial aggregates with bounded state, so they cost one pass and a small
 shuffle however large the input is.
 """
 
@@ -13,45 +14,29 @@ from pyspark.sql import functions as F
 
 from slicewise.operators.cleaning import timed
 
-# Relative standard deviation of the distinct-count sketches.
-DAILY_DISTINCT_RSD = 0.01
-ORDERS_DISTINCT_RSD = 0.004
+# log2 of the number of buckets of the HLL sketches: relative error about
+# 1.04 / sqrt(2 ** lg_k), i.e. 0.8% per day and 0.4% over all orders.
+DAILY_LG_K = 14
+ORDERS_LG_K = 16
 # Rank accuracy of the quantile summaries (relative error 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
-# Below this estimate a sketch's register collisions are a large relative error,
-# so such small groups are counted exactly (as HyperLogLog++'s sparse mode would).
-EXACT_BELOW = 2_000
 # Share of all additions above which an extra counts as a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
 
 
-def approx_distinct_customers_daily(lines: DataFrame, rsd: float = DAILY_DISTINCT_RSD) -> DataFrame:
-    """Distinct customers per day: a sketch for busy days, an exact count for quiet ones.
+def distinct_estimate(col: str, lg_k: int):
+    """Estimated distinct count of ``col`` from a mergeable HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
-    The exact pass reads only the lines of days whose estimate is below
-    ``EXACT_BELOW``; the set of such days is small and broadcast.
-    """
-    dated = lines.select(F.to_date("order_time").alias("order_date"), "customer_id")
-    estimates = dated.groupBy("order_date").agg(F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    quiet = estimates.where(F.col("estimate") < EXACT_BELOW).select("order_date")
-    exact = (
-        dated.join(F.broadcast(quiet), "order_date", "left_semi")
-        .distinct()
-        .groupBy("order_date")
-        .agg(F.count("customer_id").alias("exact"))
-    )
-    return estimates.join(exact, "order_date", "left").select(
-        "order_date", F.coalesce("exact", "estimate").alias("distinct_customers")
+
+def approx_distinct_customers_daily(lines: DataFrame, lg_k: int = DAILY_LG_K) -> DataFrame:
+    return lines.groupBy(F.to_date("order_time").alias("order_date")).agg(
+        distinct_estimate("customer_id", lg_k).alias("distinct_customers")
     )
 
 
-def approx_unique_orders(lines: DataFrame, rsd: float = ORDERS_DISTINCT_RSD) -> DataFrame:
-    """Distinct orders from a sketch; counted exactly when the estimate is small."""
-    spark = lines.sparkSession
-    estimate = lines.agg(F.approx_count_distinct("order_id", rsd)).first()[0]
-    if estimate < EXACT_BELOW:
-        return lines.agg(F.count_distinct("order_id").alias("unique_customer_orders_approx"))
-    return spark.createDataFrame([(estimate,)], "unique_customer_orders_approx bigint")
+def approx_unique_orders(lines: DataFrame, lg_k: int = ORDERS_LG_K) -> DataFrame:
+    return lines.agg(distinct_estimate("order_id", lg_k).alias("unique_customer_orders_approx"))
 
 
 def approx_duration_quantiles(deliveries: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -1,26 +1,24 @@
 """Basket mining: frequent sets of extras and menu-item affinity.
 
 Frequent extra sets use Spark ML's parallel FP-growth, which never enumerates
-all subsets of a basket.  Menu-pair affinity pivots each order into one flag
-per menu item (the menu is small and its size is checked) and counts every
-pair with conditional sums in a single aggregation, so no pair rows are
-emitted per order.
+all subsets of a basket.  Menu-pair affinity reduces orders to weighted basket
+patterns and counts partners with one conditional sum per menu item (the menu
+is small and its size is checked), so no pair rows are emitted per order.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slicewise.sources.storage import shared_dir
 
 
 DEFAULT_MIN_SUPPORT = 0.005
 # Largest menu for which each order gets one flag per menu item.
 MAX_MENU = 2_000
-# Pair counters computed per aggregation pass over the per-order flags.
-PAIRS_PER_PASS = 1_000
+# Partner items counted per aggregation pass over the expanded basket patterns.
+ITEMS_PER_PASS = 256
 
 
 def extra_baskets(lines: DataFrame) -> DataFrame:
@@ -44,48 +42,47 @@ def frequent_extra_sets(lines: DataFrame, min_support: float = DEFAULT_MIN_SUPPO
 
 
 def pizza_pair_affinity(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Support, confidence and lift of every ordered pair of menu items bought together.
+
+    Orders are reduced to basket patterns (the sorted set of item names) with a
+    weight; each pattern is expanded once per item it holds, and one conditional
+    sum per menu item counts, for every item ``a``, the baskets holding ``a`` and
+    each other item.  No pair rows are emitted per order.
+    """
+    spark = lines.sparkSession
     names = [r[0] for r in menu.select("pizza_name").distinct().limit(MAX_MENU + 1).collect()]
     if len(names) > MAX_MENU:
-        raise ValueError("menu too large for per-item basket flags")
+        raise ValueError("menu too large for per-item counters")
     names.sort()
     empty = "pizza_a string, pizza_b string, orders_together bigint, support double, confidence double, lift double"
     if len(names) < 2:
-        return lines.sparkSession.createDataFrame([], empty)
+        return spark.createDataFrame([], empty)
     named = lines.where(F.col("order_id").isNotNull()).join(F.broadcast(menu), "pizza_id")
-    flags = named.groupBy("order_id").agg(
-        *[F.max(F.col("pizza_name") == F.lit(n)).alias(f"has_{i}") for i, n in enumerate(names)]
-    )
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
-    if len(pairs) > PAIRS_PER_PASS:
-        # Several passes read the flags; write them once to the checkpoint folder.
-        shared_dir(lines.sparkSession)
-        flags = flags.checkpoint()
+    baskets = named.groupBy("order_id").agg(F.array_sort(F.collect_set("pizza_name")).alias("items"))
+    patterns = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("weight"))
+    patterns = patterns.withColumn("baskets", F.sum("weight").over(Window.partitionBy()))
+    per_item = patterns.select(F.explode("items").alias("pizza_a"), "items", "weight", "baskets")
     frames = []
-    for start in range(0, len(pairs), PAIRS_PER_PASS):
-        chunk = pairs[start : start + PAIRS_PER_PASS]
-        involved = sorted({k for pair in chunk for k in pair})
-        counts = flags.agg(
-            F.count(F.lit(1)).alias("baskets"),
-            *[F.count_if(f"has_{k}").alias(f"n_{k}") for k in involved],
-            *[F.count_if(F.col(f"has_{i}") & F.col(f"has_{j}")).alias(f"p_{i}_{j}") for i, j in chunk],
+    for start in range(0, len(names), ITEMS_PER_PASS):
+        block = names[start : start + ITEMS_PER_PASS]
+        counts = per_item.groupBy("pizza_a", "baskets").agg(
+            F.sum("weight").alias("n_a"),
+            *[
+                F.sum(F.when(F.array_contains("items", F.lit(b)), F.col("weight")).otherwise(0)).alias(f"c_{k}")
+                for k, b in enumerate(block)
+            ],
         )
-
-        def entry(a, b, i, j):
-            return F.struct(
-                F.lit(names[a]).alias("pizza_a"),
-                F.lit(names[b]).alias("pizza_b"),
-                F.col(f"p_{i}_{j}").alias("together"),
-                F.col(f"n_{a}").alias("n_a"),
-                F.col(f"n_{b}").alias("n_b"),
-            )
-
-        rows = F.array(*[e for i, j in chunk for e in (entry(i, j, i, j), entry(j, i, i, j))])
-        frames.append(counts.select("baskets", F.inline(rows)))
-    both = frames[0]
+        pairs = F.array(*[F.struct(F.lit(b).alias("pizza_b"), F.col(f"c_{k}").alias("together")) for k, b in enumerate(block)])
+        frames.append(counts.select("pizza_a", "baskets", "n_a", F.inline(pairs)))
+    together = frames[0]
     for f in frames[1:]:
-        both = both.unionByName(f)
+        together = together.unionByName(f)
+    singles = per_item.groupBy(F.col("pizza_a").alias("pizza_b")).agg(F.sum("weight").alias("n_b"))
+    joined = together.where((F.col("pizza_a") != F.col("pizza_b")) & (F.col("together") > 0)).join(
+        F.broadcast(singles), "pizza_b"
+    )
     confidence = F.col("together") / F.col("n_a")
-    return both.where(F.col("together") > 0).select(
+    return joined.select(
         "pizza_a",
         "pizza_b",
         F.col("together").alias("orders_together"),
