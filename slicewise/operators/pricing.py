@@ -61,17 +61,24 @@ def revenue_with_extras(lines, deliveries, menu, prices=None, extra_fee=DEFAULT_
 
 
 def order_revenue(lines, deliveries, menu, prices=None, extra_fee=DEFAULT_EXTRA_FEE) -> DataFrame:
-    """Per order with at least one priced line: base revenue, extras fees, lines, distance."""
+    """Per order with at least one priced line: base revenue, extras fees, lines, runner, distance.
+
+    Named lines are aggregated to order grain first and then meet the delivery log
+    in a single join, which both keeps only not-cancelled orders and brings the
+    distance, so the log is read once.
+    """
     per_order = (
-        priced_lines(lines, deliveries, menu, prices, extra_fee)
+        named_lines(lines, menu)
+        .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
-            F.sum("price").alias("base_revenue"),
-            F.sum("extras_fee").alias("extras_revenue"),
+            F.sum(base_price(prices)).alias("base_revenue"),
+            F.sum(F.lit(extra_fee) * F.size("extras")).alias("extras_revenue"),
             F.count(F.lit(1)).alias("pizzas"),
         )
     )
-    return per_order.join(deliveries.select("order_id", "runner_id", "distance"), "order_id")
+    ok = deliveries.where(not_cancelled()).select("order_id", "runner_id", "distance")
+    return per_order.join(ok, "order_id")
 
 
 def net_profit(lines, deliveries, menu, prices=None, rate_per_km=DEFAULT_RATE_PER_KM) -> DataFrame:
