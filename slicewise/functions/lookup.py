@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when ``df`` holds at most ``max_rows`` rows, else ``df``."""
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
-def literal_map(df: DataFrame, key: str, value: str, max_rows: int = MAX_BROADCAST_ROWS) -> Column | None:
+def literal_map(df: DataFrame, key: str, value: str, max_rows: int | None = None) -> Column | None:
     """A literal ``map<key, value>`` column built from a small table, or None.
 
     Returns None when the table has more than ``max_rows`` rows, so callers fall
     back to a join.  Keys must be unique.
     """
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     rows = df.select(key, value).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return None

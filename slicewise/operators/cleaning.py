@@ -122,6 +122,25 @@ def apply_delivery_fixes(log: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
+def apply_corrections(df: DataFrame, corrections: DataFrame, key: str | list[str]) -> DataFrame:
+    """Overwrite chosen cells of chosen rows: the general form of keyed ``UPDATE``s.
+
+    ``corrections`` holds the key and any subset of ``df``'s columns, at most one
+    row per key; a non-NULL cell replaces the original, a NULL cell keeps it.
+    One left join on the key, then one projection.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    fixed_cols = [c for c in corrections.columns if c not in keys]
+    renamed = corrections.select(*keys, *[F.col(c).alias(f"_fix_{c}") for c in fixed_cols])
+    joined = df.join(renamed, keys, "left")
+    return joined.select(
+        *[
+            F.coalesce(F.col(f"_fix_{c}"), F.col(c)).cast(df.schema[c].dataType).alias(c) if c in fixed_cols else F.col(c)
+            for c in df.columns
+        ]
+    )
+
+
 def unmatched_fixes(log: DataFrame, fixes: DataFrame) -> DataFrame:
     """Fixes that change nothing: unknown column names or orders absent from the log."""
     known_orders = log.select("order_id").where(F.col("order_id").isNotNull())
