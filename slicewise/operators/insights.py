@@ -540,3 +540,92 @@ FROM (SELECT runner_id, count(*) AS timed_deliveries, avg(distance / duration) A
       FROM deliveries WHERE duration != 0 AND runner_id IS NOT NULL GROUP BY runner_id)
 """
 )
+
+
+FUNNEL_STAGES = ("placed", "in_delivery_log", "picked_up", "delivered", "rated")
+
+
+def order_funnel(starts, deliveries, ratings) -> DataFrame:
+    """Orders reaching each stage, from placed to rated, with the share of placed orders.
+
+    Orders are lines' order ids; *delivered* means picked up and not cancelled;
+    *rated* means at least one rating row.  Built at order grain with two left
+    joins on ``order_id`` and one aggregation.
+    """
+    rated = ratings.select("order_id").distinct().withColumn("_rated", F.lit(True))
+    orders = (
+        starts.select("order_id")
+        .join(deliveries.select("order_id", "pickup_time", "cancellation", F.lit(True).alias("_logged")), "order_id", "left")
+        .join(rated, "order_id", "left")
+    )
+    counts = orders.agg(
+        F.count(F.lit(1)).alias("placed"),
+        F.count_if(F.col("_logged").isNotNull()).alias("in_delivery_log"),
+        F.count_if(picked_up()).alias("picked_up"),
+        F.count_if(picked_up() & F.col("_logged").isNotNull() & not_cancelled()).alias("delivered"),
+        F.count_if(F.col("_rated").isNotNull()).alias("rated"),
+    )
+    stages = F.array(
+        *[F.struct(F.lit(i + 1).alias("step"), F.lit(s).alias("stage"), F.col(s).alias("orders")) for i, s in enumerate(FUNNEL_STAGES)]
+    )
+    return counts.select(F.col("placed").alias("_placed"), F.inline(stages)).select(
+        "step", "stage", "orders", (F.lit(100.0) * F.col("orders") / F.col("_placed")).alias("pct_of_placed")
+    )
+
+
+DEFAULT_CHURN_WEEKS = 8
+
+
+def customer_churn(lines, weeks: int = DEFAULT_CHURN_WEEKS) -> DataFrame:
+    """Customers with no order in the last ``weeks`` weeks before the data's last order day.
+
+    The reference day is one scalar aggregate; the per-customer summary is a
+    hash aggregation, so a very large account is combined map-side.
+    """
+    last_day = lines.agg(F.max(F.to_date("order_time"))).first()[0]
+    if last_day is None:
+        return lines.sparkSession.createDataFrame(
+            [], "customer_id bigint, orders bigint, pizzas bigint, last_order_date date, days_silent int"
+        )
+    per_customer = lines.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("pizzas"),
+        F.max(F.to_date("order_time")).alias("last_order_date"),
+    )
+    silent = F.datediff(F.lit(last_day), F.col("last_order_date"))
+    return per_customer.withColumn("days_silent", silent).where(F.col("days_silent") > 7 * weeks)
+
+
+ORDER_FUNNEL_SQL = with_clean_tables(
+    """,
+o AS (
+  SELECT s.order_id, d.order_id IS NOT NULL AS logged, d.pickup_time, d.cancellation,
+         s.order_id IN (SELECT order_id FROM runner_rating) AS is_rated
+  FROM starts s LEFT JOIN deliveries d ON s.order_id = d.order_id
+),
+c AS (
+  SELECT count(*) AS placed, count(*) FILTER (WHERE logged) AS in_delivery_log,
+         count(*) FILTER (WHERE pickup_time IS NOT NULL) AS picked_up,
+         count(*) FILTER (WHERE pickup_time IS NOT NULL AND logged AND cancellation IS NULL) AS delivered,
+         count(*) FILTER (WHERE is_rated) AS rated
+  FROM o
+)
+SELECT 1 AS step, 'placed' AS stage, placed AS orders, CAST(100 AS DOUBLE) * placed / placed AS pct_of_placed FROM c
+UNION ALL SELECT 2, 'in_delivery_log', in_delivery_log, CAST(100 AS DOUBLE) * in_delivery_log / placed FROM c
+UNION ALL SELECT 3, 'picked_up', picked_up, CAST(100 AS DOUBLE) * picked_up / placed FROM c
+UNION ALL SELECT 4, 'delivered', delivered, CAST(100 AS DOUBLE) * delivered / placed FROM c
+UNION ALL SELECT 5, 'rated', rated, CAST(100 AS DOUBLE) * rated / placed FROM c
+"""
+)
+
+CUSTOMER_CHURN_SQL = """
+WITH last AS (SELECT max(CAST(order_time AS DATE)) AS d FROM customer_orders),
+per AS (
+  SELECT customer_id, count(DISTINCT order_id) AS orders, count(*) AS pizzas,
+         max(CAST(order_time AS DATE)) AS last_order_date
+  FROM customer_orders GROUP BY customer_id
+)
+SELECT per.customer_id, per.orders, per.pizzas, per.last_order_date,
+       CAST(datediff('day', per.last_order_date, last.d) AS INTEGER) AS days_silent
+FROM per, last WHERE datediff('day', per.last_order_date, last.d) > 56
+"""

@@ -367,3 +367,12 @@ def hourly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
     return models.customer_segments(insights.customer_profile(w.lines, w.deliveries, w.menu, w.ratings))
+
+
+def order_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.order_funnel(w.order_starts, w.deliveries, w.ratings)
+
+
+def customer_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.customer_churn(Workload(spark, source_dir).lines)

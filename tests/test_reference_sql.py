@@ -65,6 +65,8 @@ CASES = {
     "top_customers_by_spend": (q.top_customers_by_spend, insights.TOP_CUSTOMERS_BY_SPEND_SQL),
     "runner_speed_ranking": (q.runner_speed_ranking, insights.RUNNER_SPEED_RANKING_SQL),
     "audit_constraints": (q.audit_constraints, quality.AUDIT_CONSTRAINTS_SQL),
+    "order_funnel": (q.order_funnel, insights.ORDER_FUNNEL_SQL),
+    "customer_churn": (q.customer_churn, insights.CUSTOMER_CHURN_SQL),
     "pizza_pair_affinity": (q.pizza_pair_affinity, mining.PIZZA_PAIR_AFFINITY_SQL),
 }
 
