@@ -16,6 +16,7 @@ from slicewise.operators.orders import day_name, has_change
 from slicewise.operators.pricing import DEFAULT_RATE_PER_KM, order_revenue, priced_lines
 from slicewise.operators.runners import (
     EXACT,
+    exact_mean,
     prep_time_by_order,
     seconds_between,
     success_pct,
@@ -39,7 +40,7 @@ def runner_scorecard(runners, deliveries, starts, ratings, rate_per_km=DEFAULT_R
         F.count_if(picked_up()).alias("picked_up_orders"),
         F.count_if(not_cancelled()).alias("successful_orders"),
         F.avg(F.when(picked_up() & F.col("order_start").isNotNull(), lag)).alias("avg_lag_seconds"),
-        F.avg(F.when(timed(), F.col("distance") / F.col("duration"))).alias("avg_speed"),
+        exact_mean(F.when(timed(), F.col("distance") / F.col("duration"))).alias("avg_speed"),
         F.sum(F.when(not_cancelled(), F.col("distance").cast(EXACT))).alias("km"),
     )
     rated = ratings.where(F.col("rating").isNotNull()).groupBy("runner_id").agg(
@@ -323,7 +324,7 @@ def runner_speed_ranking(deliveries) -> DataFrame:
         "speed", F.col("distance") / F.col("duration")
     )
     per_runner = speeds.groupBy("runner_id").agg(
-        F.count(F.lit(1)).alias("timed_deliveries"), F.avg("speed").alias("avg_speed")
+        F.count(F.lit(1)).alias("timed_deliveries"), exact_mean("speed").alias("avg_speed")
     )
     return per_runner.withColumn("speed_rank", F.rank().over(Window.orderBy(F.desc("avg_speed"))))
 
@@ -336,7 +337,8 @@ per AS (
          count(*) FILTER (WHERE d.cancellation IS NULL) AS ok,
          avg(epoch(d.pickup_time) - epoch(s.order_start)) FILTER (WHERE d.pickup_time IS NOT NULL
              AND s.order_start IS NOT NULL) AS lag,
-         avg(d.distance / d.duration) FILTER (WHERE d.duration != 0) AS speed,
+         CAST(sum(CASE WHEN d.duration != 0 THEN CAST(d.distance / d.duration AS DECIMAL(38,10)) END) AS DOUBLE)
+           / count(*) FILTER (WHERE d.duration != 0) AS speed,
          sum(CAST(d.distance AS DECIMAL(38,10))) FILTER (WHERE d.cancellation IS NULL) AS km
   FROM deliveries d LEFT JOIN starts s ON d.order_id = s.order_id GROUP BY d.runner_id
 ),
@@ -536,7 +538,8 @@ RUNNER_SPEED_RANKING_SQL = with_clean_tables(
     """
 SELECT runner_id, timed_deliveries, avg_speed,
        CAST(rank() OVER (ORDER BY avg_speed DESC) AS INTEGER) AS speed_rank
-FROM (SELECT runner_id, count(*) AS timed_deliveries, avg(distance / duration) AS avg_speed
+FROM (SELECT runner_id, count(*) AS timed_deliveries,
+             CAST(sum(CAST(distance / duration AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS avg_speed
       FROM deliveries WHERE duration != 0 AND runner_id IS NOT NULL GROUP BY runner_id)
 """
 )

@@ -17,6 +17,7 @@ from slicewise.functions.lookup import bounded_broadcast
 from slicewise.operators import cleaning, ingredients
 from slicewise.operators.ingredients import effective_names
 from slicewise.operators.orders import named_lines
+from slicewise.operators.runners import exact_mean
 from slicewise.plans.workload import Workload
 from slicewise.sources.storage import path_exists
 from slicewise.streaming.runtime import (
@@ -203,7 +204,7 @@ def stream_runner_daily_kpis(spark: SparkSession, source_dir: str, max_files: in
         F.count(F.lit(1)).alias("picked_up"),
         F.count_if(F.col("cancellation").isNull()).alias("successful"),
         F.sum(F.col("distance").cast("decimal(38,10)")).cast("double").alias("distance_km"),
-        F.avg(F.when(F.col("duration") != 0, F.col("duration"))).alias("avg_duration"),
+        exact_mean(F.when(F.col("duration") != 0, F.col("duration"))).alias("avg_duration"),
     )
 
 
@@ -281,7 +282,8 @@ STREAM_RUNNER_DAILY_KPIS_SQL = cleaning.with_clean_tables(
 SELECT runner_id, CAST(pickup_time AS DATE) AS pickup_date, count(*) AS picked_up,
        count(*) FILTER (WHERE cancellation IS NULL) AS successful,
        CAST(sum(CAST(distance AS DECIMAL(38,10))) AS DOUBLE) AS distance_km,
-       avg(duration) FILTER (WHERE duration != 0) AS avg_duration
+       CAST(sum(CAST(duration AS DECIMAL(38,10))) FILTER (WHERE duration != 0) AS DOUBLE)
+         / count(*) FILTER (WHERE duration != 0) AS avg_duration
 FROM deliveries WHERE pickup_time IS NOT NULL AND runner_id IS NOT NULL GROUP BY 1, 2
 """
 )
