@@ -36,7 +36,9 @@ from slicewise.streaming.runtime import (
 HOURLY_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, order_id bigint, pizzas bigint"
 
 
-def stream_hourly_volume(spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+def stream_hourly_volume(
+    spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Per hour window: lines and distinct orders.
 
     State is one counter per (hour, order) so that distinct orders stay exact
@@ -61,8 +63,13 @@ def stream_hourly_volume(spark: SparkSession, source_dir: str, max_files: int =
 
 
 # Rating submissions
-RATING_WINNER_SCHEMA = "order_id bigint, best struct<submitted_at:timestamp_ntz,submission_id:bigint,runner_id:bigint,customer_id:bigint,rating:int>"
-QUARANTINE_SCHEMA = "submission_id bigint, order_id bigint, rating int, submitted_at timestamp_ntz, reasons array<string>"
+RATING_WINNER_SCHEMA = (
+    "order_id bigint, best struct<submitted_at:timestamp_ntz,submission_id:bigint,runner_id:bigint,"
+    "customer_id:bigint,rating:int>"
+)
+QUARANTINE_SCHEMA = (
+    "submission_id bigint, order_id bigint, rating int, submitted_at timestamp_ntz, reasons array<string>"
+)
 
 
 def _flag_known(df: DataFrame, ref: DataFrame, key: str, flag: str, dimension: bool = True) -> DataFrame:
@@ -75,7 +82,8 @@ def _flag_known(df: DataFrame, ref: DataFrame, key: str, flag: str, dimension: b
 
 def rating_reasons(submissions: DataFrame, runners: DataFrame, log: DataFrame) -> DataFrame:
     """Submissions with the list of rules each one breaks (empty when valid)."""
-    checked = _flag_known(_flag_known(submissions, log, "order_id", "order_known", dimension=False), runners, "runner_id", "runner_known")
+    with_orders = _flag_known(submissions, log, "order_id", "order_known", dimension=False)
+    checked = _flag_known(with_orders, runners, "runner_id", "runner_known")
     reasons = F.filter(
         F.array(
             F.when(~F.col("order_known"), F.lit("order_missing")),
@@ -115,7 +123,9 @@ def _run_rating_stream(spark: SparkSession, source_dir: str, max_files: int) ->
     return base
 
 
-def stream_rating_ingest(spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+def stream_rating_ingest(
+    spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Current rating per order: the valid submission with the latest time, then id."""
     base = _run_rating_stream(spark, source_dir, max_files)
     winners = read_batches(spark, f"{base}/winners", RATING_WINNER_SCHEMA)
@@ -130,7 +140,9 @@ def stream_rating_ingest(spark: SparkSession, source_dir: str, max_files: int =
     )
 
 
-def stream_rating_quarantine(spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+def stream_rating_quarantine(
+    spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Invalid submissions set aside by the rating stream, once each, with reasons."""
     base = _run_rating_stream(spark, source_dir, max_files)
     return read_batches(spark, f"{base}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
@@ -144,7 +156,9 @@ DELIVERY_SCHEMA = (
 FIX_SCHEMA = "fix_id bigint, order_id bigint, column_name string, new_value string, fixed_at timestamp_ntz"
 
 
-def stream_fix_merge(spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+def stream_fix_merge(
+    spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Clean deliveries with corrections merged as they stream in.
 
     Each batch recomputes only the orders its fixes touch, from the log, the
@@ -185,7 +199,9 @@ BEST_SCHEMA = (
 )
 
 
-def stream_runner_daily_kpis(spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+def stream_runner_daily_kpis(
+    spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Per runner and pickup day: deliveries, successes, distance and mean duration.
 
     The log streams in; fixes, lines and the choice of one row per order follow
@@ -212,7 +228,9 @@ def stream_runner_daily_kpis(spark: SparkSession, source_dir: str, max_files: in
 USE_SCHEMA = "order_date date, topping_name string, quantity bigint"
 
 
-def stream_ingredient_consumption_daily(spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+def stream_ingredient_consumption_daily(
+    spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     w = Workload(spark, source_dir)
     base = stream_dir(spark, source_dir, "ingredient_consumption_daily")
     lines = cleaning.clean_order_lines(stream_source(spark, source_dir, "customer_orders", max_files))
@@ -227,7 +245,9 @@ def stream_ingredient_consumption_daily(spark: SparkSession, source_dir: str, ma
 FIRST_SCHEMA = "customer_id bigint, first_time timestamp_ntz"
 
 
-def stream_new_customers_daily(spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+def stream_new_customers_daily(
+    spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Customers counted on the day of their first order; a late line can move that day."""
     base = stream_dir(spark, source_dir, "new_customers_daily")
     lines = stream_source(spark, source_dir, "customer_orders", max_files)
