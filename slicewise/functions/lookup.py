@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table that is broadcast to every task or inlined as a literal.
+# Largest dimension table that is broadcast to every task.
 MAX_BROADCAST_ROWS = 100_000
+# Largest lookup inlined into the plan as a literal map (it travels with every task).
+MAX_INLINE_ROWS = 10_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -27,7 +29,7 @@ def literal_map(df: DataFrame, key: str, value: str, max_rows: int | None = None
     Returns None when the table has more than ``max_rows`` rows, so callers fall
     back to a join.  Keys must be unique.
     """
-    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    max_rows = min(MAX_INLINE_ROWS, MAX_BROADCAST_ROWS) if max_rows is None else max_rows
     rows = df.select(key, value).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return None

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.lookup import MAX_BROADCAST_ROWS
+from slicewise.functions import lookup
 from slicewise.functions.text import id_list
 from slicewise.operators.cleaning import with_clean_tables
 
@@ -24,10 +24,10 @@ def all_topping_ids(toppings_raw: DataFrame) -> Column:
         toppings_raw.where(F.col("topping_id").isNotNull())
         .select("topping_id")
         .distinct()
-        .limit(MAX_BROADCAST_ROWS + 1)
+        .limit(lookup.MAX_INLINE_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_BROADCAST_ROWS:
+    if len(rows) > lookup.MAX_INLINE_ROWS:
         raise ValueError("ingredient table too large to expand 'all ingredients' inline")
     ids = sorted(r[0] for r in rows)
     return F.array(*[F.lit(i) for i in ids]).cast(EMPTY_IDS)

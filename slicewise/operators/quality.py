@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.lookup import MAX_BROADCAST_ROWS, bounded_broadcast
+from slicewise.functions import lookup
+from slicewise.functions.lookup import bounded_broadcast
 from slicewise.functions.text import (
     distance_km,
     duration_min,
@@ -59,20 +60,47 @@ def _flag_missing_key(
 
 
 def _known_topping_ids(toppings: DataFrame):
+    """The ingredient ids as a literal array, or None when there are too many to inline."""
     rows = (
         toppings.where(F.col("topping_id").isNotNull()).select("topping_id").distinct()
-        .limit(MAX_BROADCAST_ROWS + 1).collect()
+        .limit(lookup.MAX_INLINE_ROWS + 1).collect()
     )
-    if len(rows) > MAX_BROADCAST_ROWS:
-        raise ValueError("ingredient table too large to inline")
+    if len(rows) > lookup.MAX_INLINE_ROWS:
+        return None
     return F.array(*[F.lit(r[0]) for r in rows]).cast("array<int>")
 
 
+def _flag_unknown_toppings(orders: DataFrame, ids, toppings: DataFrame) -> DataFrame:
+    """Add ``unknown_topping``: a parsed list element is absent from the ingredient table."""
+    known = _known_topping_ids(toppings)
+    with_ids = orders.withColumn("_ids", ids)
+    if known is not None:
+        return with_ids.withColumn(
+            "unknown_topping", F.exists("_ids", lambda x: ~F.array_contains(known, x))
+        ).drop("_ids")
+    # Beyond the inline bound: find the distinct id lists holding an unknown id by a
+    # join, then flag lines by joining on the list itself.
+    known_ids = toppings.where(F.col("topping_id").isNotNull()).select(F.col("topping_id").alias("_id")).distinct()
+    lists = with_ids.select("_ids").distinct()
+    bad = (
+        lists.select("_ids", F.explode("_ids").alias("_id"))
+        .join(known_ids, "_id", "left_anti")
+        .select("_ids")
+        .distinct()
+        .withColumn("unknown_topping", F.lit(True))
+    )
+    return (
+        with_ids.join(bad, "_ids", "left")
+        .withColumn("unknown_topping", F.coalesce("unknown_topping", F.lit(False)))
+        .drop("_ids")
+    )
+
+
 def audit_constraints(runners, customer_orders, runner_orders, runner_rating, pizza_names, pizza_toppings) -> DataFrame:
-    known_toppings = _known_topping_ids(pizza_toppings)
     ids = F.concat(id_list("exclusions"), id_list("extras"))
 
-    orders = _flag_missing_key(customer_orders, "pizza_id", pizza_names, "pizza_id", "off_menu")
+    orders = _flag_unknown_toppings(customer_orders, ids, pizza_toppings)
+    orders = _flag_missing_key(orders, "pizza_id", pizza_names, "pizza_id", "off_menu")
     orders = _flag_missing_key(orders, "order_id", runner_orders, "order_id", "not_in_log", dimension=False)
     orders_report = _report(
         "customer_orders",
@@ -80,7 +108,7 @@ def audit_constraints(runners, customer_orders, runner_orders, runner_rating, pi
             F.count_if(F.col("order_id").isNull()).alias("order_id not null"),
             F.count_if("off_menu").alias("pizza_id on menu"),
             F.count_if(has_unparseable_piece("exclusions") | has_unparseable_piece("extras")).alias("lists parseable"),
-            F.count_if(F.exists(ids, lambda x: ~F.array_contains(known_toppings, x))).alias("topping ids known"),
+            F.count_if("unknown_topping").alias("topping ids known"),
             F.count_if("not_in_log").alias("order in log"),
         ),
     )

@@ -18,3 +18,9 @@ def test_join_path_matches_inline_path(spark, odd_dir, monkeypatch):
         assert rows(df) == inline[n], n
         if n == "ingredient_lists":
             assert "posexplode" in plan.lower() or "generate" in plan.lower()
+
+
+def test_audit_beyond_the_inline_bound(spark, odd_dir, monkeypatch):
+    inline = rows(q.audit_constraints(spark, odd_dir))
+    monkeypatch.setattr(lookup, "MAX_INLINE_ROWS", 3)
+    assert rows(q.audit_constraints(spark, odd_dir)) == inline
