@@ -95,29 +95,45 @@ def clean_dir(spark: SparkSession, source_dir: str) -> str:
     return f"{dataset_dir(spark, source_dir)}/clean"
 
 
-def load_and_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest, then write the clean tables ``lines``, ``recipes`` and ``deliveries``.
+def write_clean_layer(
+    spark: SparkSession, out: str, orders_raw: DataFrame, recipes_raw: DataFrame, log_raw: DataFrame, fixes: DataFrame
+) -> None:
+    """Write the clean tables ``lines``, ``recipes`` and ``deliveries`` under ``out``.
 
     ``deliveries`` is computed from the written ``lines`` so the lines are parsed
     once and the plan of each write stays short.
     """
+    write_table(cleaning.clean_order_lines(orders_raw), f"{out}/lines")
+    write_table(cleaning.parse_recipes(recipes_raw), f"{out}/recipes")
+    written_lines = spark.read.parquet(f"{out}/lines")
+    write_table(cleaning.clean_deliveries(log_raw, fixes, written_lines), f"{out}/deliveries")
+
+
+def load_and_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the raw tables, then write the clean tables from the rows kept."""
     ingest_raw_tables(spark, source_dir)
     out = clean_dir(spark, source_dir)
-    lines = cleaning.clean_order_lines(ingested(spark, source_dir, "customer_orders"))
-    write_table(lines, f"{out}/lines")
-    write_table(cleaning.parse_recipes(ingested(spark, source_dir, "pizza_recipes")), f"{out}/recipes")
-    written_lines = spark.read.parquet(f"{out}/lines")
-    fixes = read_raw(spark, source_dir, "delivery_fixes")
-    deliveries = cleaning.clean_deliveries(ingested(spark, source_dir, "runner_orders"), fixes, written_lines)
-    write_table(deliveries, f"{out}/deliveries")
+    write_clean_layer(
+        spark,
+        out,
+        ingested(spark, source_dir, "customer_orders"),
+        ingested(spark, source_dir, "pizza_recipes"),
+        ingested(spark, source_dir, "runner_orders"),
+        read_raw(spark, source_dir, "delivery_fixes"),
+    )
     rows = [(t, _count(spark, f"{out}/{t}")) for t in ("lines", "recipes", "deliveries")]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def _clean_workload(spark: SparkSession, source_dir: str, clean: str | None) -> CleanWorkload:
+    """The clean tables a report job reads: those given, or freshly written from the raw tables."""
     if clean is None:
-        load_and_clean(spark, source_dir)
         clean = clean_dir(spark, source_dir)
+        w = Workload(spark, source_dir)
+        write_clean_layer(
+            spark, clean, w.raw("customer_orders"), w.raw("pizza_recipes"), w.raw("runner_orders"),
+            w.raw("delivery_fixes"),
+        )
     return CleanWorkload(spark, source_dir, clean)
 
 
