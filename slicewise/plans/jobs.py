@@ -125,10 +125,14 @@ def load_and_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def _clean_workload(spark: SparkSession, source_dir: str, clean: str | None) -> CleanWorkload:
-    """The clean tables a report job reads: those given, or freshly written from the raw tables."""
+def _clean_workload(spark: SparkSession, source_dir: str, clean: str | None, job: str) -> CleanWorkload:
+    """The clean tables a report job reads: those given, or freshly written from the raw tables.
+
+    A job run on its own writes them to a folder of its own, so report jobs running
+    side by side never replace each other's inputs.
+    """
     if clean is None:
-        clean = clean_dir(spark, source_dir)
+        clean = f"{dataset_dir(spark, source_dir)}/clean_for/{job}"
         w = Workload(spark, source_dir)
         write_clean_layer(
             spark, clean, w.raw("customer_orders"), w.raw("pizza_recipes"), w.raw("runner_orders"),
@@ -148,7 +152,7 @@ def _write_results(spark: SparkSession, source_dir: str, results: dict[str, Data
 
 # Report jobs
 def order_metrics_report(spark: SparkSession, source_dir: str, clean: str | None = None) -> DataFrame:
-    w = _clean_workload(spark, source_dir, clean)
+    w = _clean_workload(spark, source_dir, clean, "order_metrics_report")
     lines, deliveries, names = w.lines, w.deliveries, w.menu
     return _write_results(
         spark,
@@ -169,7 +173,7 @@ def order_metrics_report(spark: SparkSession, source_dir: str, clean: str | None
 
 
 def runner_customer_report(spark: SparkSession, source_dir: str, clean: str | None = None) -> DataFrame:
-    w = _clean_workload(spark, source_dir, clean)
+    w = _clean_workload(spark, source_dir, clean, "runner_customer_report")
     d, starts = w.deliveries, w.order_starts
     return _write_results(
         spark,
@@ -187,7 +191,7 @@ def runner_customer_report(spark: SparkSession, source_dir: str, clean: str | No
 
 
 def ingredient_report(spark: SparkSession, source_dir: str, clean: str | None = None) -> DataFrame:
-    w = _clean_workload(spark, source_dir, clean)
+    w = _clean_workload(spark, source_dir, clean, "ingredient_report")
     return _write_results(
         spark,
         source_dir,
@@ -234,7 +238,7 @@ def ratings_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pricing_ratings_report(spark: SparkSession, source_dir: str, clean: str | None = None) -> DataFrame:
-    w = _clean_workload(spark, source_dir, clean)
+    w = _clean_workload(spark, source_dir, clean, "pricing_ratings_report")
     batches = append_ratings(spark, source_dir)
     rated = ratings_table(spark, source_dir)
     return _write_results(
