@@ -207,13 +207,14 @@ def parse_log(fixed_log: DataFrame, starts: DataFrame) -> DataFrame:
         F.coalesce(duration_min("duration"), F.lit(0.0)).alias("duration"),
         clean_text("cancellation").alias("cancellation"),
     )
-    with_start = parsed.join(starts.select("order_id", "order_start"), "order_id", "left")
+    with_start = parsed.join(starts, "order_id", "left")
     pickup = F.when(
         _repair_condition(F.col("parsed_pickup"), F.col("order_start")),
         F.col("parsed_pickup") + one_year(),
     ).otherwise(F.col("parsed_pickup"))
+    facts = [c for c in ORDER_FACTS if c in starts.columns]
     return with_start.select(
-        "order_id", "runner_id", pickup.alias("pickup_time"), "distance", "duration", "cancellation"
+        "order_id", "runner_id", pickup.alias("pickup_time"), "distance", "duration", "cancellation", *facts
     )
 
 
@@ -236,7 +237,7 @@ def preference_key():
     )
 
 
-def from_preference(best: DataFrame) -> DataFrame:
+def from_preference(best: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Delivery columns from ``(order_id, best)`` rows of ``preference_key`` structs."""
     return best.select(
         "order_id",
@@ -245,22 +246,45 @@ def from_preference(best: DataFrame) -> DataFrame:
         F.col("best.k6").alias("distance"),
         F.col("best.k7").alias("duration"),
         F.col("best.k4").alias("cancellation"),
+        *(extra or []),
     )
 
 
-def one_row_per_order(parsed_log: DataFrame) -> DataFrame:
+def one_row_per_order(parsed_log: DataFrame, keep_order_facts: bool = False) -> DataFrame:
     """Keep one delivery per order, the minimum of ``preference_key``.
 
     Expressed as a ``min`` aggregate so Spark combines rows map-side before the
-    shuffle instead of sorting every row of an order.
+    shuffle instead of sorting every row of an order.  With ``keep_order_facts``
+    the order-grain facts of its lines (constant per order) are carried along,
+    so reports needing both read the lines once.
     """
-    return from_preference(parsed_log.groupBy("order_id").agg(F.min(preference_key()).alias("best")))
+    facts = [c for c in ORDER_FACTS if keep_order_facts and c in parsed_log.columns]
+    best = parsed_log.groupBy("order_id").agg(
+        F.min(preference_key()).alias("best"), *[F.first(c).alias(c) for c in facts]
+    )
+    return from_preference(best, facts)
 
 
 def clean_deliveries(log: DataFrame, fixes: DataFrame, lines: DataFrame) -> DataFrame:
     """Raw delivery log to ``deliveries``: fixes, parsing, year repair, one row per order."""
     fixed = apply_delivery_fixes(log, fixes)
-    return one_row_per_order(parse_log(fixed, order_starts(lines)))
+    return one_row_per_order(parse_log(fixed, order_starts(lines).select("order_id", "order_start")))
+
+
+# Order-grain facts of an order's lines carried with its delivery by reports.
+ORDER_FACTS = ("order_start", "customer_id", "line_count")
+
+
+def join_order_facts(deliveries: DataFrame, starts: DataFrame, how: str = "inner") -> DataFrame:
+    """Deliveries with the order facts of their lines (``inner``: only orders with lines).
+
+    Deliveries that already carry the facts (``one_row_per_order(...,
+    keep_order_facts=True)``) are used as they are, which saves a second scan
+    and shuffle of the lines.
+    """
+    if all(c in deliveries.columns for c in ORDER_FACTS):
+        return deliveries.where(F.col("order_start").isNotNull()) if how == "inner" else deliveries
+    return deliveries.join(starts, "order_id", how)
 
 
 def distance_values(log: DataFrame) -> DataFrame:

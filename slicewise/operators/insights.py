@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.functions.text import normalised_reason
-from slicewise.operators.cleaning import not_cancelled, picked_up, timed, with_clean_tables
+from slicewise.operators.cleaning import join_order_facts, not_cancelled, picked_up, timed, with_clean_tables
 from slicewise.operators.orders import day_name, has_change
 from slicewise.operators.pricing import DEFAULT_RATE_PER_KM, order_revenue, priced_lines
 from slicewise.operators.runners import (
@@ -34,7 +34,7 @@ def _exact_sum(col) -> "F.Column":
 
 def runner_scorecard(runners, deliveries, starts, ratings, rate_per_km=DEFAULT_RATE_PER_KM) -> DataFrame:
     lag = seconds_between("order_start", "pickup_time")
-    d = deliveries.join(starts.select("order_id", "order_start"), "order_id", "left")
+    d = join_order_facts(deliveries, starts.select("order_id", "order_start"), "left")
     per_runner = d.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("assigned_orders"),
         F.count_if(picked_up()).alias("picked_up_orders"),
@@ -257,7 +257,7 @@ def prep_time_by_pizza_count(deliveries, starts) -> DataFrame:
 
 
 def late_pickups(deliveries, starts, threshold_seconds=DEFAULT_LATE_SECONDS) -> DataFrame:
-    joined = deliveries.where(picked_up()).join(starts, "order_id")
+    joined = join_order_facts(deliveries.where(picked_up()), starts)
     lag = seconds_between("order_start", "pickup_time")
     return joined.where(lag > threshold_seconds).select(
         "order_id",
@@ -274,7 +274,7 @@ MAX_KM_PER_MINUTE = 2.0
 
 
 def implausible_deliveries(deliveries, starts) -> DataFrame:
-    d = deliveries.join(starts.select("order_id", "order_start"), "order_id", "left")
+    d = join_order_facts(deliveries, starts.select("order_id", "order_start"), "left")
     has_start = F.col("order_start").isNotNull()
     delivered = picked_up() & not_cancelled()
     flags = F.filter(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.functions.lookup import bounded_broadcast
-from slicewise.operators.cleaning import not_cancelled, with_clean_tables
+from slicewise.operators.cleaning import join_order_facts, not_cancelled, with_clean_tables
 from slicewise.operators.runners import seconds_between
 
 RATING_COLUMNS = ("runner_id", "customer_id", "order_id", "rating")
@@ -64,7 +64,7 @@ def append_ratings(ratings: DataFrame, submissions: DataFrame, runners: DataFram
 
 
 def delivery_report(deliveries: DataFrame, starts: DataFrame, ratings: DataFrame) -> DataFrame:
-    orders = deliveries.where(not_cancelled()).join(starts, "order_id")
+    orders = join_order_facts(deliveries.where(not_cancelled()), starts)
     rated = orders.join(ratings.select("order_id", "rating"), "order_id", "left")
     return rated.select(
         "customer_id",

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.operators.cleaning import picked_up, timed, with_clean_tables
+from slicewise.operators.cleaning import join_order_facts, picked_up, timed, with_clean_tables
 from slicewise.operators.orders import picked_up_lines
 
 # Exact decimal type used to total distances, so sums do not depend on the order
@@ -46,7 +46,7 @@ def seconds_between(start, end) -> "F.Column":
 
 def picked_up_orders(deliveries: DataFrame, starts: DataFrame) -> DataFrame:
     """Picked-up deliveries of orders that have lines, with their order-grain facts."""
-    return deliveries.where(picked_up()).join(starts, "order_id")
+    return join_order_facts(deliveries.where(picked_up()), starts)
 
 
 def avg_pickup_lag(deliveries: DataFrame, starts: DataFrame) -> DataFrame:

@@ -107,12 +107,12 @@ def weekly_signups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def avg_pickup_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return runners.avg_pickup_lag(w.deliveries, w.order_starts)
+    return runners.avg_pickup_lag(w.order_deliveries, w.order_starts)
 
 
 def prep_time_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return runners.prep_time_by_order(w.deliveries, w.order_starts)
+    return runners.prep_time_by_order(w.order_deliveries, w.order_starts)
 
 
 def avg_distance_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def net_profit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return ratings.delivery_report(w.deliveries, w.order_starts, w.ratings)
+    return ratings.delivery_report(w.order_deliveries, w.order_starts, w.ratings)
 
 
 def runner_rating_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -240,7 +240,7 @@ def menu_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 # Business reports
 def runner_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return insights.runner_scorecard(w.runners, w.deliveries, w.order_starts, w.ratings)
+    return insights.runner_scorecard(w.runners, w.order_deliveries, w.order_starts, w.ratings)
 
 
 def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,17 +281,17 @@ def weekday_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def prep_time_by_pizza_count(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return insights.prep_time_by_pizza_count(w.deliveries, w.order_starts)
+    return insights.prep_time_by_pizza_count(w.order_deliveries, w.order_starts)
 
 
 def late_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return insights.late_pickups(w.deliveries, w.order_starts)
+    return insights.late_pickups(w.order_deliveries, w.order_starts)
 
 
 def implausible_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return insights.implausible_deliveries(w.deliveries, w.order_starts)
+    return insights.implausible_deliveries(w.order_deliveries, w.order_starts)
 
 
 def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,9 +57,15 @@ class Workload:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        parsed = cleaning.parse_log(self.fixed_log, self.order_starts)
+        parsed = cleaning.parse_log(self.fixed_log, self.order_starts.select("order_id", "order_start"))
         return cleaning.one_row_per_order(parsed)
 
+    @cached_property
+    def order_deliveries(self) -> DataFrame:
+        """Deliveries with the order facts of their lines, from one aggregation of lines."""
+        parsed = cleaning.parse_log(self.fixed_log, self.order_starts)
+        return cleaning.one_row_per_order(parsed, keep_order_facts=True)
+
     @property
     def ratings(self) -> DataFrame:
         return self.raw("runner_rating")
@@ -87,3 +93,7 @@ class CleanWorkload(Workload):
     @cached_property
     def deliveries(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.clean_dir}/deliveries")
+
+    @cached_property
+    def order_deliveries(self) -> DataFrame:
+        return self.deliveries
