@@ -29,7 +29,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """A hash for each word of ``text.split()``, in order.
+    """A hash for each word of ``text.split()``, in order."""
+    return hashed_words(text)[0]
+
+
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of ``text.split()``, in order, a hash and the number that its last two bytes make.
 
     A word's hash is a sum of random numbers for its bytes, times powers of an odd number by
     their places. Sums from the text's start give it as a difference, shifted back by the
@@ -46,10 +51,10 @@ def word_hashes(text: bytes) -> np.ndarray:
                 end += 1
         parts.append(_slice_hashes(text[at:end]))
         at = end
-    return np.concatenate(parts)
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
-def _slice_hashes(text: bytes) -> np.ndarray:
+def _slice_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(text, np.uint8)
     n = len(data)
     inside = np.zeros(n + 2, np.int8)
@@ -59,7 +64,10 @@ def _slice_hashes(text: bytes) -> np.ndarray:
     up, down = (_UP, _DOWN) if n <= SLICE else (_powers(_FACTOR, n), _powers(pow(_FACTOR, -1, 1 << 64), n))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_LETTERS[data] * up[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]) if n else sums[:0]
+    if not len(starts):
+        return sums[:0], np.zeros(0, np.int64)
+    before = np.where(ends - starts > 1, data[ends - 2], 0).astype(np.int64)
+    return mix((sums[ends] - sums[starts]) * down[starts]), before * 256 + data[ends - 1]
 
 
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
