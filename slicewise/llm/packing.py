@@ -120,13 +120,13 @@ class Packer:
 
 
 def packed_pieces(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIERS,
-                  step_tokens: int = STEP_TOKENS) -> DataFrame:
+                  step_tokens: int = STEP_TOKENS, with_ids: bool = True) -> DataFrame:
     """A row for each piece of a document in a sequence.
 
     ``doc_id, start`` (the document's tokens before the piece), ``length, ids_crc32`` (of the ids
     as little-endian 32-bit numbers), ``doc_tokens, sequence_id, offset`` (in the sequence),
     ``tier`` (the sequence's window), ``step`` (a group of sequences of one tier with
-    ``step_tokens`` tokens) and ``ids``. A document is its text's ids by the ``tokenizer`` file
+    ``step_tokens`` tokens) and ``ids`` (unless ``with_ids`` is false). A document is its text's ids by the ``tokenizer`` file
     and an end token; a null text has the end token alone. Each token is in one piece. Rows that
     share a doc_id, or have none, are packed each for itself.
     """
@@ -149,7 +149,7 @@ def packed_pieces(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIER
                 for key, start, ids in sequence:
                     doc = docs[key]
                     yield (doc[0], start, len(ids), zlib.crc32(ids.tobytes()), doc[1], base + sequences, offset,
-                           tier, step, ids.tolist())
+                           tier, step, *([ids.tolist()] if with_ids else []))
                     offset += len(ids)
                     doc[2] -= len(ids)
                     if not doc[2]:
@@ -169,7 +169,7 @@ def packed_pieces(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIER
     return map_rows(
         docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")), rows,
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,"
-        " tier int, step long, ids array<int>", 512,
+        " tier int, step long" + ", ids array<int>" * with_ids, 512,
     )
 
 
