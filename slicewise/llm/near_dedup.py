@@ -107,7 +107,14 @@ def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose full sets are similar enough."""
+    """Those of ``pairs`` (``a, b``) whose full sets are similar enough.
+
+    Sets that no pair needs are left out before anything is shuffled, if the pairs are few.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    if pairs.count() * 64 <= BROADCAST_BYTES:
+        ends = F.broadcast(ends)
+    sets = sets.join(ends, "node", "left_semi")
     left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
@@ -150,7 +157,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, width
             .filter((F.col("root") != F.col("centre.root")) & close)
             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
         )
-        found = _links(sets, pairs, percent)
+        found = _links(sets, settled(pairs), percent)
         if not found.isEmpty():
             stars = components(stars.unionByName(found)).select(F.col("node").alias("a"), F.col("root").alias("b"))
         roots = stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
