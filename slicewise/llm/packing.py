@@ -11,12 +11,14 @@ Sequences of one tier are numbered into steps of equal numbers of tokens.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,47 +30,22 @@ STEP_TOKENS = 32768
 END = 1
 #: Tokens that a task gathers before it packs them; more gives more choice and takes 4 bytes each.
 POOL_TOKENS = 4 << 20
-#: Words that a worker remembers with their ids.
-MEMORY = 1 << 19
+#: How byte-level BPE splits a text before it merges bytes within the parts.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+END_OF_TEXT = "<|endoftext|>"
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[str, tiktoken.Encoding] = {}
 
 
-class Encoder:
-    """Token ids of texts by a byte-level BPE file, with a memory of words.
-
-    The tokenizer splits texts before each blank that a character other than white space
-    follows, so that the ids of a text are those of its parts, cut there, one after another.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    @classmethod
-    def of(cls, path: str) -> Encoder:
-        if path not in _encoders:
-            _encoders[path] = cls(path)
-        return _encoders[path]
-
-    def encode(self, text: str) -> np.ndarray:
-        parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text and "  " not in text else [text]
-        if len(parts) > 1 and any(len(p) > 1 and p[1].isspace() for p in parts) or parts[-1] == " ":
-            parts = [text]
-        new = list({p for p in parts if p not in self.known})
-        if new:
-            if len(self.known) + len(new) > MEMORY:
-                self.known.clear()
-                new = list(set(parts))
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4")
-        if len(parts) == 1:
-            self.known.pop(text)
-        return ids
+def encoder(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a rank file, with its end-of-text mark; each worker reads the file once."""
+    if path not in _encoders:
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        _encoders[path] = tiktoken.Encoding(
+            os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
+        )
+    return _encoders[path]
 
 
 class Packer:
@@ -126,13 +103,13 @@ def packed_pieces(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIER
     ``doc_id, start`` (the document's tokens before the piece), ``length, ids_crc32`` (of the ids
     as little-endian 32-bit numbers), ``doc_tokens, sequence_id, offset`` (in the sequence),
     ``tier`` (the sequence's window), ``step`` (a group of sequences of one tier with
-    ``step_tokens`` tokens) and ``ids`` (unless ``with_ids`` is false). A document is its text's ids by the ``tokenizer`` file
-    and an end token; a null text has the end token alone. Each token is in one piece. Rows that
+    ``step_tokens`` tokens) and ``ids`` (unless ``with_ids`` is false). A document is its text's ids by the ``tokenizer``, a
+    file of byte-level BPE ranks, and an end token; a null text has the end token alone. Each token is in one piece. Rows that
     share a doc_id, or have none, are packed each for itself.
     """
 
     def rows(batches: Iterable[dict]) -> Iterator[tuple]:
-        encoder, packer = Encoder.of(tokenizer), Packer(tiers)
+        encode, packer = encoder(tokenizer).encode_to_numpy, Packer(tiers)
         base = TaskContext.get().partitionId() << 36
         docs: dict[int, list] = {}  # by number: id, tokens, tokens not yet packed
         made = dict.fromkeys(tiers, 0)
@@ -158,7 +135,8 @@ def packed_pieces(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIER
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encoder.encode(text.decode()), np.uint32(END)).astype("<u4")
+                found = encode(text.decode(), allowed_special={END_OF_TEXT}, disallowed_special=())
+                ids = np.append(found, np.uint32(END)).astype("<u4")
                 docs[number] = [doc_id, len(ids), len(ids)]
                 yield from emit(packer.add(number, ids))
                 number += 1

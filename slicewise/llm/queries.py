@@ -11,7 +11,7 @@ from slicewise.llm import (
 )
 from slicewise.llm.common import read_table
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def tokenizer_path() -> str:
