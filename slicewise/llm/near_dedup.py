@@ -30,8 +30,10 @@ SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 2
 BINS, BAND_BINS = 256, 6
 BANDS = BINS // BAND_BINS
-#: Centres that a bucket gets in each round after the first, at most.
+#: Centres that a bucket gets in each round after the first two, at most.
 CENTRES = 16
+#: Bands whose buckets are compared before all others.
+FIRST_BANDS = 4
 
 _random = np.random.default_rng(9)
 #: In which order an empty bin (row) looks for a full one (column).
@@ -138,16 +140,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, width
         )
     )
     members = nodes.select("node", "n", F.posexplode("bands").alias("band", "hash"))
-    members = members.select("node", "n", F.xxhash64("band", "hash").alias("bucket"), F.col("node").alias("root"))
+    members = members.select("node", "n", "band", F.xxhash64("band", "hash").alias("bucket"), F.col("node").alias("root"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
-    members = settled(members.join(shared.select("bucket"), "bucket", "left_semi"))
-    sets = settled(_sets(docs, settled(nodes.join(members, "node", "left_semi").select("node", "text_md5")), width))
+    every = settled(members.join(shared.select("bucket"), "bucket", "left_semi"))
+    sets = settled(_sets(docs, settled(nodes.join(every, "node", "left_semi").select("node", "text_md5")), width))
 
-    stars = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    slots = 1  # one centre first, as it mostly links a large group of copies at once
-    while not members.isEmpty():
+    # A few bands and one centre link most of a large group of copies, whose other buckets then need no pairs.
+    stars = every.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    members, slots = every.filter(F.col("band") < FIRST_BANDS), 0
+    while not every.isEmpty():
         # Small roots hold the large components, so centres come from what is not linked yet.
-        centres = members.groupBy("bucket", F.pmod(F.hash("node"), F.lit(slots)).alias("slot")).agg(
+        centres = members.groupBy("bucket", F.pmod(F.hash("node"), F.lit(max(1, slots))).alias("slot")).agg(
             F.max(F.struct("root", "node", "n")).alias("centre")
         ).groupBy("bucket").agg(F.collect_list("centre").alias("centres"))
         with_centres = members.join(centres, "bucket")
@@ -161,11 +164,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, width
         if not found.isEmpty():
             stars = components(stars.unionByName(found)).select(F.col("node").alias("a"), F.col("root").alias("b"))
         roots = stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        left = with_centres.filter(~F.array_contains("centres.node", F.col("node"))).select("node", "n", "bucket")
+        left = with_centres.filter(~F.array_contains("centres.node", F.col("node"))) if slots else every
+        left = left.select("node", "n", "bucket")
         left = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         mixed = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
         members = settled(left.join(mixed.select("bucket"), "bucket", "left_semi").select("node", "n", "bucket", "root"))
-        slots = CENTRES
+        if members.isEmpty():
+            break
+        slots = CENTRES if slots else 1
 
     roots = stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
     grouped = nodes.select("set_id", "node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
