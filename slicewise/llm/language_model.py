@@ -122,7 +122,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     np.add.at(frequency, of_ending, mass)
     np.add.at(members, of_ending, mass + kinds)
     frequency[: len(known)] = n[known]
-    return Vocabulary(lookup, n, symbols, of_ending, frequency, np.log10(members), tokens, distinct)
+    return Vocabulary(lookup, n, symbols, of_ending, frequency, np.log10(np.maximum(members, 1)), tokens, distinct)
 
 
 class LogBilinear:
