@@ -9,16 +9,10 @@ is small and its size is checked), so no pair rows are emitted per order.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-
 DEFAULT_MIN_SUPPORT = 0.005
-# Largest menu for which each order gets one flag per menu item.
-MAX_MENU = 2_000
-# Partner items counted per aggregation pass over the expanded basket patterns.
-ITEMS_PER_PASS = 256
 
 
 def extra_baskets(lines: DataFrame) -> DataFrame:
@@ -45,41 +39,22 @@ def pizza_pair_affinity(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Support, confidence and lift of every ordered pair of menu items bought together.
 
     Orders are reduced to basket patterns (the sorted set of item names) with a
-    weight; each pattern is expanded once per item it holds, and one conditional
-    sum per menu item counts, for every item ``a``, the baskets holding ``a`` and
-    each other item.  No pair rows are emitted per order.
+    weight, and only these are expanded into pairs, whatever the number of orders.
     """
-    spark = lines.sparkSession
-    names = [r[0] for r in menu.select("pizza_name").distinct().limit(MAX_MENU + 1).collect()]
-    if len(names) > MAX_MENU:
-        raise ValueError("menu too large for per-item counters")
-    names.sort()
-    empty = "pizza_a string, pizza_b string, orders_together bigint, support double, confidence double, lift double"
-    if len(names) < 2:
-        return spark.createDataFrame([], empty)
-    named = lines.where(F.col("order_id").isNotNull()).join(F.broadcast(menu), "pizza_id")
+    named = lines.where(F.col("order_id").isNotNull()).join(menu, "pizza_id")
     baskets = named.groupBy("order_id").agg(F.array_sort(F.collect_set("pizza_name")).alias("items"))
     patterns = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("weight"))
-    patterns = patterns.withColumn("baskets", F.sum("weight").over(Window.partitionBy()))
-    per_item = patterns.select(F.explode("items").alias("pizza_a"), "items", "weight", "baskets")
-    frames = []
-    for start in range(0, len(names), ITEMS_PER_PASS):
-        block = names[start : start + ITEMS_PER_PASS]
-        counts = per_item.groupBy("pizza_a", "baskets").agg(
-            F.sum("weight").alias("n_a"),
-            *[
-                F.sum(F.when(F.array_contains("items", F.lit(b)), F.col("weight")).otherwise(0)).alias(f"c_{k}")
-                for k, b in enumerate(block)
-            ],
-        )
-        pairs = F.array(*[F.struct(F.lit(b).alias("pizza_b"), F.col(f"c_{k}").alias("together")) for k, b in enumerate(block)])
-        frames.append(counts.select("pizza_a", "baskets", "n_a", F.inline(pairs)))
-    together = frames[0]
-    for f in frames[1:]:
-        together = together.unionByName(f)
-    singles = per_item.groupBy(F.col("pizza_a").alias("pizza_b")).agg(F.sum("weight").alias("n_b"))
-    joined = together.where((F.col("pizza_a") != F.col("pizza_b")) & (F.col("together") > 0)).join(
-        F.broadcast(singles), "pizza_b"
+    per_item = patterns.select(F.explode("items").alias("pizza_a"), "items", "weight")
+    pairs = per_item.select("pizza_a", F.explode("items").alias("pizza_b"), "weight")
+    together = pairs.where(F.col("pizza_a") != F.col("pizza_b")).groupBy("pizza_a", "pizza_b").agg(
+        F.sum("weight").alias("together")
+    )
+    singles = per_item.groupBy("pizza_a").agg(F.sum("weight").alias("n_a"))
+    total = patterns.agg(F.sum("weight").alias("baskets"))
+    joined = (
+        together.join(singles, "pizza_a")
+        .join(singles.select(F.col("pizza_a").alias("pizza_b"), F.col("n_a").alias("n_b")), "pizza_b")
+        .join(F.broadcast(total))  # one row
     )
     confidence = F.col("together") / F.col("n_a")
     return joined.select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from slicewise.operators import cleaning, ingredients, menu, orders, pricing, ratings, runners
+from slicewise.plans import queries
 from slicewise.plans.workload import CleanWorkload, Workload
 from slicewise.sources.raw import not_null_violation, read_raw
 from slicewise.sources.schemas import NOT_NULL, RAW_SCHEMAS
@@ -214,9 +215,9 @@ def _ratings_dir(spark: SparkSession, source_dir: str) -> str:
 def append_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate daily batches of submissions and append accepted ones to the ratings table.
 
-    Accepted rows are written partitioned by ``batch_date`` with dynamic partition
-    overwrite, so appending a batch again replaces its partition instead of
-    doubling it.  The ratings table is the raw ratings plus those partitions.
+    Accepted rows are written partitioned by ``batch_date`` and replace those of the
+    run before, so no batch is doubled and one that is rejected now is gone.  The
+    ratings table is the raw ratings plus those partitions.
     """
     w = Workload(spark, source_dir)
     out = _ratings_dir(spark, source_dir)
@@ -224,7 +225,12 @@ def append_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     write_table(ratings.rating_batches(validated), f"{out}/batch_log")
     batches = spark.read.parquet(f"{out}/batch_log")
     accepted = ratings.accepted_rows(validated, batches)
-    overwrite_partitions(accepted, f"{out}/accepted", ["batch_date"])
+    (
+        accepted.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("batch_date")
+        .parquet(f"{out}/accepted")
+    )
     return batches
 
 
@@ -234,7 +240,8 @@ def ratings_table(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{_ratings_dir(spark, source_dir)}/accepted"
     if not path_exists(spark, path):
         return raw
-    return raw.unionByName(spark.read.parquet(path).select(*ratings.RATING_COLUMNS))
+    accepted = spark.read.schema(raw.schema).parquet(path).select(*ratings.RATING_COLUMNS)
+    return raw.unionByName(accepted)
 
 
 def pricing_ratings_report(spark: SparkSession, source_dir: str, clean: str | None = None) -> DataFrame:
@@ -261,10 +268,25 @@ def menu_update(spark: SparkSession, source_dir: str) -> DataFrame:
     base = f"{dataset_dir(spark, source_dir)}/menu"
     changes = w.raw("menu_changes")
     result = menu.menu_update(w.raw("pizza_names"), w.recipes, w.raw("pizza_toppings"), changes)
-    snapshot = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    write_table(result, f"{base}/snapshots/{snapshot}")
+    written = _write_menu_snapshot(result, base)
     write_table(menu.ignored_changes(w.raw("pizza_names"), w.recipes, changes), f"{base}/ignored_changes")
-    return spark.read.parquet(f"{base}/snapshots/{snapshot}")
+    return written
+
+
+def _write_menu_snapshot(items: DataFrame, base: str) -> DataFrame:
+    snapshot = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    write_table(items, f"{base}/snapshots/{snapshot}")
+    return items.sparkSession.read.schema(items.schema).parquet(f"{base}/snapshots/{snapshot}")
+
+
+def add_menu_item(spark: SparkSession, source_dir: str, **item) -> DataFrame:
+    """Write a menu snapshot with one more item; earlier snapshots stay."""
+    return _write_menu_snapshot(queries.add_menu_item(spark, source_dir, **item), f"{dataset_dir(spark, source_dir)}/menu")
+
+
+def remove_menu_item(spark: SparkSession, source_dir: str, **item) -> DataFrame:
+    """Write a menu snapshot without one item; earlier snapshots stay."""
+    return _write_menu_snapshot(queries.remove_menu_item(spark, source_dir, **item), f"{dataset_dir(spark, source_dir)}/menu")
 
 
 # Exports and refreshes

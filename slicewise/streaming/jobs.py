@@ -167,14 +167,14 @@ def stream_fix_merge(
     w = Workload(spark, source_dir)
     base = stream_dir(spark, source_dir, "fix_merge")
     log, lines = w.raw("runner_orders"), w.lines
-    if not path_exists(spark, f"{base}/base"):
+    if not path_exists(spark, f"{base}/base/_SUCCESS"):
         no_fixes = spark.createDataFrame([], FIX_SCHEMA)
         cleaning.clean_deliveries(log, no_fixes, lines).write.mode("overwrite").parquet(f"{base}/base")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{base}/fixes", batch_id)
         seen = read_batches(spark, f"{base}/fixes", FIX_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(f"{base}/fixes").where(F.col("batch_id") == batch_id).select("order_id").distinct()
+        touched = read_batches(spark, f"{base}/fixes", FIX_SCHEMA).where(F.col("batch_id") == batch_id).select("order_id").distinct()
         touched = bounded_broadcast(touched)
         rows = cleaning.clean_deliveries(
             log.join(touched, "order_id", "left_semi"),
@@ -188,7 +188,7 @@ def stream_fix_merge(
     fixes = stream_source(spark, source_dir, "delivery_fixes", max_files)
     run_available(fixes, f"{base}/checkpoint", handle, output_mode="append")
     changed = latest_by_key(spark, f"{base}/changelog", DELIVERY_SCHEMA, ["order_id"])
-    untouched = spark.read.parquet(f"{base}/base").join(changed.select("order_id"), "order_id", "left_anti")
+    untouched = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{base}/base").join(changed.select("order_id"), "order_id", "left_anti")
     return untouched.unionByName(changed.select(*untouched.columns))
 
 

@@ -71,7 +71,8 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     """All batches written to ``path`` (only those before ``before`` when given)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema + ", batch_id long")
-    df = spark.read.parquet(path)
+    # The schema is declared, as a changelog of empty batches has no file to take it from.
+    df = spark.read.schema(schema + ", batch_id long").parquet(path)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     return df
