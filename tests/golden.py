@@ -1,6 +1,7 @@
 """A small hand-written dataset with known answers, written as raw Parquet tables.
 
-The rows are made up for the tests: two menu items, twelve ingredients, ten
+Runners, menu names, recipes and ratings are a known small example; the other rows are
+made up for the tests: two menu items, twelve ingredients, ten
 orders over thirteen lines and a delivery log with placeholder texts, unit
 suffixes, pickups recorded one year early and a NULL cancellation.
 """
