@@ -30,8 +30,10 @@ SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 2
 BINS, BAND_BINS = 256, 6
 BANDS = BINS // BAND_BINS
-#: Centres that a bucket gets in each round after the first two, at most.
-CENTRES = 16
+#: Centres that a bucket gets in a round, at most. The first two rounds have one, the next ones 16 times as many.
+CENTRES = 256
+#: Nodes in a block, about, whose sets a task may hold at once.
+BLOCK_NODES = 250
 #: Bands whose buckets are compared before all others.
 FIRST_BANDS = 4
 
@@ -108,20 +110,39 @@ def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(run, "node long, hashes array<long>").dropDuplicates(["node"])
 
 
-def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _links(sets: DataFrame, pairs: DataFrame, percent: int, blocks: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose full sets are similar enough.
 
-    Sets that no pair needs are left out before anything is shuffled, if the pairs are few.
+    Nodes are dealt out over ``blocks``, and pairs over pairs of blocks. Each of these gets a set
+    once, however many of its pairs need it, so a centre's set isn't repeated for each partner.
     """
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    if pairs.count() * 64 <= BROADCAST_BYTES:
-        ends = F.broadcast(ends)
-    sets = sets.join(ends, "node", "left_semi")
-    left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    either = F.size("left") + F.size("right") - common
-    return settled(pairs.join(left, "a").join(right, "b").filter(100 * common >= percent * either).select("a", "b"))
+    first, second = (F.pmod(F.xxhash64(c), F.lit(blocks)) for c in ("a", "b"))
+    dealt = pairs.select((first * blocks + second).alias("block"), "a", "b")
+    needed = dealt.select("block", F.col("a").alias("node")).union(dealt.select("block", "b")).distinct()
+    if pairs.count() * 128 <= BROADCAST_BYTES:
+        needed = F.broadcast(needed)
+    held = sets.join(needed, "node").select("block", F.col("node").alias("a"), F.lit(None).cast("long").alias("b"), "hashes")
+    rows = held.unionByName(dealt.withColumn("hashes", F.lit(None).cast("array<long>")))
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, own = None, {}
+        for batch in batches:
+            linked = []
+            columns = (batch.column(c).to_pylist() for c in ("block", "a", "b"))
+            for at, a, b, hashes in zip(*columns, batch.column("hashes"), strict=True):
+                if at != block:
+                    block, own = at, {}
+                if b is None:
+                    own[a] = hashes.values.to_numpy()
+                    continue
+                common = len(np.intersect1d(own[a], own[b], assume_unique=True))
+                if 100 * common >= percent * (len(own[a]) + len(own[b]) - common):
+                    linked.append((a, b))
+            ends = np.array(linked, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+    ordered = rows.repartition("block").sortWithinPartitions("block", F.col("b").asc_nulls_first())
+    return settled(ordered.mapInArrow(confirm, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -141,17 +162,23 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, width
     )
     members = nodes.select("node", "n", F.posexplode("bands").alias("band", "hash"))
     members = members.select("node", "n", "band", F.xxhash64("band", "hash").alias("bucket"), F.col("node").alias("root"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
-    every = settled(members.join(shared.select("bucket"), "bucket", "left_semi"))
-    sets = settled(_sets(docs, settled(nodes.join(every, "node", "left_semi").select("node", "text_md5")), width))
+    shared = members.groupBy("bucket").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.floor(16 * F.log2(F.count("*"))).alias("weight")
+    ).filter("low != high")
+    every = settled(members.join(shared.select("bucket", "weight"), "bucket"))
+    # A document in many large buckets is near the middle of its group, and links most as a centre.
+    central = settled(every.groupBy("node").agg(F.sum("weight").alias("central")))
+    every = settled(every.drop("weight").join(central, "node"))
+    sets = settled(_sets(docs, settled(nodes.join(central, "node", "left_semi").select("node", "text_md5")), width))
+    blocks = central.count() // BLOCK_NODES + 1
 
     # A few bands and one centre link most of a large group of copies, whose other buckets then need no pairs.
     stars = every.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     members, slots = every.filter(F.col("band") < FIRST_BANDS), 0
     while not every.isEmpty():
-        # Small roots hold the large components, so centres come from what is not linked yet.
+        # What is not linked yet comes first.
         centres = members.groupBy("bucket", F.pmod(F.hash("node"), F.lit(max(1, slots))).alias("slot")).agg(
-            F.max(F.struct("root", "node", "n")).alias("centre")
+            F.max(F.struct((F.col("root") == F.col("node")).alias("alone"), "central", "node", "root", "n")).alias("centre")
         ).groupBy("bucket").agg(F.collect_list("centre").alias("centres"))
         with_centres = members.join(centres, "bucket")
         close = 100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n")
@@ -160,18 +187,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, width
             .filter((F.col("root") != F.col("centre.root")) & close)
             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
         )
-        found = _links(sets, settled(pairs), percent)
+        found = _links(sets, settled(pairs), percent, blocks)
         if not found.isEmpty():
             stars = components(stars.unionByName(found)).select(F.col("node").alias("a"), F.col("root").alias("b"))
         roots = stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
         left = with_centres.filter(~F.array_contains("centres.node", F.col("node"))) if slots else every
-        left = left.select("node", "n", "bucket")
+        left = left.select("node", "n", "central", "bucket")
         left = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         mixed = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-        members = settled(left.join(mixed.select("bucket"), "bucket", "left_semi").select("node", "n", "bucket", "root"))
+        members = settled(left.join(mixed.select("bucket"), "bucket", "left_semi").select("node", "n", "central", "bucket", "root"))
         if members.isEmpty():
             break
-        slots = CENTRES if slots else 1
+        slots = min(16 * slots, CENTRES) or 1
 
     roots = stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
     grouped = nodes.select("set_id", "node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
