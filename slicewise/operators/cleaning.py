@@ -265,6 +265,28 @@ def one_row_per_order(parsed_log: DataFrame, keep_order_facts: bool = False) ->
     return from_preference(best, facts)
 
 
+def delivery_outcomes(fixed_log: DataFrame) -> DataFrame:
+    """Who delivered each order and how it ended: the same row per order as in ``deliveries``.
+
+    The year repair moves a pickup but never makes or removes one, so questions about
+    outcomes need no order lines. ``pickup_time`` is as logged: only test it for NULL.
+    """
+    pickup = pickup_timestamp("pickup_time")
+    best = fixed_log.groupBy("order_id").agg(
+        F.min(
+            F.struct(
+                pickup.isNull().alias("not_picked_up"),
+                F.col("runner_id").isNull().alias("no_runner"),
+                (-F.col("runner_id")).alias("runner_down"),
+                clean_text("cancellation").alias("cancellation"),
+                pickup.alias("pickup_time"),
+                F.col("runner_id").alias("runner_id"),
+            )
+        ).alias("best")
+    )
+    return best.select("order_id", "best.runner_id", "best.pickup_time", "best.cancellation")
+
+
 def clean_deliveries(log: DataFrame, fixes: DataFrame, lines: DataFrame) -> DataFrame:
     """Raw delivery log to ``deliveries``: fixes, parsing, year repair, one row per order."""
     fixed = apply_delivery_fixes(log, fixes)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions import lookup
 from slicewise.functions.text import id_list
 from slicewise.operators.cleaning import with_clean_tables
 
@@ -19,18 +18,8 @@ EMPTY_IDS = "array<int>"
 
 
 def all_topping_ids(toppings_raw: DataFrame) -> Column:
-    """Every topping id of the ingredient table, ascending, once each, as a literal."""
-    rows = (
-        toppings_raw.where(F.col("topping_id").isNotNull())
-        .select("topping_id")
-        .distinct()
-        .limit(lookup.MAX_INLINE_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > lookup.MAX_INLINE_ROWS:
-        raise ValueError("ingredient table too large to expand 'all ingredients' inline")
-    ids = sorted(r[0] for r in rows)
-    return F.array(*[F.lit(i) for i in ids]).cast(EMPTY_IDS)
+    """Every topping id of the ingredient table, ascending, once each, as a scalar subquery."""
+    return toppings_raw.agg(F.array_sort(F.collect_set("topping_id")).cast(EMPTY_IDS)).scalar()
 
 
 def initial_state(names_raw: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -123,8 +112,8 @@ def _replay_input(names_raw, recipes, changes):
 
 def replay_changes(names_raw, recipes, toppings_raw, changes) -> DataFrame:
     """State per id after applying every change in order of ``changed_at``, ``change_id``."""
-    all_ids = all_topping_ids(toppings_raw)
-    src = _replay_input(names_raw, recipes, changes)
+    src = _replay_input(names_raw, recipes, changes).withColumn("all_ids", all_topping_ids(toppings_raw))
+    all_ids = F.col("all_ids")
     final = F.aggregate("changes", F.col("state"), lambda st, ch: _apply(st, ch, all_ids))
     return src.select("pizza_id", final.alias("state"))
 
@@ -171,8 +160,8 @@ def remove_menu_item(names_raw, recipes, toppings_raw, pizza_id) -> DataFrame:
 
 def menu_versions(names_raw, recipes, toppings_raw, changes) -> DataFrame:
     """Every version of every menu item with its validity interval."""
-    all_ids = all_topping_ids(toppings_raw)
-    src = _replay_input(names_raw, recipes, changes)
+    src = _replay_input(names_raw, recipes, changes).withColumn("all_ids", all_topping_ids(toppings_raw))
+    all_ids = F.col("all_ids")
     version_type = "array<struct<pizza_name:string,toppings:array<int>,valid_from:timestamp_ntz,valid_to:timestamp_ntz>>"
     first = F.when(
         F.col("state.in_names"),

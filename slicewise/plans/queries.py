@@ -64,12 +64,12 @@ def unique_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deliveries_per_runner(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders.deliveries_per_runner(Workload(spark, source_dir).deliveries)
+    return orders.deliveries_per_runner(Workload(spark, source_dir).outcomes)
 
 
 def delivered_by_pizza(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return orders.delivered_by_pizza(w.lines, w.deliveries, w.menu)
+    return orders.delivered_by_pizza(w.lines, w.outcomes, w.menu)
 
 
 def customer_pizza_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,17 +79,17 @@ def customer_pizza_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def largest_delivered_order(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return orders.largest_delivered_order(w.lines, w.deliveries)
+    return orders.largest_delivered_order(w.lines, w.outcomes)
 
 
 def changes_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return orders.changes_per_customer(w.lines, w.deliveries)
+    return orders.changes_per_customer(w.lines, w.outcomes)
 
 
 def delivered_with_both_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return orders.delivered_with_both_changes(w.lines, w.deliveries)
+    return orders.delivered_with_both_changes(w.lines, w.outcomes)
 
 
 def hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def delivery_speed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def runner_success_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return runners.runner_success_rate(Workload(spark, source_dir).deliveries)
+    return runners.runner_success_rate(Workload(spark, source_dir).outcomes)
 
 
 # Ingredients
@@ -160,12 +160,12 @@ def ingredient_lists(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingredient_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return ingredients.ingredient_usage(w.lines, w.deliveries, w.menu, w.recipes, w.toppings)
+    return ingredients.ingredient_usage(w.lines, w.outcomes, w.menu, w.recipes, w.toppings)
 
 
 def ingredient_demand_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return ingredients.ingredient_demand_by_day(w.lines, w.deliveries, w.menu, w.recipes, w.toppings)
+    return ingredients.ingredient_demand_by_day(w.lines, w.outcomes, w.menu, w.recipes, w.toppings)
 
 
 def order_item_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,12 +176,12 @@ def order_item_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # Pricing and ratings
 def revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return pricing.revenue(w.lines, w.deliveries, w.menu)
+    return pricing.revenue(w.lines, w.outcomes, w.menu)
 
 
 def revenue_with_extras(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return pricing.revenue_with_extras(w.lines, w.deliveries, w.menu)
+    return pricing.revenue_with_extras(w.lines, w.outcomes, w.menu)
 
 
 def net_profit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def rating_distribution_by_runner(spark: SparkSession, source_dir: str) -> DataF
 
 def rating_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return ratings.rating_consistency(w.ratings, w.deliveries, w.lines)
+    return ratings.rating_consistency(w.ratings, w.outcomes, w.lines)
 
 
 # Menu
@@ -245,7 +245,7 @@ def runner_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return insights.customer_profile(w.lines, w.deliveries, w.menu, w.ratings)
+    return insights.customer_profile(w.lines, w.outcomes, w.menu, w.ratings)
 
 
 def daily_operations_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,11 +255,11 @@ def daily_operations_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pizza_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return insights.pizza_profitability(w.lines, w.deliveries, w.menu)
+    return insights.pizza_profitability(w.lines, w.outcomes, w.menu)
 
 
 def cancellation_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return insights.cancellation_breakdown(Workload(spark, source_dir).deliveries)
+    return insights.cancellation_breakdown(Workload(spark, source_dir).outcomes)
 
 
 def runner_weekly_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,12 +296,12 @@ def implausible_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return insights.revenue_by_month(w.lines, w.deliveries, w.menu)
+    return insights.revenue_by_month(w.lines, w.outcomes, w.menu)
 
 
 def top_customers_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return insights.top_customers_by_spend(w.lines, w.deliveries, w.menu)
+    return insights.top_customers_by_spend(w.lines, w.outcomes, w.menu)
 
 
 def runner_speed_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,7 +371,7 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
-    return insights.order_funnel(w.order_starts, w.deliveries, w.ratings)
+    return insights.order_funnel(w.order_starts, w.outcomes, w.ratings)
 
 
 def customer_churn(spark: SparkSession, source_dir: str) -> DataFrame:

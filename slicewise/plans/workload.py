@@ -60,6 +60,11 @@ class Workload:
         parsed = cleaning.parse_log(self.fixed_log, self.order_starts.select("order_id", "order_start"))
         return cleaning.one_row_per_order(parsed)
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Runner, pickup or none, and cancellation of each order, without a scan of the lines."""
+        return cleaning.delivery_outcomes(self.fixed_log)
+
     @cached_property
     def order_deliveries(self) -> DataFrame:
         """Deliveries with the order facts of their lines, from one aggregation of lines."""
@@ -94,6 +99,10 @@ class CleanWorkload(Workload):
     def deliveries(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.clean_dir}/deliveries")
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        return self.deliveries
+
     @cached_property
     def order_deliveries(self) -> DataFrame:
         return self.deliveries

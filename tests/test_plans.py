@@ -28,3 +28,9 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<runner_id:bigint,rating:int>" in ranking
     lines_only = q.hourly_volume(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<order_time:timestamp_ntz>" in lines_only
+
+
+@pytest.mark.parametrize("name", ["deliveries_per_runner", "runner_success_rate", "cancellation_breakdown"])
+def test_delivery_outcomes_need_no_order_lines(spark, small_dir, name):
+    files = getattr(q, name)(spark, small_dir).inputFiles()
+    assert files and not any("customer_orders" in f for f in files)
