@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.functions.text import normalised_reason
-from slicewise.operators.cleaning import join_order_facts, not_cancelled, picked_up, timed, with_clean_tables
+from slicewise.operators.cleaning import CLEAN_CTES, join_order_facts, not_cancelled, picked_up, timed, with_clean_tables
 from slicewise.operators.orders import day_name, has_change
 from slicewise.operators.pricing import DEFAULT_RATE_PER_KM, order_revenue, priced_lines
 from slicewise.operators.runners import (
@@ -196,6 +196,28 @@ def runner_weekly_payouts(deliveries, rate_per_km=DEFAULT_RATE_PER_KM) -> DataFr
     )
 
 
+def payout_corrections(logged, deliveries, rate_per_km=DEFAULT_RATE_PER_KM) -> DataFrame:
+    """What weekly payouts change by: ``logged`` deliveries were paid, the corrected ones are owed."""
+    paid = runner_weekly_payouts(logged, rate_per_km).select("runner_id", "week_start", F.col("payout").alias("paid"))
+    owed = runner_weekly_payouts(deliveries, rate_per_km).select("runner_id", "week_start", F.col("payout").alias("owed"))
+    both = owed.join(paid, ["runner_id", "week_start"], "full").select(
+        "runner_id", "week_start", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("paid", "owed"))
+    )
+    return both.withColumn("difference", F.round(F.col("owed") - F.col("paid"), 6)).where(F.abs("difference") >= 0.005)
+
+
+def runner_speed_trend(deliveries) -> DataFrame:
+    """Mean speed of each runner and its least-squares slope per day, in km per minute."""
+    rows = deliveries.where(timed() & picked_up() & F.col("runner_id").isNotNull())
+    speed = F.col("distance") / F.col("duration")
+    day = F.timestamp_diff("MICROSECOND", F.lit("2021-01-01").cast("timestamp_ntz"), F.col("pickup_time")) / 86400e6
+    return rows.groupBy("runner_id").agg(
+        F.count("*").alias("timed_deliveries"),
+        F.avg(speed).alias("avg_speed"),
+        F.when(F.min("pickup_time") < F.max("pickup_time"), F.regr_slope(speed, day)).alias("speed_trend"),
+    )
+
+
 def customer_cohort_retention(lines) -> DataFrame:
     weeks = lines.select("customer_id", week_start("order_time").alias("week")).distinct()
     cohorts = weeks.groupBy("customer_id").agg(F.min("week").alias("cohort_week"))
@@ -632,3 +654,27 @@ SELECT per.customer_id, per.orders, per.pizzas, per.last_order_date,
        CAST(datediff('day', per.last_order_date, last.d) AS INTEGER) AS days_silent
 FROM per, last WHERE datediff('day', per.last_order_date, last.d) > 56
 """
+
+# The clean deliveries as they were before any correction.
+_LOGGED_CTES = CLEAN_CTES.replace("FROM runner_orders r LEFT JOIN fx_order w ON r.order_id = w.order_id",
+                                  "FROM runner_orders r LEFT JOIN fx_order w ON false")
+_PAYOUT = """
+SELECT runner_id, CAST(date_trunc('week', pickup_time) AS DATE) AS week_start,
+       0.3::DOUBLE * CAST(sum(CAST(distance AS DECIMAL(38,10))) AS DOUBLE) AS payout
+FROM deliveries WHERE cancellation IS NULL AND pickup_time IS NOT NULL AND runner_id IS NOT NULL GROUP BY 1, 2
+"""
+PAYOUT_CORRECTIONS_SQL = f"""
+SELECT runner_id, week_start, coalesce(p.payout, 0)::DOUBLE AS paid, coalesce(o.payout, 0)::DOUBLE AS owed,
+       round(coalesce(o.payout, 0) - coalesce(p.payout, 0), 6) AS difference
+FROM (WITH {CLEAN_CTES} {_PAYOUT}) o FULL JOIN (WITH {_LOGGED_CTES} {_PAYOUT}) p USING (runner_id, week_start)
+WHERE abs(coalesce(o.payout, 0) - coalesce(p.payout, 0)) >= 0.005
+"""
+
+RUNNER_SPEED_TREND_SQL = with_clean_tables(
+    """
+SELECT runner_id, count(*) AS timed_deliveries, avg(distance / duration) AS avg_speed,
+       CASE WHEN min(pickup_time) < max(pickup_time) THEN
+         regr_slope(distance / duration, (epoch_us(pickup_time) - epoch_us(TIMESTAMP '2022-01-01')) / 86400e6) END AS speed_trend
+FROM deliveries WHERE duration != 0 AND pickup_time IS NOT NULL AND runner_id IS NOT NULL GROUP BY 1
+"""
+)

@@ -24,6 +24,7 @@ from slicewise.operators import (
     quality,
     ratings,
     runners,
+    shifts,
 )
 from slicewise.plans.workload import Workload
 
@@ -266,6 +267,35 @@ def runner_weekly_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.runner_weekly_payouts(Workload(spark, source_dir).deliveries)
 
 
+def payout_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return insights.payout_corrections(w.logged_deliveries, w.deliveries)
+
+
+def runner_speed_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.runner_speed_trend(Workload(spark, source_dir).deliveries)
+
+
+def runner_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return shifts.runner_utilisation(w.runners, w.raw("runner_shifts"), w.deliveries)
+
+
+def shift_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return shifts.shift_coverage(w.raw("runner_shifts"), w.order_starts)
+
+
+def kitchen_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return shifts.kitchen_backlog(w.order_deliveries, w.order_starts)
+
+
+def ingredient_cost_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return pricing.ingredient_cost_margin(w.lines, w.outcomes, w.menu, w.recipes, w.raw("ingredient_costs"))
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.customer_cohort_retention(Workload(spark, source_dir).lines)
 

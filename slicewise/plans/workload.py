@@ -13,10 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.operators import cleaning
-from slicewise.sources.raw import read_raw, spread
-
-# Tables that grow with order volume; the rest are small dimension tables.
-FACT_TABLES = ("customer_orders", "runner_orders", "runner_rating", "rating_submissions", "delivery_fixes")
+from slicewise.sources.raw import read_raw
 
 
 class Workload:
@@ -27,8 +24,7 @@ class Workload:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            df = read_raw(self.spark, self.source_dir, name)
-            self._raw[name] = spread(df) if name in FACT_TABLES else df
+            self._raw[name] = read_raw(self.spark, self.source_dir, name)
         return self._raw[name]
 
     @cached_property
@@ -60,6 +56,12 @@ class Workload:
         parsed = cleaning.parse_log(self.fixed_log, self.order_starts.select("order_id", "order_start"))
         return cleaning.one_row_per_order(parsed)
 
+    @cached_property
+    def logged_deliveries(self) -> DataFrame:
+        """Deliveries as logged, without the manual corrections."""
+        parsed = cleaning.parse_log(self.raw("runner_orders"), self.order_starts.select("order_id", "order_start"))
+        return cleaning.one_row_per_order(parsed)
+
     @cached_property
     def outcomes(self) -> DataFrame:
         """Runner, pickup or none, and cancellation of each order, without a scan of the lines."""

@@ -17,19 +17,6 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A large table normally scans as many partitions and is returned unchanged; a
-    small or unsplittable file (one row group) would otherwise be parsed by a
-    single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a comma-separated file with a header into a declared schema.
 

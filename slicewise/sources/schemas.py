@@ -7,6 +7,7 @@ Placeholder texts such as ``'null'`` or ``'NaN'`` stay text at this layer.
 
 from pyspark.sql.types import (
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -79,6 +80,12 @@ MENU_CHANGES = _schema(
     ("toppings", StringType()),
 )
 
+INGREDIENT_COSTS = _schema(("topping_id", LongType()), ("cost_per_portion", DoubleType()))
+
+RUNNER_SHIFTS = _schema(
+    ("runner_id", LongType()), ("shift_start", TimestampNTZType()), ("shift_end", TimestampNTZType())
+)
+
 RAW_SCHEMAS = {
     "customer_orders": CUSTOMER_ORDERS,
     "runner_orders": RUNNER_ORDERS,
@@ -90,6 +97,8 @@ RAW_SCHEMAS = {
     "rating_submissions": RATING_SUBMISSIONS,
     "delivery_fixes": DELIVERY_FIXES,
     "menu_changes": MENU_CHANGES,
+    "ingredient_costs": INGREDIENT_COSTS,
+    "runner_shifts": RUNNER_SHIFTS,
 }
 
 # Declared NOT NULL columns; a raw row with NULL in one of them is quarantined.

@@ -19,7 +19,7 @@ from slicewise.operators.ingredients import effective_names
 from slicewise.operators.orders import named_lines
 from slicewise.operators.runners import exact_mean
 from slicewise.plans.workload import Workload
-from slicewise.sources.storage import path_exists
+from slicewise.sources.storage import write_table
 from slicewise.streaming.runtime import (
     DEFAULT_MAX_FILES_PER_TRIGGER,
     changelog_sink,
@@ -153,7 +153,35 @@ DELIVERY_SCHEMA = (
     "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, distance double, duration double, "
     "cancellation string"
 )
-FIX_SCHEMA = "fix_id bigint, order_id bigint, column_name string, new_value string, fixed_at timestamp_ntz"
+
+
+def _current_deliveries(spark: SparkSession, source_dir: str, max_files: int) -> DataFrame:
+    """Clean deliveries with ``order_start``, kept up to date as log rows, corrections and lines stream in.
+
+    Each batch recomputes the orders that its rows touch, from the tables as they stand, and
+    upserts them. A replayed batch gives the same rows or newer ones.
+    """
+    base = stream_dir(spark, source_dir, "deliveries")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where("order_id IS NOT NULL").distinct(), f"{base}/touched", batch_id)
+        touched = read_batches(spark, f"{base}/touched", "order_id bigint").where(F.col("batch_id") == batch_id)
+        touched = bounded_broadcast(touched.select("order_id"))
+        w = Workload(spark, source_dir)  # lists the files anew, so it has all rows of the batch
+        log, fixes, lines = (
+            df.join(touched, "order_id", "left_semi") for df in (w.raw("runner_orders"), w.raw("delivery_fixes"), w.lines)
+        )
+        starts = cleaning.order_starts(lines)
+        parsed = cleaning.parse_log(cleaning.apply_delivery_fixes(log, fixes), starts)
+        rows = cleaning.one_row_per_order(parsed, keep_order_facts=True).drop("customer_id", "line_count")
+        write_batch(rows, f"{base}/changelog", batch_id)
+
+    orders = [
+        stream_source(spark, source_dir, name, max_files).select("order_id")
+        for name in ("runner_orders", "delivery_fixes", "customer_orders")
+    ]
+    run_available(orders[0].union(orders[1]).union(orders[2]), f"{base}/checkpoint", handle, output_mode="append")
+    return latest_by_key(spark, f"{base}/changelog", DELIVERY_SCHEMA + ", order_start timestamp_ntz", ["order_id"])
 
 
 def stream_fix_merge(
@@ -161,60 +189,75 @@ def stream_fix_merge(
 ) -> DataFrame:
     """Clean deliveries with corrections merged as they stream in.
 
-    Each batch recomputes only the orders its fixes touch, from the log, the
-    lines and every fix seen so far for those orders, and upserts them.
+    Corrections that change nothing, such as those of orders missing in the log so far, are
+    written to the table ``unmatched_fixes`` beside the stream's own.
     """
+    current = _current_deliveries(spark, source_dir, max_files)
     w = Workload(spark, source_dir)
-    base = stream_dir(spark, source_dir, "fix_merge")
-    log, lines = w.raw("runner_orders"), w.lines
-    if not path_exists(spark, f"{base}/base/_SUCCESS"):
-        no_fixes = spark.createDataFrame([], FIX_SCHEMA)
-        cleaning.clean_deliveries(log, no_fixes, lines).write.mode("overwrite").parquet(f"{base}/base")
+    unmatched = cleaning.unmatched_fixes(w.raw("runner_orders"), w.raw("delivery_fixes"))
+    write_table(unmatched, f"{stream_dir(spark, source_dir, 'deliveries')}/unmatched_fixes")
+    return current.drop("order_start")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{base}/fixes", batch_id)
-        seen = read_batches(spark, f"{base}/fixes", FIX_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = read_batches(spark, f"{base}/fixes", FIX_SCHEMA).where(F.col("batch_id") == batch_id).select("order_id").distinct()
-        touched = bounded_broadcast(touched)
-        rows = cleaning.clean_deliveries(
-            log.join(touched, "order_id", "left_semi"),
-            seen.join(touched, "order_id", "left_semi"),
-            lines.join(touched, "order_id", "left_semi"),
-        )
-        write_batch(rows, f"{base}/changelog", batch_id)
-        unknown = batch.join(log.select("order_id").distinct(), "order_id", "left_anti")
-        write_batch(unknown, f"{base}/unknown_orders", batch_id)
 
-    fixes = stream_source(spark, source_dir, "delivery_fixes", max_files)
-    run_available(fixes, f"{base}/checkpoint", handle, output_mode="append")
-    changed = latest_by_key(spark, f"{base}/changelog", DELIVERY_SCHEMA, ["order_id"])
-    untouched = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{base}/base").join(changed.select("order_id"), "order_id", "left_anti")
-    return untouched.unionByName(changed.select(*untouched.columns))
+# Cancellation alerts
+def cancellation_alerts(deliveries: DataFrame, threshold: float) -> DataFrame:
+    """Runners' days and clock hours in which more than ``threshold`` of the orders were cancelled.
 
+    Orders are counted by runner and hour first; a runner's 24-hour windows add those counts up.
+    """
+    hour = F.window("order_start", "1 hour")["start"]
+    hourly = deliveries.where("order_start IS NOT NULL").groupBy("runner_id", hour.alias("hour")).agg(
+        F.count("*").alias("orders"), F.count("cancellation").alias("cancelled")
+    )
 
-# Runner daily KPIs
-BEST_SCHEMA = (
-    "order_id bigint, best struct<k1:boolean,k2:boolean,k3:bigint,k4:string,k5:timestamp_ntz,k6:double,"
-    "k7:double,runner_id:bigint>"
-)
+    def windows(rows: DataFrame, scope: str, runner, length: str) -> DataFrame:
+        return rows.groupBy(runner.alias("runner_id"), F.window("hour", length, "1 hour").alias("w")).agg(
+            F.sum("orders").alias("orders"), F.sum("cancelled").alias("cancelled")
+        ).select(F.lit(scope).alias("scope"), "runner_id", F.col("w.start").alias("window_start"),
+                 F.col("w.end").alias("window_end"), "orders", "cancelled")
 
+    both = windows(hourly.where("runner_id IS NOT NULL"), "runner", F.col("runner_id"), "24 hours").union(
+        windows(hourly, "hour", F.lit(None).cast("bigint"), "1 hour")
+    )
+    return both.withColumn("cancelled_share", F.col("cancelled") / F.col("orders")).where(F.col("cancelled_share") > threshold)
 
-def stream_runner_daily_kpis(
+
+def stream_cancellation_alerts(
+    spark: SparkSession, source_dir: str, threshold: float = 0.25, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Current alerts; later log rows, corrections and lines raise or withdraw them."""
+    return cancellation_alerts(_current_deliveries(spark, source_dir, max_files), threshold)
+
+
+# Orders without a runner
+OPEN_SCHEMA = "order_id bigint, customer_id bigint, order_time timestamp_ntz, pizzas bigint, logged boolean"
+
+
+def stream_undispatched_orders(
     spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Per runner and pickup day: deliveries, successes, distance and mean duration.
+    """Orders with lines but no row in the delivery log, whichever of the two arrives first."""
+    base = stream_dir(spark, source_dir, "undispatched_orders")
+    lines = stream_source(spark, source_dir, "customer_orders", max_files).select(
+        "order_id", "customer_id", "order_time", F.lit(1).alias("pizza"), F.lit(False).alias("logged")
+    )
+    log = stream_source(spark, source_dir, "runner_orders", max_files).select(
+        "order_id", F.lit(None).cast("bigint"), F.lit(None).cast("timestamp_ntz"), F.lit(0), F.lit(True)
+    )
+    orders = lines.union(log).where("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"), F.sum("pizza").alias("pizzas"),
+        F.max("logged").alias("logged"),
+    )
+    run_available(orders, f"{base}/checkpoint", changelog_sink(f"{base}/changelog"))
+    return latest_by_key(spark, f"{base}/changelog", OPEN_SCHEMA, ["order_id"]).where("NOT logged").drop("logged")
 
-    The log streams in; fixes, lines and the choice of one row per order follow
-    ``clean_deliveries``.  State keeps the preferred row of each order so far.
-    """
-    w = Workload(spark, source_dir)
-    base = stream_dir(spark, source_dir, "runner_daily_kpis")
-    log = stream_source(spark, source_dir, "runner_orders", max_files)
-    fixed = cleaning.apply_delivery_fixes(log, w.raw("delivery_fixes"))
-    parsed = cleaning.parse_log(fixed, w.order_starts)
-    best = parsed.groupBy("order_id").agg(F.min(cleaning.preference_key()).alias("best"))
-    run_available(best, f"{base}/checkpoint", changelog_sink(f"{base}/changelog"))
-    current = cleaning.from_preference(latest_by_key(spark, f"{base}/changelog", BEST_SCHEMA, ["order_id"]))
+
+# Runner daily KPIs
+def stream_runner_daily_kpis(
+    spark: SparkSession, source_dir: str, max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Per runner and pickup day: deliveries, successes, distance and mean duration."""
+    current = _current_deliveries(spark, source_dir, max_files)
     delivered = current.where(F.col("pickup_time").isNotNull() & F.col("runner_id").isNotNull())
     return delivered.groupBy("runner_id", F.to_date("pickup_time").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("picked_up"),
@@ -317,3 +360,22 @@ SELECT first_day, count(*) AS new_customers FROM (
   SELECT customer_id, CAST(min(order_time) AS DATE) AS first_day FROM customer_orders GROUP BY customer_id)
 GROUP BY first_day
 """
+
+STREAM_CANCELLATION_ALERTS_SQL = cleaning.with_clean_tables(
+    """,
+placed AS (SELECT d.runner_id, d.cancellation, s.order_start AS t FROM deliveries d JOIN starts s ON d.order_id = s.order_id),
+windows AS (
+  SELECT 'runner' AS scope, runner_id, cancellation, date_trunc('hour', t) - to_hours(k) AS a, 24 AS hours
+  FROM placed, range(24) r(k) WHERE runner_id IS NOT NULL
+  UNION ALL SELECT 'hour', NULL, cancellation, date_trunc('hour', t), 1 FROM placed)
+SELECT scope, runner_id, a AS window_start, a + to_hours(hours) AS window_end, count(*) AS orders,
+       count(cancellation) AS cancelled, count(cancellation) / count(*) AS cancelled_share
+FROM windows GROUP BY scope, runner_id, a, hours HAVING count(cancellation) / count(*) > 0.25
+"""
+)
+
+STREAM_UNDISPATCHED_ORDERS_SQL = """
+SELECT order_id, min(customer_id) AS customer_id, min(order_time) AS order_time, count(*) AS pizzas
+FROM customer_orders WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM runner_orders)
+GROUP BY order_id
+"""

@@ -20,6 +20,8 @@ RAW_TABLES = (
     "rating_submissions",
     "delivery_fixes",
     "menu_changes",
+    "ingredient_costs",
+    "runner_shifts",
 )
 
 

@@ -7,6 +7,7 @@ sample.
 import pytest
 
 from slicewise.operators import cleaning, ingredients, insights, mining, orders, pricing, quality, ratings, runners
+from slicewise.operators import shifts
 from slicewise.plans import queries as q
 from tests.oracle import assert_matches
 
@@ -67,6 +68,12 @@ CASES = {
     "audit_constraints": (q.audit_constraints, quality.AUDIT_CONSTRAINTS_SQL),
     "order_funnel": (q.order_funnel, insights.ORDER_FUNNEL_SQL),
     "customer_churn": (q.customer_churn, insights.CUSTOMER_CHURN_SQL),
+    "payout_corrections": (q.payout_corrections, insights.PAYOUT_CORRECTIONS_SQL),
+    "runner_speed_trend": (q.runner_speed_trend, insights.RUNNER_SPEED_TREND_SQL),
+    "runner_utilisation": (q.runner_utilisation, shifts.RUNNER_UTILISATION_SQL),
+    "shift_coverage": (q.shift_coverage, shifts.SHIFT_COVERAGE_SQL),
+    "kitchen_backlog": (q.kitchen_backlog, shifts.KITCHEN_BACKLOG_SQL),
+    "ingredient_cost_margin": (q.ingredient_cost_margin, pricing.INGREDIENT_COST_MARGIN_SQL),
     "pizza_pair_affinity": (q.pizza_pair_affinity, mining.PIZZA_PAIR_AFFINITY_SQL),
 }
 

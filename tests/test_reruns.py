@@ -4,15 +4,19 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from slicewise.plans import jobs
+from slicewise.plans import jobs, queries
 from slicewise.sources.raw import read_raw
 from slicewise.sources.storage import dataset_dir
 from slicewise.streaming import jobs as streams
+from tests.oracle import assert_matches
 
 TABLES = ("customer_orders", "runner_orders", "runners", "pizza_names", "pizza_recipes", "pizza_toppings", "runner_rating",
           "delivery_fixes", "menu_changes")
 
+GROWING = ("customer_orders", "runner_orders", "delivery_fixes")
+
 
 @pytest.fixture
 def source(spark, small_dir, tmp_path):
@@ -56,6 +60,18 @@ def test_rejected_batch_leaves_the_ratings_table(spark, source, small_dir):
     assert jobs.ratings_table(spark, source).count() == raw
 
 
+def test_deliveries_follow_every_input_that_grows(spark, small_dir, tmp_path):
+    """One order after the other, and parts of each order's rows, arrive between the runs."""
+    for part in range(3):
+        for at, name in enumerate(GROWING):
+            rows = read_raw(spark, small_dir, name).where(F.pmod(F.hash("order_id") + at, F.lit(3)) == part)
+            rows.coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+        merged = streams.stream_fix_merge(spark, str(tmp_path))
+        batch = queries.clean_deliveries(spark, str(tmp_path))
+        assert merged.exceptAll(batch).isEmpty() and batch.exceptAll(merged).isEmpty()
+    assert_matches(streams.stream_runner_daily_kpis(spark, str(tmp_path)), streams.STREAM_RUNNER_DAILY_KPIS_SQL, small_dir)
+
+
 def test_menu_items_are_written_as_snapshots(spark, small_dir):
     added = jobs.add_menu_item(spark, small_dir)
     removed = jobs.remove_menu_item(spark, small_dir)

@@ -46,6 +46,8 @@ CASES = {
     "stream_rating_ingest": (sj.stream_rating_ingest, sj.STREAM_RATING_INGEST_SQL),
     "stream_rating_quarantine": (sj.stream_rating_quarantine, sj.STREAM_RATING_QUARANTINE_SQL),
     "stream_fix_merge": (sj.stream_fix_merge, sj.STREAM_FIX_MERGE_SQL),
+    "stream_cancellation_alerts": (sj.stream_cancellation_alerts, sj.STREAM_CANCELLATION_ALERTS_SQL),
+    "stream_undispatched_orders": (sj.stream_undispatched_orders, sj.STREAM_UNDISPATCHED_ORDERS_SQL),
     "stream_runner_daily_kpis": (sj.stream_runner_daily_kpis, sj.STREAM_RUNNER_DAILY_KPIS_SQL),
     "stream_ingredient_consumption_daily": (
         sj.stream_ingredient_consumption_daily,
