@@ -138,7 +138,10 @@ def license_notices(docs: DataFrame, sampled_documents: int = SAMPLED_DOCUMENTS)
     null text has none. ``sampled_documents`` bounds the ordinary texts in the training set.
     """
     sample = docs.select("text", F.xxhash64("doc_id", "text").alias("order")).filter("text is not null")
-    texts = sample.orderBy("order").select(F.substring("text", 1, 2000)).limit(sampled_documents).collect()
+    # The driver gets the least hashes of each partition, then the texts of the least ones alone.
+    chosen = [order for (order,) in sample.select("order").orderBy("order").limit(sampled_documents).collect()]
+    least = sample.filter(F.col("order") <= (chosen[-1] if chosen else 0)).groupBy("order")
+    texts = [(t,) for _, t in sorted(least.agg(F.min(F.substring("text", 1, 2000))).collect())]
     shared = docs.sparkSession.sparkContext.broadcast(train([p for (t,) in texts for p in t.split("\n") if p.strip()]))
 
     def rows(batches: Iterator[dict]) -> Iterator[tuple]:
