@@ -96,12 +96,17 @@ def _flag_unknown_toppings(orders: DataFrame, ids, toppings: DataFrame) -> DataF
     )
 
 
+def _lines_without_log(lines: DataFrame, log: DataFrame) -> DataFrame:
+    """One-row frame: lines of orders that the delivery log lacks. Lines without an order don't meet in a task."""
+    per_order = lines.where("order_id IS NOT NULL").groupBy("order_id").agg(F.count("*").alias("n"))
+    return per_order.join(log.select("order_id"), "order_id", "left_anti").agg(F.sum("n").alias("order in log"))
+
+
 def audit_constraints(runners, customer_orders, runner_orders, runner_rating, pizza_names, pizza_toppings) -> DataFrame:
     ids = F.concat(id_list("exclusions"), id_list("extras"))
 
     orders = _flag_unknown_toppings(customer_orders, ids, pizza_toppings)
     orders = _flag_missing_key(orders, "pizza_id", pizza_names, "pizza_id", "off_menu")
-    orders = _flag_missing_key(orders, "order_id", runner_orders, "order_id", "not_in_log", dimension=False)
     orders_report = _report(
         "customer_orders",
         orders.agg(
@@ -109,9 +114,8 @@ def audit_constraints(runners, customer_orders, runner_orders, runner_rating, pi
             F.count_if("off_menu").alias("pizza_id on menu"),
             F.count_if(has_unparseable_piece("exclusions") | has_unparseable_piece("extras")).alias("lists parseable"),
             F.count_if("unknown_topping").alias("topping ids known"),
-            F.count_if("not_in_log").alias("order in log"),
         ),
-    )
+    ).unionByName(_report("customer_orders", _lines_without_log(customer_orders, runner_orders)))
 
     log = _flag_missing_key(runner_orders, "runner_id", runners, "runner_id", "unknown_runner")
     log_report = _report(

@@ -311,37 +311,44 @@ def delivery_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_clean_refresh(spark: SparkSession, source_dir: str, months: list[dt.date] | None = None) -> DataFrame:
-    """Rebuild ``lines`` and ``deliveries`` partitioned by order month.
+    """Bring ``lines`` and ``deliveries``, partitioned by order month, up to date.
 
-    Only the months in ``months`` (all months when None) are rewritten, each
-    partition replaced as a whole by dynamic partition overwrite; a stopped run
-    commits nothing and a rerun rewrites the same months.
+    A month is rewritten as a whole if its rows differ from the stored ones, or if ``months``
+    names it. A rerun after a stop thus goes on with what is missing, and an order that moved
+    changes both of its months. A table from which a month has disappeared is written anew.
+    Returns the row count of every month.
     """
     w = Workload(spark, source_dir)
     base = f"{dataset_dir(spark, source_dir)}/incremental"
-    line_month = F.trunc(F.to_date("order_time"), "month")
-    lines = w.lines.withColumn("order_month", line_month)
-    order_month = w.order_starts.select("order_id", F.trunc(F.to_date("order_start"), "month").alias("order_month"))
-    deliveries = w.deliveries.join(order_month, "order_id", "left")
-    if months is not None:
-        wanted = [F.lit(m) for m in months]
-        lines = lines.where(F.col("order_month").isin(*wanted))
-        deliveries = deliveries.where(F.col("order_month").isin(*wanted))
-    overwrite_partitions(lines, f"{base}/lines", ["order_month"])
-    overwrite_partitions(deliveries, f"{base}/deliveries", ["order_month"])
-    frames = []
-    for table, written in (("lines", lines), ("deliveries", deliveries)):
-        touched = written.select(F.col("order_month").alias("_m")).distinct()
-        counts = (
-            spark.read.parquet(f"{base}/{table}")
-            .select(F.col("order_month").cast("date").alias("order_month"))
-            .join(touched, F.col("order_month").eqNullSafe(F.col("_m")), "left_semi")
-            .groupBy("order_month")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(table).alias("table_name"), "order_month", "row_count")
-        )
-        frames.append(counts)
-    return frames[0].unionByName(frames[1])
+    deliveries = w.deliveries.join(w.order_starts.select("order_id", "order_start"), "order_id", "left")
+    tables = {
+        "lines": w.lines.withColumn("order_month", F.trunc(F.to_date("order_time"), "month")),
+        "deliveries": deliveries.withColumn("order_month", F.trunc(F.to_date("order_start"), "month")).drop("order_start"),
+    }
+    rows = []
+    for name, table in tables.items():
+        path = f"{base}/{name}"
+        now, stored = _month_digests(table), {}
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            stored = _month_digests(spark.read.schema(table.schema).parquet(path))
+        changed = [m for m in now if now[m] != stored.get(m) or m in (months or ())]
+        if not stored or set(stored) - set(now):
+            by_month = table.hint("rebalance", F.col("order_month"))
+            by_month.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("order_month").parquet(path)
+        elif changed:
+            wanted = F.col("order_month").isin([m for m in changed if m])
+            if None in changed:
+                wanted = F.col("order_month").isNull() | wanted
+            overwrite_partitions(table.where(wanted).hint("rebalance", F.col("order_month")), path, ["order_month"])
+        rows += [(name, month, count) for month, (count, _) in now.items()]
+    return spark.createDataFrame(rows, "table_name string, order_month date, row_count bigint")
+
+
+def _month_digests(table: DataFrame) -> dict[dt.date | None, tuple]:
+    """Row count and sum of row hashes of each month: equal for the same rows in any order."""
+    content = F.xxhash64(*(c for c in table.columns if c != "order_month")).cast("decimal(38,0)")
+    found = table.groupBy("order_month").agg(F.count("*").alias("n"), F.sum(content).alias("digest")).collect()
+    return {r.order_month: (r.n, r.digest) for r in found}
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

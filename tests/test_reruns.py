@@ -72,6 +72,43 @@ def test_deliveries_follow_every_input_that_grows(spark, small_dir, tmp_path):
     assert_matches(streams.stream_runner_daily_kpis(spark, str(tmp_path)), streams.STREAM_RUNNER_DAILY_KPIS_SQL, small_dir)
 
 
+def stored_equals_clean(spark, folder):
+    base = f"{dataset_dir(spark, folder)}/incremental"
+    for name, clean in (("lines", queries.clean_order_lines), ("deliveries", queries.clean_deliveries)):
+        now = clean(spark, folder)
+        stored = spark.read.parquet(f"{base}/{name}").select(*now.columns)
+        assert stored.exceptAll(now).isEmpty() and now.exceptAll(stored).isEmpty()
+
+
+def test_incremental_refresh_follows_moved_orders_and_emptied_months(spark, small_dir, tmp_path):
+    for name in ("runner_orders", "delivery_fixes"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    lines = read_raw(spark, small_dir, "customer_orders")
+    month, a_year = F.month("order_time"), F.expr("INTERVAL 1 YEAR")
+    moved = F.when(month == 5, F.col("order_time") - a_year).otherwise(F.col("order_time"))
+    for version in (lines, lines.withColumn("order_time", moved), lines.where(month != 7), lines):
+        version.write.mode("overwrite").parquet(str(tmp_path / "customer_orders.parquet"))
+        jobs.incremental_clean_refresh(spark, str(tmp_path), months=[dt.date(2021, 3, 1)])
+        stored_equals_clean(spark, str(tmp_path))
+
+
+def test_incremental_refresh_goes_on_after_a_stop_between_tables(spark, source, monkeypatch):
+    digests, calls = jobs._month_digests, []
+
+    def stop_at_second_table(table):
+        calls.append(table)
+        if len(calls) == 2:
+            raise InterruptedError
+        return digests(table)
+
+    monkeypatch.setattr(jobs, "_month_digests", stop_at_second_table)
+    with pytest.raises(InterruptedError):
+        jobs.incremental_clean_refresh(spark, source)
+    monkeypatch.setattr(jobs, "_month_digests", digests)
+    jobs.incremental_clean_refresh(spark, source)
+    stored_equals_clean(spark, source)
+
+
 def test_menu_items_are_written_as_snapshots(spark, small_dir):
     added = jobs.add_menu_item(spark, small_dir)
     removed = jobs.remove_menu_item(spark, small_dir)
