@@ -29,8 +29,9 @@ from slicewise.llm.common import map_rows, settled, text_bytes
 from slicewise.llm.words import hashed_words
 
 WORDS, ENDINGS, DIMENSIONS = 1280, 256, 24
-#: Most frequent words whose counts every task has at hand; counts of others are joined.
+#: Most frequent words whose counts every task has at hand, at most; counts of others are joined.
 COUNTED_WORDS = 1 << 17
+BANDS_PER_DOUBLING = 64
 ROUNDS, BATCH, NOISE, RATE = 2, 4096, 48, 0.1
 #: Parameter sets that are added up in one place.
 FAN_IN = 16
@@ -100,7 +101,12 @@ class Vocabulary:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COUNTED_WORDS).toPandas()
+    # Words are chosen by bands of their counts, so that the driver gets no others.
+    band = F.floor(F.log2("n") * BANDS_PER_DOUBLING)
+    bands = counts.groupBy(band.alias("band")).agg(F.count("*").alias("words")).toPandas().sort_values("band", ascending=False)
+    fit = bands.band[bands.words.cumsum() <= COUNTED_WORDS]
+    top = counts.filter(band >= int(fit.min())).toPandas() if len(fit) else counts.limit(0).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True])
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     words = np.append(END, top.word.to_numpy(np.int64).view(np.uint64))
     n, endings = np.append(0, top.n.to_numpy(np.int64)), np.append(0, top.ending.to_numpy(np.int64))
