@@ -54,7 +54,7 @@ def pizza_pair_affinity(lines: DataFrame, menu: DataFrame) -> DataFrame:
     joined = (
         together.join(singles, "pizza_a")
         .join(singles.select(F.col("pizza_a").alias("pizza_b"), F.col("n_a").alias("n_b")), "pizza_b")
-        .join(F.broadcast(total))  # one row
+        .withColumn("baskets", total.scalar())
     )
     confidence = F.col("together") / F.col("n_a")
     return joined.select(
