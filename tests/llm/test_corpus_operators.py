@@ -197,6 +197,31 @@ def test_documents_run_over_token_files(spark, tmp_path):
     assert [(r.document, r.start, r.n_tokens) for r in found] == [(k, s, n) for k, (s, n) in enumerate(zip(starts, [*lengths, 4]))]
 
 
+def test_documents_run_over_blocks_of_one_token_file(spark, tmp_path, monkeypatch):
+    import numpy as np
+
+    lengths = [5000, 0, 70000, 1, 12345, 2] * 3
+    np.concatenate([np.append(np.ones(n), 0) for n in lengths]).astype("<u2").tofile(tmp_path / "all")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    monkeypatch.setattr(token_files, "RECORD_BYTES", 2)
+    conf.set("mapreduce.input.fileinputformat.split.maxsize", "90000")
+    try:
+        found = token_files.document_lengths(spark, str(tmp_path), block_bytes=30000)
+        assert found.select("stream").distinct().count() == 1
+        found = found.orderBy("document").collect()
+    finally:
+        conf.unset("mapreduce.input.fileinputformat.split.maxsize")
+    assert [(r.start, r.n_tokens) for r in found] == [(sum(n + 1 for n in lengths[:k]), n) for k, n in enumerate(lengths)]
+
+
+def test_token_files_over_two_gigabytes(spark, tmp_path):
+    """The sparse file takes no disk; without a separator, it is one document."""
+    with open(tmp_path / "all", "wb") as file:
+        file.truncate((2 << 30) + 4096)
+    found = token_files.document_lengths(spark, str(tmp_path), separator=1).collect()
+    assert [(r.document, r.start, r.n_tokens) for r in found] == [(0, 0, (1 << 30) + 2048)]
+
+
 def test_word_hashes_follow_words():
     for text in (b"", b" ", b"a", b"ab ba ab\x0b a\n", b"ab " * 200000, b"x" * 400000 + b" y x"):
         words, hashes = text.split(), word_hashes(text).tolist()
