@@ -1,8 +1,7 @@
 """The main text of web pages, with site-wide templates found by a style tree.
 
 A page is read into blocks of text, each with the path of elements that hold it. Elements that
-name themselves as menus, footers, adverts, forms and the like are left out at once. For
-the rest, the pages of a host are laid over each other: where one path holds the same text on
+name themselves as menus, footers, adverts and the like are left out at once. For the rest, the pages of a host are laid over each other: where one path holds the same text on
 nearly all pages, and its parent the same elements, both entropies are near 0 and the branch is
 part of the template. Where texts differ from page to page the entropy is near 1.
 """
@@ -26,7 +25,6 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>", re.S
 )
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|style|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=[\s/]|$)", re.I)
-_WORD = re.compile(r"[a-z]+")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content isn't text for readers; no tags count before their end.
 _RAW = frozenset("script style title textarea noscript template iframe svg math object select".split())
@@ -35,9 +33,9 @@ _BLOCK = frozenset(
     " form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot"
     " th thead tr ul".split()
 )
-_DROPPED = frozenset("head nav aside footer form menu dialog button fieldset".split())
-_DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
-#: Words in a class or id that tell what an element is for.
+_DROPPED = frozenset("head nav aside footer menu dialog button fieldset".split())
+_DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
+#: Whole classes and ids that tell what a block is for. As parts of longer names they often mean something else.
 _DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus"
     " footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies"
@@ -53,19 +51,24 @@ def _key(text: str) -> int:
 def blocks(html: str) -> list[tuple[str, str, bool]]:
     """The page's blocks in order: path of elements, text, and whether an article holds it.
 
-    Elements that never hold main text are left out. End tags close what is open inside their
+    Elements that never hold main text are left out. Those that only a class, id or role speaks
+    against keep their articles if the page has no other. End tags close what is open inside their
     element; without an open one they are ignored.
     """
     found: list[tuple[str, str, bool]] = []
+    doubtful: list[tuple[int, tuple[str, str, bool]]] = []  # by place in found
     pieces: list[str] = []
-    stack = [("", "", False, False)]  # name, path, dropped, in an article
+    stack = [("", "", False, False, False)]  # name, path, dropped, in an article, dropped by name alone
     at = 0
 
     def end_block() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
-        if text and not stack[-1][2]:
-            found.append((stack[-1][1], text, stack[-1][3]))
+        _, path, dropped, article, named = stack[-1]
+        if text and named and article and not dropped:
+            doubtful.append((len(found), (path, text, False)))
+        elif text and not named and not dropped:
+            found.append((path, text, article))
 
     while tag := _TAG.search(html, at):
         if not stack[-1][2]:
@@ -94,34 +97,38 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
                         if stack[k][0] == "p" or stack[k][0] == name == "li":
                             del stack[k:]
                         break
-            _, path, dropped, article = stack[-1]
-            style, names = _style(tag[3]) if tag[3] and not dropped else ("", frozenset())
+            _, path, dropped, article, named = stack[-1]
+            style, names, hidden = _style(tag[3]) if tag[3] and not dropped else ("", frozenset(), False)
             article = article or name in ("article", "main")
-            dropped = dropped or name in _DROPPED or bool(names & _DROPPED_NAMES)
-            dropped = dropped or not article and (name == "header" or bool(names & _PAGE_ONLY))
+            dropped = dropped or hidden or name in _DROPPED or name == "header" and not article
+            if name in _BLOCK:
+                named = named or bool(names & _DROPPED_NAMES) or not article and bool(names & _PAGE_ONLY)
             if name in ("body", "html", "main"):
-                dropped = False
-            stack.append((name, f"{path}/{name}{style}" if name in _BLOCK else path, dropped, article))
+                dropped = named = False
+            stack.append((name, f"{path}/{name}{style}" if name in _BLOCK else path, dropped, article, named))
     if not stack[-1][2]:
         pieces.append(html[at:])
     end_block()
+    if doubtful and not any(article for _, _, article in found):
+        for place, block in reversed(doubtful):
+            found.insert(place, block)
     return found
 
 
-def _style(attributes: str) -> tuple[str, frozenset[str]]:
-    """The element's look, its class, and what it says it is for."""
+def _style(attributes: str) -> tuple[str, frozenset[str], bool]:
+    """The element's look, its class, what it says it is for, and whether it is hidden."""
     names: set[str] = set()
-    look = ""
+    look, hidden = "", False
     for m in _ATTRIBUTE.finditer(attributes):
         kind, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
         if kind in ("class", "id"):
-            names.update(_WORD.findall(value))
+            names.update(value.split())
             look += f".{value}" if kind == "class" else ""
         elif kind == "role":
             names.update({"nav"} if value in _DROPPED_ROLES else ())
         elif kind == "hidden" or kind == "aria-hidden" and value == "true" or "display:none" in value.replace(" ", ""):
-            names.add("popup")
-    return look, frozenset(names)
+            hidden = True
+    return look, frozenset(names), hidden
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:

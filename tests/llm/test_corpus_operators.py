@@ -170,6 +170,13 @@ def test_main_text_leaves_out_frames_and_site_templates(spark):
     assert html_text.main_text("<main><h1>T</h1><p>a  b<ul><li>1<li>2</ul><script>'<p>'</script></main>x") == "T\n\na b\n\n1\n\n2"
 
 
+def test_names_of_elements_do_not_cost_the_article():
+    for start, end in (("<div class='post has-sidebar'>", "</div>"), ("<form id=all>", "</form>"), ("<div class=widget><article>", "</article></div>")):
+        assert html_text.main_text(f"<div class=menu>m</div>{start}<p>own text</p>{end}<div id=comments>c</div>") == "own text"
+    code = "<article><pre>a = 1 <span class='hljs-comment'># one</span> <i class=comment># two</i></pre><div class=ad>no</div></article>"
+    assert html_text.main_text(code) == "a = 1 # one # two"
+
+
 def test_lines_of_many_sites_stay_once(spark):
     made = [(k, f"own {k}\nshared\n\nrare {k // 3}", f"s{k}") for k in range(12)] + [(20, None, None)]
     found = line_spread.without_shared_lines(spark.createDataFrame(made, "doc_id long, text string, source string"))
