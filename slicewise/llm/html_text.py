@@ -134,16 +134,12 @@ def _style(attributes: str) -> tuple[str, frozenset[str], bool]:
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """The page's main text without branches of the site's ``template``; blocks are parted by an empty line.
 
-    Where there are articles only they count. If the template held more than half of the
-    text, the page is a copy of others rather than a frame around its own text, and stays whole.
+    Where there are articles only they count.
     """
     found = blocks(html)
     if any(article for _, _, article in found):
         found = [b for b in found if b[2]]
-    own = [b for b in found if _key(b[0]) not in template] if template else found
-    if 2 * sum(len(text) for _, text, _ in own) >= sum(len(text) for _, text, _ in found):
-        found = own
-    return "\n\n".join(text for _, text, _ in found)
+    return "\n\n".join(text for path, text, _ in found if not template or _key(path) not in template)
 
 
 def _pages(pages: DataFrame) -> DataFrame:
@@ -156,6 +152,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
 
     Each page gives a path's text and its parent's elements once. The entropy of either over
     the host's pages, divided by the greatest possible, is the importance; the higher counts.
+    Pages with the same text count as one, so that many copies of a page don't look like a template.
     """
 
     def rows(batches: Iterator[dict]) -> Iterator[tuple]:
@@ -163,14 +160,16 @@ def site_templates(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch["host"], batch["html"], strict=True):
                 texts: dict[str, list[str]] = {}
                 children: dict[str, list[str]] = {}
-                for path, text, _ in blocks(html):
+                found = blocks(html)
+                page = _key("\n".join(text for _, text, _ in found))
+                for path, text, _ in found:
                     texts.setdefault(path, []).append(text)
                     children.setdefault(path.rpartition("/")[0], []).append(path)
                 for path, own in texts.items():
-                    yield host, _key(path), _key("\n".join(own)), _key("\n".join(children[path.rpartition("/")[0]]))
+                    yield host, page, _key(path), _key("\n".join(own)), _key("\n".join(children[path.rpartition("/")[0]]))
 
     seen = map_rows(_pages(pages).filter("host != ''").select("host", "html"), rows,
-                    "host string, path long, content long, presentation long")
+                    "host string, page long, path long, content long, presentation long").dropDuplicates(["host", "page", "path"])
     importance = None
     for node in ("content", "presentation"):
         n = seen.groupBy("host", "path", node).agg(F.count("*").alias("n")).groupBy("host", "path").agg(

@@ -170,6 +170,14 @@ def test_main_text_leaves_out_frames_and_site_templates(spark):
     assert html_text.main_text("<main><h1>T</h1><p>a  b<ul><li>1<li>2</ul><script>'<p>'</script></main>x") == "T\n\na b\n\n1\n\n2"
 
 
+def test_short_pages_lose_long_menus_and_copies_stay(spark):
+    menu = f"<div class=top>{sentence(1, 60)}</div>"
+    made = [(k, f"http://a.example/{k}", f"{menu}<p>{sentence(k, 5)} {k}</p>") for k in range(8)]
+    made += [(k, f"http://b.example/{k}", f"<p>{sentence(9, 30)}</p>") for k in range(10, 18)]
+    found = {r.page_id: r.text for r in html_text.extracted(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"{sentence(k, 5)} {k}" for k in range(8)} | {k: sentence(9, 30) for k in range(10, 18)}
+
+
 def test_names_of_elements_do_not_cost_the_article():
     for start, end in (("<div class='post has-sidebar'>", "</div>"), ("<form id=all>", "</form>"), ("<div class=widget><article>", "</article></div>")):
         assert html_text.main_text(f"<div class=menu>m</div>{start}<p>own text</p>{end}<div id=comments>c</div>") == "own text"
