@@ -1,4 +1,4 @@
-"""Finding licence notices in documents, paragraph by paragraph.
+"""Finding licence notices in documents, in single lines and in wrapped ones.
 
 A logistic regression on words and word pairs tells licence families apart. It is trained on
 notices that the templates below give, whole and damaged, and on ordinary paragraphs of the
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -48,6 +49,10 @@ ORDINARY = ("All rights reserved.", "He lost his driving license.", "The license
 #: Paragraphs of the corpus in the training set, at most; the rest of the set has a fixed size.
 SAMPLED_DOCUMENTS = 500
 LEAST_PROBABILITY, LEAST_MATCH = 0.5, 0.6
+#: Lines are joined up to so many words, twice those of the longest template.
+JOINED_WORDS = 2 * max(len(name.split()) for names in FAMILIES.values() for name in names)
+#: A line of these alone parts paragraphs, also within a comment.
+_MARKS = b" \t\r\f\v*#/;%-<>!"
 
 _WORD = re.compile(rb"[a-z0-9]+(?:\.[0-9]+)*")
 _NOTICE = re.compile(rb"licen[sc]|copyright|gpl|creative commons|cc by|cc0|redistribut|hereby granted")
@@ -87,6 +92,35 @@ class Classifier:
         return ("unknown", float(chances[best]), match) if _NOTICE.search(paragraph.lower()) else None
 
 
+def notices(model: Classifier, lines: list[bytes]) -> list[tuple[int, str, float, float, str]]:
+    """First line, family, probability, match and text of each notice in ``lines``.
+
+    A notice is a line or a run of lines without an empty one between. Of runs that overlap, the
+    one with most of a template counts, and the shortest of those.
+    """
+    words = [len(_WORD.findall(line.lower())) for line in lines]
+    single = [model.find(line) if line.strip() else None for line in lines]
+    runs = [(-f[2], 1, k, f) for k, f in enumerate(single) if f and f[0] != "unknown"]
+    hinted = [bool(_NOTICE.search(line.lower())) for line in lines]
+    for start, line in enumerate(lines):
+        end, total = start, 0
+        while end < len(lines) and lines[end].strip(_MARKS) and total < JOINED_WORDS:
+            total += words[end]
+            end += 1
+            if end - start > 1 and any(hinted[start:end]):
+                found = model.find(b" ".join(lines[start:end]))
+                if found and found[0] != "unknown":
+                    runs.append((-found[2], end - start, start, found))
+    taken: set[int] = set()
+    chosen = []
+    for _, length, start, found in sorted(runs):
+        if taken.isdisjoint(range(start, start + length)):
+            taken.update(range(start, start + length))
+            chosen.append((start, *found, b"\n".join(lines[start : start + length]).decode()))
+    chosen += [(k, *f, lines[k].decode()) for k, f in enumerate(single) if f and k not in taken]
+    return sorted(chosen)
+
+
 def _damaged(text: str, random: np.random.Generator) -> str:
     """The text with some words lost and ordinary ones around it."""
     words = [w for w in text.split() if random.random() > 0.08]
@@ -134,7 +168,8 @@ def license_notices(docs: DataFrame, sampled_documents: int = SAMPLED_DOCUMENTS)
     """One row for each row of ``docs``: ``doc_id, n_paragraphs, families, notices``.
 
     ``notices`` has ``paragraph`` (its number, from 0), ``family, probability, match`` and ``text`` for each
-    notice; ``families`` are the distinct ones in order. Paragraphs are lines with a word. A
+    notice; ``families`` are the distinct ones in order. Paragraphs are lines that aren't blank; a
+    notice that is wrapped over several has the number of the first. A
     null text has none. ``sampled_documents`` bounds the ordinary texts in the training set.
     """
     sample = docs.select("text", F.xxhash64("doc_id", "text").alias("order")).filter("text is not null")
@@ -148,10 +183,11 @@ def license_notices(docs: DataFrame, sampled_documents: int = SAMPLED_DOCUMENTS)
         model = shared.value
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                paragraphs = [p for p in text.split(b"\n") if p.strip()]
-                found = [(k, *f, p.decode()) for k, p in enumerate(paragraphs) if (f := model.find(p))]
-                notices = [dict(zip(("paragraph", "family", "probability", "match", "text"), f)) for f in found]
-                yield doc_id, len(paragraphs), sorted({f[1] for f in found}), notices
+                lines = text.split(b"\n")
+                numbers = list(accumulate((bool(line.strip()) for line in lines), initial=0))
+                found = [(numbers[k], *f) for k, *f in notices(model, lines)]
+                named = [dict(zip(("paragraph", "family", "probability", "match", "text"), f)) for f in found]
+                yield doc_id, numbers[-1], sorted({f[1] for f in found}), named
 
     return map_rows(
         docs.select("doc_id", text_bytes().alias("text")), rows,

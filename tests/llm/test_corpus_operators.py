@@ -200,6 +200,20 @@ def test_licence_notices_of_new_wording():
     assert model.find(sentence(3, 40).encode()) is None and model.find(b"") is None
 
 
+def test_licence_texts_are_wrapped():
+    model = licenses.train([sentence(k, 15) for k in range(200)])
+    mit = b"""# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights"""
+    bsd = b""" * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:"""
+    for text, family in ((mit, "MIT"), (bsd, "BSD")):
+        found = licenses.notices(model, [b"int a;", b"", *text.split(b"\n"), b"#", b"int b;"])
+        assert family in {f[1] for f in found}
+    lines = [sentence(3, 9).encode(), b"Released under the MIT License.", b"Text is available under CC BY-SA 4.0"]
+    assert [(f[0], f[1], f[4]) for f in licenses.notices(model, lines)] == [(1, "MIT", lines[1].decode()), (2, "CC-BY-SA", lines[2].decode())]
+
+
 def test_documents_run_over_token_files(spark, tmp_path):
     import numpy as np
 
