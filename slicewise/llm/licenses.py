@@ -46,8 +46,8 @@ NOTICES = ("{}", "Licensed under {}.", "Licensed under the {}.", "Released under
 OTHER_NAMES = ("Acme Public License", "our own terms", "Sample Community License 1.0", "vendor license agreement")
 ORDINARY = ("All rights reserved.", "He lost his driving license.", "The license fee is due in May.", "Copyright law is old.",
             "A version of this work was released last year.", "It is distributed in the north.", "This work is under way.")
-#: Paragraphs of the corpus in the training set, at most; the rest of the set has a fixed size.
-SAMPLED_DOCUMENTS = 500
+#: Documents of the corpus in the training set, and paragraphs of each, at most; the rest of the set has a fixed size.
+SAMPLED_DOCUMENTS, SAMPLED_PARAGRAPHS = 500, 10
 LEAST_PROBABILITY, LEAST_MATCH = 0.5, 0.6
 #: Lines are joined up to so many words, twice those of the longest template.
 JOINED_WORDS = 2 * max(len(name.split()) for names in FAMILIES.values() for name in names)
@@ -164,6 +164,18 @@ def train(ordinary: list[str], steps: int = 400) -> Classifier:
     return Classifier(classes, features, weights, min(loss, key=loss.get), templates)
 
 
+def ordinary_paragraphs(docs: DataFrame, sampled_documents: int) -> list[str]:
+    """Whole paragraphs from anywhere in sampled documents, up to SAMPLED_PARAGRAPHS of each, chosen by hashes."""
+    sample = docs.select("text", F.xxhash64("doc_id", "text").alias("order")).filter("text is not null")
+    # The driver gets the least hashes of each partition, then the texts of the least ones alone.
+    chosen = [order for (order,) in sample.select("order").orderBy("order").limit(sampled_documents).collect()]
+    least = sample.filter(F.col("order") <= (chosen[-1] if chosen else 0)).groupBy("order")
+    whole = F.filter(F.split("text", "\n"), lambda p: F.trim(p) != "")
+    mixed = F.array_sort(F.transform(whole, lambda p, k: F.struct(F.xxhash64(p, k).alias("order"), p.alias("text"))))
+    texts = sorted(least.agg(F.min(F.slice(mixed, 1, SAMPLED_PARAGRAPHS).getField("text"))).collect())
+    return [p for _, found in texts for p in found if p.strip()]
+
+
 def license_notices(docs: DataFrame, sampled_documents: int = SAMPLED_DOCUMENTS) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id, n_paragraphs, families, notices``.
 
@@ -172,12 +184,7 @@ def license_notices(docs: DataFrame, sampled_documents: int = SAMPLED_DOCUMENTS)
     notice that is wrapped over several has the number of the first. A
     null text has none. ``sampled_documents`` bounds the ordinary texts in the training set.
     """
-    sample = docs.select("text", F.xxhash64("doc_id", "text").alias("order")).filter("text is not null")
-    # The driver gets the least hashes of each partition, then the texts of the least ones alone.
-    chosen = [order for (order,) in sample.select("order").orderBy("order").limit(sampled_documents).collect()]
-    least = sample.filter(F.col("order") <= (chosen[-1] if chosen else 0)).groupBy("order")
-    texts = [(t,) for _, t in sorted(least.agg(F.min(F.substring("text", 1, 2000))).collect())]
-    shared = docs.sparkSession.sparkContext.broadcast(train([p for (t,) in texts for p in t.split("\n") if p.strip()]))
+    shared = docs.sparkSession.sparkContext.broadcast(train(ordinary_paragraphs(docs, sampled_documents)))
 
     def rows(batches: Iterator[dict]) -> Iterator[tuple]:
         model = shared.value

@@ -214,6 +214,12 @@ def test_licence_texts_are_wrapped():
     assert [(f[0], f[1], f[4]) for f in licenses.notices(model, lines)] == [(1, "MIT", lines[1].decode()), (2, "CC-BY-SA", lines[2].decode())]
 
 
+def test_ordinary_paragraphs_are_whole_and_from_anywhere(spark):
+    lines = [sentence(k, 600) for k in range(4)]
+    made = spark.createDataFrame([(1, "\n\n".join(lines)), (2, None)], "doc_id long, text string")
+    assert sorted(licenses.ordinary_paragraphs(made, 5)) == sorted(lines)
+
+
 def test_documents_run_over_token_files(spark, tmp_path):
     import numpy as np
 
