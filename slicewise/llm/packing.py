@@ -11,41 +11,23 @@ Sequences of one tier are numbered into steps of equal numbers of tokens.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.llm.common import map_rows, text_bytes
+from slicewise.llm.tokens import encoded, encoder
 
 TIERS = (2048, 1024, 512, 256)
 STEP_TOKENS = 32768
 END = 1
 #: Tokens that a task gathers before it packs them; more gives more choice and takes 4 bytes each.
 POOL_TOKENS = 4 << 20
-#: How byte-level BPE splits a text before it merges bytes within the parts.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-END_OF_TEXT = "<|endoftext|>"
-
-_encoders: dict[str, tiktoken.Encoding] = {}
-
-
-def encoder(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a rank file, with its end-of-text mark; each worker reads the file once."""
-    if path not in _encoders:
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encoders[path] = tiktoken.Encoding(
-            os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
-        )
-    return _encoders[path]
 
 
 class Packer:
@@ -109,7 +91,7 @@ def packed_pieces(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIER
     """
 
     def rows(batches: Iterable[dict]) -> Iterator[tuple]:
-        encode, packer = encoder(tokenizer).encode_to_numpy, Packer(tiers)
+        encoding, packer = encoder(tokenizer), Packer(tiers)
         base = TaskContext.get().partitionId() << 36
         docs: dict[int, list] = {}  # by number: id, tokens, tokens not yet packed
         made = dict.fromkeys(tiers, 0)
@@ -135,8 +117,7 @@ def packed_pieces(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIER
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = encode(text.decode(), allowed_special={END_OF_TEXT}, disallowed_special=())
-                ids = np.append(found, np.uint32(END)).astype("<u4")
+                ids = np.append(encoded(encoding, text.decode()), np.uint32(END)).astype("<u4")
                 docs[number] = [doc_id, len(ids), len(ids)]
                 yield from emit(packer.add(number, ids))
                 number += 1

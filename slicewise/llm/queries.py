@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.llm import (
-    exact_dedup, html_text, language_model, licenses, line_spread, mixing, near_dedup, packing, quality,
+    exact_dedup, html_text, language_model, licenses, line_spread, mixing, near_dedup, packing, phrases, quality,
+    token_alignment,
 )
 from slicewise.llm.common import read_table
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_path() -> str:
@@ -56,3 +58,12 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = exact_dedup.exact_duplicates(read_table(spark, source_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return token_alignment.alignment_report(spark, read_table(spark, source_dir, "documents"), tokenizer_path(), pieces)
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return phrases.collocations(read_table(spark, source_dir, "documents"))
