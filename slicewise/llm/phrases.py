@@ -13,10 +13,11 @@ through, which are then counted and fall below the support; it never loses one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ SHARDS = 6
 SET_BITS = 1 << 27
 #: Bytes of text whose words are held as arrays at once; texts without breaks may make it more.
 BLOCK_BYTES = 2 << 20
-#: Distinct phrases that a task counts before it passes them on.
-HELD_PHRASES = 1 << 21
+#: Occurrences that a task counts, and distinct phrases that it holds, before it passes them on.
+HELD_PHRASES, HELD_NAMES = 1 << 22, 1 << 19
 #: Parts in which the phrases of a language are ranked before the best of each are ranked together.
 RANK_PARTS = 64
 
@@ -55,16 +56,26 @@ class Block:
         self.hashes = word_hashes(text)
         self.pieces = np.searchsorted(np.flatnonzero(data == 10), self.starts)
 
-    def phrases(self, n: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First words and hashes of all runs of ``n`` words in one piece that are all ``allowed``."""
-        last = len(self.starts) - n + 1
-        if last <= 0:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        whole = self.pieces[:last] == self.pieces[n - 1 :]
-        for k in range(n):
-            whole &= allowed[k : last + k]
-        at = np.flatnonzero(whole)
-        return at, run_hashes(self.hashes, n)[at]
+    def runs(self, lang: str, sets: list[np.ndarray], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each number of words up to ``length``: the first words of runs in one piece, and their hashes.
+
+        Runs are those in the set of their number of words, if ``sets`` has one. A longer run needs both
+        runs that are one word shorter.
+        """
+        shorter = None
+        for n in range(1, length + 1):
+            count = max(0, len(self.starts) - n + 1)
+            if n == 1:
+                at = np.arange(count)
+            else:
+                at = np.flatnonzero(shorter[:count] & shorter[1 : count + 1] & (self.pieces[:count] == self.pieces[n - 1 :]))
+            hashes = _salted(run_hashes(self.hashes, n)[at], lang)
+            if n <= len(sets):
+                known = _in(sets[n - 1], hashes)
+                at, hashes = at[known], hashes[known]
+            shorter = np.zeros(count + 1, bool)
+            shorter[at] = True
+            yield at, hashes
 
     def phrase(self, at: int, n: int) -> str:
         return b" ".join(self.text[self.starts[at] : self.ends[at + n - 1]].split()).decode()
@@ -100,40 +111,53 @@ def _hash_set(rows: DataFrame, bits: int) -> np.ndarray:
     return members
 
 
-def _counted(docs: DataFrame, hashes: Callable[[Block, str], np.ndarray]) -> DataFrame:
-    """``shard, lang, hash, n``: how often each of a block's ``hashes`` occurs in a shard's texts of a language."""
+def _by_key(batch: pa.RecordBatch, *keys: str) -> dict[tuple, list[bytes]]:
+    texts: dict[tuple, list[bytes]] = {}
+    for *key, text in zip(*(batch.column(k).to_pylist() for k in (*keys, "text"))):
+        texts.setdefault(tuple(key), []).append(text)
+    return texts
+
+
+def _counted(texts: DataFrame, sets: list[Broadcast]) -> DataFrame:
+    """``shard, hash, need, n``: how often a shard has each run of one word more than the last of ``sets`` holds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple, list] = {}
         size = 0
 
         def counts() -> Iterator[pa.RecordBatch]:
-            for (shard, lang), found in held.items():
+            for (shard, need), found in held.items():
                 keys, n = np.unique(np.concatenate(found), return_counts=True)
-                columns = [pa.array(np.full(len(keys), shard, np.int32)), pa.array([lang] * len(keys), pa.string()),
-                           pa.array(keys.view(np.int64)), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["shard", "lang", "hash", "n"])
+                columns = [np.full(len(keys), shard, np.int32), keys.view(np.int64), np.full(len(keys), need, np.int64), n]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["shard", "hash", "need", "n"])
 
+        known = [s.value for s in sets]
         for batch in batches:
-            for key, texts in _by_key(batch, "shard", "lang").items():
-                for block in _blocks(texts):
-                    found = _salted(hashes(block, key[1]), key[1])
-                    held.setdefault(key, []).append(found)
-                    size += len(found)
-                    if size > 2 * HELD_PHRASES:
+            for (shard, need, lang), found in _by_key(batch, "shard", "need", "lang").items():
+                for block in _blocks(found):
+                    *_, (_, hashes) = block.runs(lang, known, len(known) + 1)
+                    held.setdefault((shard, need), []).append(hashes)
+                    size += len(hashes)
+                    if size > HELD_PHRASES:
                         yield from counts()
                         held, size = {}, 0
         yield from counts()
 
-    found = docs.mapInArrow(run, "shard int, lang string, hash long, n long")
-    return found.groupBy("shard", "lang", "hash").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(run, "shard int, hash long, need long, n long")
+    return found.groupBy("shard", "hash").agg(F.max("need").alias("need"), F.sum("n").alias("n"))
 
 
-def _by_key(batch: pa.RecordBatch, *keys: str) -> dict[tuple, list[bytes]]:
-    texts: dict[tuple, list[bytes]] = {}
-    for *key, text in zip(*(batch.column(k).to_pylist() for k in keys), batch.column("text").to_pylist()):
-        texts.setdefault(tuple(key), []).append(text)
-    return texts
+def _sizes(texts: DataFrame) -> DataFrame:
+    """``shard, lang, shard_words``: the words of each language in each shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(*key, sum(len(b.starts) for b in _blocks(found))) for key, found in _by_key(batch, "shard", "lang").items()]
+            columns = zip(*rows) if rows else ((), (), ())
+            types = pa.int32(), pa.string(), pa.int64()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["shard", "lang", "n"])
+
+    return texts.mapInArrow(run, "shard int, lang string, n long").groupBy("shard", "lang").agg(F.sum("n").alias("shard_words"))
 
 
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST, shards: int = SHARDS,
@@ -144,26 +168,22 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
     punctuation or line ends. ``f`` counts all occurrences, ``n`` the words of the language. A null
     text is empty, a null language ``und``.
     """
+    context = docs.sparkSession.sparkContext
     texts = docs.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"),
         F.coalesce("lang", F.lit("und")).alias("lang"), text_bytes().alias("text"),
     )
-    words = settled(_counted(texts, lambda block, _: block.hashes))
-    sizes = settled(words.groupBy("shard", "lang").agg(F.sum("n").alias("shard_words")))
-    totals = sizes.groupBy("lang").agg(F.sum("shard_words").alias("n"))
-    known = docs.sparkSession.sparkContext.broadcast(
-        _hash_set(words.groupBy("lang", "hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= support), set_bits)
-    )
-
-    def runs(block: Block, lang: str) -> np.ndarray:
-        allowed = _in(known.value, _salted(block.hashes, lang))
-        return np.concatenate([block.phrases(n, allowed)[1] for n in range(2, longest + 1)])
-
-    sizes = settled(sizes.join(totals.withColumnRenamed("n", "lang_words"), "lang"))
-    local = join_small(_counted(texts, runs), sizes, ["shard", "lang"])
-    # The support times the shard's part of the language's words, without rounding.
-    enough = F.col("n").cast("decimal(19,0)") * F.col("lang_words") >= F.col("shard_words").cast("decimal(19,0)") * support
-    candidates = docs.sparkSession.sparkContext.broadcast(_hash_set(local.filter(enough), set_bits))
+    sizes = settled(_sizes(texts))
+    totals = settled(sizes.groupBy("lang").agg(F.sum("shard_words").alias("n")))
+    # The shard's part of the support: what a phrase needs there at least, if it is to reach the whole.
+    part = F.ceil(F.col("shard_words").cast("decimal(19,0)") * support / F.col("n"))
+    needs = settled(sizes.join(totals, "lang").select("shard", "lang", F.greatest(part, F.lit(1)).cast("long").alias("need")))
+    shared = join_small(texts, needs, ["shard", "lang"])
+
+    # Longer phrases are mined in turn, as they need both of their shorter parts.
+    sets: list[Broadcast] = []
+    for _ in range(longest):
+        sets.append(context.broadcast(_hash_set(_counted(shared, sets).filter("n >= need"), set_bits)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple] = {}
@@ -174,23 +194,21 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
                 columns = [pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.string()), pa.array(n)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f"])
 
+        known = [s.value for s in sets]
         for batch in batches:
-            for (lang,), texts in _by_key(batch, "lang").items():
-                for block in _blocks(texts):
-                    allowed = _in(known.value, _salted(block.hashes, lang))
+            for (lang,), found in _by_key(batch, "lang").items():
+                for block in _blocks(found):
                     keys, n, names = held.get(lang, (np.zeros(0, np.uint64), np.zeros(0, np.int64), {}))
-                    for length in range(1, longest + 1):
-                        at, hashes = block.phrases(length, allowed)
-                        if length > 1:
-                            wanted = _in(candidates.value, _salted(hashes, lang))
-                            at, hashes = at[wanted], hashes[wanted]
-                        found, first, times = np.unique(hashes, return_index=True, return_counts=True)
-                        for k in np.flatnonzero(~np.isin(found, keys, assume_unique=True)):
-                            names[int(found[k])] = block.phrase(at[first[k]], length)
-                        keys, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
-                        n = np.bincount(place, np.concatenate([n, times]), len(keys)).astype(np.int64)
+                    runs = list(block.runs(lang, known, longest))
+                    lengths = np.repeat(np.arange(1, longest + 1), [len(at) for at, _ in runs])
+                    at, hashes = (np.concatenate(side) for side in zip(*runs))
+                    new, first, times = np.unique(hashes, return_index=True, return_counts=True)
+                    for k in np.flatnonzero(~np.isin(new, keys, assume_unique=True)):
+                        names[int(new[k])] = block.phrase(at[first[k]], lengths[first[k]])
+                    keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+                    n = np.bincount(place, np.concatenate([n, times]), len(keys)).astype(np.int64)
                     held[lang] = keys, n, names
-                    if sum(len(k) for k, _, _ in held.values()) > HELD_PHRASES:
+                    if sum(len(k) for k, _, _ in held.values()) > HELD_NAMES:
                         yield from counts()
                         held = {}
         yield from counts()
@@ -198,7 +216,7 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
     counted = texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, f long")
     frequent = counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).filter(F.col("f") >= support)
     frequent = frequent.withColumn("words", F.size(F.split("phrase", " ")))
-    return join_small(frequent, settled(totals), ["lang"]).select("lang", "phrase", "words", "f", "n")
+    return join_small(frequent, totals, ["lang"]).select("lang", "phrase", "words", "f", "n")
 
 
 def collocations(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST, top: int = TOP,
