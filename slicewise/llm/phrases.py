@@ -30,12 +30,14 @@ TOP = 2000
 #: A phrase goes if a longer one has at least this share, in percent, of its occurrences.
 COVERED_PERCENT = 80
 SHARDS = 6
-#: Bits of a set that tasks get: 16 MB.
-SET_BITS = 1 << 27
+#: Neighbouring ids that go to one shard. They mostly lie in one task, which then counts a phrase once.
+SHARD_IDS = 1 << 14
+#: Bits of a set that tasks get, at most: 16 MB. Smaller sets take up to 64 bits for each member.
+SET_BITS, FREE_BITS = 1 << 27, 64
 #: Bytes of text whose words are held as arrays at once; texts without breaks may make it more.
 BLOCK_BYTES = 2 << 20
 #: Occurrences that a task counts, and distinct phrases that it holds, before it passes them on.
-HELD_PHRASES, HELD_NAMES = 1 << 22, 1 << 19
+HELD_PHRASES, HELD_NAMES = 1 << 22, 1 << 18
 #: Parts in which the phrases of a language are ranked before the best of each are ranked together.
 RANK_PARTS = 64
 
@@ -108,6 +110,9 @@ def _hash_set(rows: DataFrame, bits: int) -> np.ndarray:
     found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
     members = np.zeros(bits // 64, np.uint64)
     members[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    held = int(np.bitwise_count(members).sum())
+    while len(members) * 64 > max(64, held * FREE_BITS):  # few members need no large table
+        members = members[: len(members) // 2] | members[len(members) // 2 :]
     return members
 
 
@@ -170,13 +175,13 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"),
+        F.coalesce(F.pmod(F.floor(F.col("doc_id").cast("long") / SHARD_IDS), F.lit(shards)), F.lit(0)).cast("int").alias("shard"),
         F.coalesce("lang", F.lit("und")).alias("lang"), text_bytes().alias("text"),
     )
     sizes = settled(_sizes(texts))
     totals = settled(sizes.groupBy("lang").agg(F.sum("shard_words").alias("n")))
     # The shard's part of the support: what a phrase needs there at least, if it is to reach the whole.
-    part = F.ceil(F.col("shard_words").cast("decimal(19,0)") * support / F.col("n"))
+    part = F.ceil(F.col("shard_words").cast("decimal(19,0)") * support / F.greatest("n", F.lit(1)))
     needs = settled(sizes.join(totals, "lang").select("shard", "lang", F.greatest(part, F.lit(1)).cast("long").alias("need")))
     shared = join_small(texts, needs, ["shard", "lang"])
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.llm import (
-    exact_dedup, html_text, language_model, licenses, line_spread, mixing, near_dedup, packing, phrases, quality,
-    token_alignment,
+    exact_dedup, html_text, language_model, licenses, line_spread, mixing, near_dedup, near_vectors, packing, phrases,
+    quality, token_alignment,
 )
 from slicewise.llm.common import read_table
 
@@ -60,6 +60,10 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return near_vectors.near_vector_groups(read_table(spark, source_dir, "embeddings"))
+
+
 def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     return token_alignment.alignment_report(spark, read_table(spark, source_dir, "documents"), tokenizer_path(), pieces)

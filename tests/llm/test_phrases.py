@@ -51,6 +51,7 @@ def all_collocations(rows, support, top):
 @pytest.mark.parametrize("options", [{}, {"shards": 1}, {"set_bits": 64}])
 def test_collocations_match_a_count_of_all_phrases(spark, monkeypatch, options):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(phrases, "SHARD_IDS", 16)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, "own", 1) for r in rows], "doc_id long, text string, lang string, phrase string, n int").repartition(5)
     found = phrases.collocations(docs, support=SUPPORT, top=TOP, **options).collect()
