@@ -31,6 +31,8 @@ from slicewise.sources.storage import shared_dir
 PIECE_ENDS = 1 << 16
 #: Bytes of text that are merged together, about; a longer text is merged alone.
 HELD_BYTES = 4 << 20
+#: Tokens of written alignments that are held as arrays at once, about.
+HELD_TOKENS = 1 << 20
 COLUMNS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 
@@ -69,6 +71,11 @@ def aligned(docs: DataFrame, byte_pairs: str, pieces: str) -> DataFrame:
     Null and empty texts, and those whose tokens don't give back their bytes, have empty
     lists. Of ``docs`` only doc_id stays; rows that share one, or have none, stay rows of their own.
     """
+    return _aligned(docs, byte_pairs, pieces).filter("pairs is null").drop("pairs", "times")
+
+
+def _aligned(docs: DataFrame, byte_pairs: str, pieces: str) -> DataFrame:
+    """The rows of ``aligned``, and one for each task with the ``pairs`` of ids that it linked, as one number, and how many ``times``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = encoder(byte_pairs), piece_model(pieces)
@@ -76,16 +83,25 @@ def aligned(docs: DataFrame, byte_pairs: str, pieces: str) -> DataFrame:
         b_bytes = piece_bytes(second)
         b_lengths = np.array([len(b) for b in b_bytes])
 
+        pairs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
         def merged(held: list[tuple]) -> pa.RecordBatch:
+            nonlocal pairs, times
             ids = [np.concatenate([np.zeros(0, np.uint32), *(d[k] for d in held)]) for k in (1, 2)]
             tokens = [np.cumsum([0, *(len(d[k]) for d in held)]) for k in (1, 2)]
             # Texts follow one another, so that their ends are common ends too.
             ends = common_ends(np.cumsum(a_lengths[ids[0]]), np.cumsum(b_lengths[ids[1]]))
+            found, more = np.unique(_pair(ids[0][ends[0]], ids[1][ends[1]]), return_counts=True)
+            pairs, place = np.unique(np.concatenate([pairs, found]), return_inverse=True)
+            times = np.bincount(place, np.concatenate([times, more]), len(pairs)).astype(np.int64)
             groups = np.searchsorted(ends[0], tokens[0])
             sizes = [np.diff(e, prepend=-1) for e in ends]
             columns = [*zip(tokens, ids), (groups, sizes[0]), (groups, sizes[1])]
             lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(v.astype(np.int32))) for at, v in columns]
-            return pa.RecordBatch.from_arrays([pa.array([d[0] for d in held], pa.int64()), *lists], ["doc_id", *COLUMNS])
+            return row(pa.array([d[0] for d in held], pa.int64()), *lists, *[pa.nulls(len(held), pa.list_(pa.int64()))] * 2)
+
+        def row(*columns: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(list(columns), ["doc_id", *COLUMNS, "pairs", "times"])
 
         held, size = [], 0
         for batch in batches:
@@ -103,8 +119,9 @@ def aligned(docs: DataFrame, byte_pairs: str, pieces: str) -> DataFrame:
                     held, size = [], 0
         if held:
             yield merged(held)
+        yield row(pa.nulls(1, pa.int64()), *[pa.nulls(1, pa.list_(pa.int32()))] * 4, *(pa.array([c], pa.list_(pa.int64())) for c in (pairs, times)))
 
-    schema = "doc_id long, " + ", ".join(f"{c} array<int>" for c in COLUMNS)
+    schema = "doc_id long, " + ", ".join(f"{c} array<int>" for c in COLUMNS) + ", pairs array<long>, times array<long>"
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(run, schema)
 
 
@@ -118,25 +135,17 @@ def _flat(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     return found
 
 
-def _linked(flat: dict[str, np.ndarray]) -> np.ndarray:
-    """For each group the ids of its last tokens, as one number."""
-    a, b = (flat[f"{k}_ids"][np.cumsum(flat[f"{k}_sizes"]) - 1].astype(np.int64) for k in "ab")
-    return a << 32 | b
-
+def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Two ids as one number."""
+    return a.astype(np.int64) << 32 | b
 
-def link_counts(alignment: DataFrame) -> DataFrame:
-    """``a, b, links``: how often the corpus links two ids, from the result of ``aligned``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            found, times = np.unique(_linked(_flat(batch)), return_counts=True)
-            pairs, place = np.unique(np.concatenate([pairs, found]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, times]), len(pairs)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (pairs >> 32, pairs & 0xFFFFFFFF, counts)], ["a", "b", "links"])
-
-    found = alignment.select(*COLUMNS).mapInArrow(run, "a long, b long, links long")
-    return found.groupBy("a", "b").agg(F.sum("links").alias("links"))
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows with about HELD_TOKENS tokens at a time."""
+    tokens = np.cumsum(batch.column("a_ids").value_lengths().to_numpy(zero_copy_only=False)) // HELD_TOKENS
+    starts = np.flatnonzero(np.diff(tokens, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
 
 
 def alignment_report(spark: SparkSession, docs: DataFrame, byte_pairs: str, pieces: str) -> DataFrame:
@@ -149,14 +158,13 @@ def alignment_report(spark: SparkSession, docs: DataFrame, byte_pairs: str, piec
     that texts are encoded once.
     """
     folder = f"{shared_dir(spark)}/alignment-{uuid.uuid4().hex}"
-    aligned(docs, byte_pairs, pieces).write.parquet(folder)
+    _aligned(docs, byte_pairs, pieces).write.parquet(folder)
     alignment = spark.read.parquet(folder)
+    linked = alignment.filter("pairs is not null").select(F.explode(F.arrays_zip("pairs", "times")).alias("link"))
     # No more rows than the vocabularies have bytes, see above.
-    links = link_counts(alignment).toPandas().sort_values(["a", "b"])
-    best = links.groupby("b")["links"].transform("max") == links["links"]
-    known = spark.sparkContext.broadcast(
-        ((links["a"].to_numpy(np.int64) << 32) | links["b"].to_numpy(np.int64), links["links"].to_numpy(np.int64), best.to_numpy(bool))
-    )
+    links = linked.groupBy("link.pairs").agg(F.sum("link.times").alias("times")).toPandas().sort_values("pairs").astype(np.int64)
+    best = links.groupby(links["pairs"] & 0xFFFFFFFF)["times"].transform("max") == links["times"]
+    known = spark.sparkContext.broadcast((links["pairs"].to_numpy(), links["times"].to_numpy(), best.to_numpy(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = known.value
@@ -171,12 +179,12 @@ def alignment_report(spark: SparkSession, docs: DataFrame, byte_pairs: str, piec
             found[last] = texts[end][ids[last]]
             return found
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             flat = _flat(batch)
-            place = np.searchsorted(pairs, _linked(flat))
-            sums = [np.append(0, np.cumsum(v[place])) for v in (best.astype(np.int64), counts)]
             groups = flat["a_sizes_at"]
             a_ends, b_ends = np.cumsum(flat["a_sizes"]), np.cumsum(flat["b_sizes"])
+            place = np.searchsorted(pairs, _pair(flat["a_ids"][a_ends - 1], flat["b_ids"][b_ends - 1]))
+            sums = [np.append(0, np.cumsum(v[place])) for v in (best, counts)]
             tokens = np.empty(len(flat["a_ids"]) + len(flat["b_ids"]), object)
             # A token of A follows the tokens of B in earlier groups, one of B those of A up to its own group.
             tokens[np.arange(len(flat["a_ids"])) + np.repeat(b_ends - flat["b_sizes"], flat["a_sizes"])] = written(flat["a_ids"], a_ends - 1, b"|")
@@ -192,6 +200,6 @@ def alignment_report(spark: SparkSession, docs: DataFrame, byte_pairs: str, piec
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
             )
 
-    return alignment.mapInArrow(
+    return alignment.filter("pairs is null").select("doc_id", *COLUMNS).mapInArrow(
         run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     )
