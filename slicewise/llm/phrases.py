@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ SET_BITS, FREE_BITS = 1 << 27, 64
 #: Bytes of text whose words are held as arrays at once; texts without breaks may make it more.
 BLOCK_BYTES = 2 << 20
 #: Occurrences that a task counts, and distinct phrases that it holds, before it passes them on.
-HELD_PHRASES, HELD_NAMES = 1 << 22, 1 << 18
+HELD_PHRASES, HELD_NAMES = 1 << 22, 1 << 19
 #: Parts in which the phrases of a language are ranked before the best of each are ranked together.
 RANK_PARTS = 64
 
@@ -116,15 +117,22 @@ def _hash_set(rows: DataFrame, bits: int) -> np.ndarray:
     return members
 
 
-def _by_key(batch: pa.RecordBatch, *keys: str) -> dict[tuple, list[bytes]]:
-    texts: dict[tuple, list[bytes]] = {}
-    for *key, text in zip(*(batch.column(k).to_pylist() for k in (*keys, "text"))):
-        texts.setdefault(tuple(key), []).append(text)
-    return texts
+def _by_key(batch: pa.RecordBatch, *keys: str) -> Iterator[tuple[tuple, list[bytes]]]:
+    """The texts of each key, a few MB at a time."""
+    sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)) // (2 * BLOCK_BYTES)
+    starts = np.flatnonzero(np.diff(sizes, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        texts: dict[tuple, list[bytes]] = {}
+        for *key, text in zip(*(batch.column(k).slice(start, end - start).to_pylist() for k in (*keys, "text"))):
+            texts.setdefault(tuple(key), []).append(text)
+        yield from texts.items()
 
 
-def _counted(texts: DataFrame, sets: list[Broadcast]) -> DataFrame:
-    """``shard, hash, need, n``: how often a shard has each run of one word more than the last of ``sets`` holds."""
+def _mined(texts: DataFrame, sets: list[Broadcast], support: int) -> DataFrame:
+    """``hash``: runs of one word more than the last of ``sets`` holds that reach what they need in some shard.
+
+    Those that the shards' counts already show to miss the ``support`` are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple, list] = {}
@@ -138,7 +146,7 @@ def _counted(texts: DataFrame, sets: list[Broadcast]) -> DataFrame:
 
         known = [s.value for s in sets]
         for batch in batches:
-            for (shard, need, lang), found in _by_key(batch, "shard", "need", "lang").items():
+            for (shard, need, lang), found in _by_key(batch, "shard", "need", "lang"):
                 for block in _blocks(found):
                     *_, (_, hashes) = block.runs(lang, known, len(known) + 1)
                     held.setdefault((shard, need), []).append(hashes)
@@ -149,7 +157,11 @@ def _counted(texts: DataFrame, sets: list[Broadcast]) -> DataFrame:
         yield from counts()
 
     found = texts.mapInArrow(run, "shard int, hash long, need long, n long")
-    return found.groupBy("shard", "hash").agg(F.max("need").alias("need"), F.sum("n").alias("n"))
+    # Dealt out by hash alone, so that the shards' counts need no other shuffle to be added up.
+    shards = found.repartition("hash").groupBy("shard", "hash").agg(F.max("need").alias("need"), F.sum("n").alias("n"))
+    return shards.groupBy("hash").agg(F.max(F.col("n") >= F.col("need")).alias("local"), F.sum("n").alias("n")).filter(
+        F.col("local") & (F.col("n") >= support)
+    )
 
 
 def _sizes(texts: DataFrame) -> DataFrame:
@@ -157,7 +169,7 @@ def _sizes(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(*key, sum(len(b.starts) for b in _blocks(found))) for key, found in _by_key(batch, "shard", "lang").items()]
+            rows = [(*key, sum(len(b.starts) for b in _blocks(found))) for key, found in _by_key(batch, "shard", "lang")]
             columns = zip(*rows) if rows else ((), (), ())
             types = pa.int32(), pa.string(), pa.int64()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["shard", "lang", "n"])
@@ -188,7 +200,7 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
     # Longer phrases are mined in turn, as they need both of their shorter parts.
     sets: list[Broadcast] = []
     for _ in range(longest):
-        sets.append(context.broadcast(_hash_set(_counted(shared, sets).filter("n >= need"), set_bits)))
+        sets.append(context.broadcast(_hash_set(_mined(shared, sets, support), set_bits)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple] = {}
@@ -201,7 +213,7 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
 
         known = [s.value for s in sets]
         for batch in batches:
-            for (lang,), found in _by_key(batch, "lang").items():
+            for (lang,), found in _by_key(batch, "lang"):
                 for block in _blocks(found):
                     keys, n, names = held.get(lang, (np.zeros(0, np.uint64), np.zeros(0, np.int64), {}))
                     runs = list(block.runs(lang, known, longest))

@@ -31,8 +31,8 @@ from slicewise.sources.storage import shared_dir
 PIECE_ENDS = 1 << 16
 #: Bytes of text that are merged together, about; a longer text is merged alone.
 HELD_BYTES = 4 << 20
-#: Tokens of written alignments that are held as arrays at once, about.
-HELD_TOKENS = 1 << 20
+#: Written rows whose links are looked up at once.
+HELD_ROWS = 512
 COLUMNS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 
@@ -63,89 +63,95 @@ def common_ends(a: np.ndarray, b: np.ndarray, work: int = PIECE_ENDS) -> tuple[n
     return tuple(np.concatenate([np.zeros(0, np.int64), *side]) for side in zip(*found)) if found else (a[:0], b[:0])
 
 
+class Merged:
+    """Texts encoded by both tokenizers, one after the other, and where their tokens end together."""
+
+    def __init__(self, held: list[tuple], a_lengths: np.ndarray, b_lengths: np.ndarray) -> None:
+        self.doc_ids = pa.array([d[0] for d in held], pa.int64())
+        self.a, self.b = (np.concatenate([np.zeros(0, np.uint32), *(d[k] for d in held)]).astype(np.int64) for k in (1, 2))
+        #: Where each text's tokens and groups begin.
+        self.a_at, self.b_at = (np.cumsum([0, *(len(d[k]) for d in held)]) for k in (1, 2))
+        # A text's end is common to both sides, so that no group runs over it.
+        self.a_last, self.b_last = common_ends(np.cumsum(a_lengths[self.a]), np.cumsum(b_lengths[self.b]))
+        self.at = np.searchsorted(self.a_last, self.a_at)
+
+    def lists(self) -> list[pa.Array]:
+        """Ids of both sides, and the tokens in each group, as a list for each text."""
+        sizes = (np.diff(last, prepend=-1) for last in (self.a_last, self.b_last))
+        columns = [(self.a_at, self.a), (self.b_at, self.b), *((self.at, n) for n in sizes)]
+        return [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(v.astype(np.int32))) for at, v in columns]
+
+    def digests(self) -> list[str]:
+        """SHA-256 of each text's groups, written ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+        tokens = np.empty(len(self.a) + len(self.b), object)
+        # A token of A follows the tokens of B in earlier groups, one of B those of A up to its own group.
+        groups = [np.searchsorted(last, np.arange(len(ids))) for last, ids in ((self.a_last, self.a), (self.b_last, self.b))]
+        a_before, b_before = self.a_last + 1, np.append(0, self.b_last + 1)
+        tokens[np.arange(len(self.a)) + b_before[groups[0]]] = _written(self.a, self.a_last, b"|")
+        tokens[np.arange(len(self.b)) + a_before[groups[1]]] = _written(self.b, self.b_last, b";")
+        at = self.a_at + self.b_at
+        return [hashlib.sha256(b"".join(tokens[i:j].tolist())[:-1]).hexdigest() if j > i else "" for i, j in zip(at, at[1:])]
+
+    def links(self) -> np.ndarray:
+        """For each group the ids of its last tokens, as one number."""
+        return self.a[self.a_last] << 32 | self.b[self.b_last]
+
+
+_numbers: dict[bytes, np.ndarray] = {}
+
+
+def _written(ids: np.ndarray, last: np.ndarray, end: bytes) -> np.ndarray:
+    """The ids as text, each with a comma, or with ``end`` at the places ``last``."""
+    largest = int(ids.max(initial=0))
+    for mark in (b",", end):
+        if len(_numbers.get(mark, ())) <= largest:
+            _numbers[mark] = np.array([b"%d%b" % (i, mark) for i in range(largest + 1)], object)
+    found = _numbers[b","][ids]
+    found[last] = _numbers[end][ids[last]]
+    return found
+
+
+def _merged(batches: Iterator[pa.RecordBatch], byte_pairs: str, pieces: str) -> Iterator[Merged]:
+    """The texts of ``batches`` (``doc_id, text``), about HELD_BYTES at a time."""
+    first, second = encoder(byte_pairs), piece_model(pieces)
+    b_bytes = piece_bytes(second)
+    lengths = np.array([len(first.decode_single_token_bytes(i)) for i in range(first.n_vocab)]), np.array(list(map(len, b_bytes)))
+    none = np.zeros(0, np.uint32)
+    held, size = [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1)):
+            own = text.as_py()
+            plain = own.decode(errors="replace")
+            b = second.encode(plain) if own else []
+            same = b and b"".join([b_bytes[i] for i in b]) == b" " + own
+            ids = (encoded(first, " " + plain, marks=False), np.array(b, np.uint32)) if same else (none, none)
+            held.append((doc_id.as_py(), *ids))
+            size += len(own)
+            if size >= HELD_BYTES:
+                yield Merged(held, *lengths)
+                held, size = [], 0
+    if held:
+        yield Merged(held, *lengths)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+
+
 def aligned(docs: DataFrame, byte_pairs: str, pieces: str) -> DataFrame:
-    """``docs`` with ``a_ids, b_ids``, the text's ids by both tokenizers, and ``a_sizes, b_sizes``, the tokens in each group.
+    """``doc_id, a_ids, b_ids, a_sizes, b_sizes``: each text's ids by both tokenizers, and the tokens of each group.
 
     ``byte_pairs`` is a rank file of byte-level BPE (A), ``pieces`` a sentencepiece model (B). As B
     puts a blank before the text, A gets one too. Marks such as ``<|endoftext|>`` are plain text.
     Null and empty texts, and those whose tokens don't give back their bytes, have empty
-    lists. Of ``docs`` only doc_id stays; rows that share one, or have none, stay rows of their own.
+    lists. Rows that share a doc_id, or have none, stay rows of their own.
     """
-    return _aligned(docs, byte_pairs, pieces).filter("pairs is null").drop("pairs", "times")
-
-
-def _aligned(docs: DataFrame, byte_pairs: str, pieces: str) -> DataFrame:
-    """The rows of ``aligned``, and one for each task with the ``pairs`` of ids that it linked, as one number, and how many ``times``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = encoder(byte_pairs), piece_model(pieces)
-        a_lengths = np.array([len(first.decode_single_token_bytes(i)) for i in range(first.n_vocab)])
-        b_bytes = piece_bytes(second)
-        b_lengths = np.array([len(b) for b in b_bytes])
-
-        pairs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-        def merged(held: list[tuple]) -> pa.RecordBatch:
-            nonlocal pairs, times
-            ids = [np.concatenate([np.zeros(0, np.uint32), *(d[k] for d in held)]) for k in (1, 2)]
-            tokens = [np.cumsum([0, *(len(d[k]) for d in held)]) for k in (1, 2)]
-            # Texts follow one another, so that their ends are common ends too.
-            ends = common_ends(np.cumsum(a_lengths[ids[0]]), np.cumsum(b_lengths[ids[1]]))
-            found, more = np.unique(_pair(ids[0][ends[0]], ids[1][ends[1]]), return_counts=True)
-            pairs, place = np.unique(np.concatenate([pairs, found]), return_inverse=True)
-            times = np.bincount(place, np.concatenate([times, more]), len(pairs)).astype(np.int64)
-            groups = np.searchsorted(ends[0], tokens[0])
-            sizes = [np.diff(e, prepend=-1) for e in ends]
-            columns = [*zip(tokens, ids), (groups, sizes[0]), (groups, sizes[1])]
-            lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(v.astype(np.int32))) for at, v in columns]
-            return row(pa.array([d[0] for d in held], pa.int64()), *lists, *[pa.nulls(len(held), pa.list_(pa.int64()))] * 2)
-
-        def row(*columns: pa.Array) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(list(columns), ["doc_id", *COLUMNS, "pairs", "times"])
-
-        held, size = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = text.as_py()
-                plain = own.decode(errors="replace")
-                b = second.encode(plain) if own else []
-                if b and b"".join([b_bytes[i] for i in b]) == b" " + own:
-                    held.append((doc_id, encoded(first, " " + plain, marks=False), np.array(b, np.uint32)))
-                else:
-                    held.append((doc_id, np.zeros(0, np.uint32), np.zeros(0, np.uint32)))
-                size += len(own)
-                if size >= HELD_BYTES:
-                    yield merged(held)
-                    held, size = [], 0
-        if held:
-            yield merged(held)
-        yield row(pa.nulls(1, pa.int64()), *[pa.nulls(1, pa.list_(pa.int32()))] * 4, *(pa.array([c], pa.list_(pa.int64())) for c in (pairs, times)))
-
-    schema = "doc_id long, " + ", ".join(f"{c} array<int>" for c in COLUMNS) + ", pairs array<long>, times array<long>"
-    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(run, schema)
-
-
-def _flat(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    """The values of each list column, and where each row's begin, as ``<column>_at``."""
-    found = {}
-    for name in COLUMNS:
-        column = batch.column(name)
-        found[name] = column.flatten().to_numpy(zero_copy_only=False)
-        found[name + "_at"] = np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
-    return found
-
-
-def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Two ids as one number."""
-    return a.astype(np.int64) << 32 | b
+        for texts in _merged(batches, byte_pairs, pieces):
+            yield pa.RecordBatch.from_arrays([texts.doc_ids, *texts.lists()], ["doc_id", *COLUMNS])
 
-
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Rows with about HELD_TOKENS tokens at a time."""
-    tokens = np.cumsum(batch.column("a_ids").value_lengths().to_numpy(zero_copy_only=False)) // HELD_TOKENS
-    starts = np.flatnonzero(np.diff(tokens, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-        yield batch.slice(start, end - start)
+    return _texts(docs).mapInArrow(run, "doc_id long, " + ", ".join(f"{c} array<int>" for c in COLUMNS))
 
 
 def alignment_report(spark: SparkSession, docs: DataFrame, byte_pairs: str, pieces: str) -> DataFrame:
@@ -153,53 +159,51 @@ def alignment_report(spark: SparkSession, docs: DataFrame, byte_pairs: str, piec
 
     ``doc_id, n_a, n_b`` (tokens), ``n_groups, n_links, n_best`` (links to the id of A that the corpus
     links most often with their id of B, ties included), ``count_sum`` (how often the corpus has the
-    text's links, in sum) and ``groups_sha256`` of the groups, written ``a1,a2|b1;a3|b2,b3``; it
-    is empty for texts without tokens. The alignment is written to the shared folder first, so
-    that texts are encoded once.
+    text's links, in sum) and ``groups_sha256`` of the groups, written ``a1,a2|b1;a3|b2,b3``; it is empty
+    for texts without tokens, as they are in ``aligned``. Links are written to the shared folder
+    first, so that texts are encoded once.
     """
-    folder = f"{shared_dir(spark)}/alignment-{uuid.uuid4().hex}"
-    _aligned(docs, byte_pairs, pieces).write.parquet(folder)
-    alignment = spark.read.parquet(folder)
-    linked = alignment.filter("pairs is not null").select(F.explode(F.arrays_zip("pairs", "times")).alias("link"))
-    # No more rows than the vocabularies have bytes, see above.
-    links = linked.groupBy("link.pairs").agg(F.sum("link.times").alias("times")).toPandas().sort_values("pairs").astype(np.int64)
-    best = links.groupby(links["pairs"] & 0xFFFFFFFF)["times"].transform("max") == links["times"]
-    known = spark.sparkContext.broadcast((links["pairs"].to_numpy(), links["times"].to_numpy(), best.to_numpy(np.int64)))
+    sizes = ["n_a", "n_b", "n_groups"]
+    names = ["doc_id", *sizes, "groups_sha256", "links", "pairs", "times"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts, best = known.value
-        texts: dict[bytes, np.ndarray] = {}
-
-        def written(ids: np.ndarray, last: np.ndarray, end: bytes) -> np.ndarray:
-            """The ids as text, each with what follows it."""
-            for mark in (b",", end):
-                if mark not in texts or len(texts[mark]) <= ids.max(initial=0):
-                    texts[mark] = np.array([b"%d%b" % (i, mark) for i in range(int(ids.max(initial=0)) + 1)], object)
-            found = texts[b","][ids]
-            found[last] = texts[end][ids[last]]
-            return found
-
-        for batch in (part for whole in batches for part in _slices(whole)):
-            flat = _flat(batch)
-            groups = flat["a_sizes_at"]
-            a_ends, b_ends = np.cumsum(flat["a_sizes"]), np.cumsum(flat["b_sizes"])
-            place = np.searchsorted(pairs, _pair(flat["a_ids"][a_ends - 1], flat["b_ids"][b_ends - 1]))
-            sums = [np.append(0, np.cumsum(v[place])) for v in (best, counts)]
-            tokens = np.empty(len(flat["a_ids"]) + len(flat["b_ids"]), object)
-            # A token of A follows the tokens of B in earlier groups, one of B those of A up to its own group.
-            tokens[np.arange(len(flat["a_ids"])) + np.repeat(b_ends - flat["b_sizes"], flat["a_sizes"])] = written(flat["a_ids"], a_ends - 1, b"|")
-            tokens[np.arange(len(flat["b_ids"])) + np.repeat(a_ends, flat["b_sizes"])] = written(flat["b_ids"], b_ends - 1, b";")
-            at = flat["a_ids_at"] + flat["b_ids_at"]
-            digests = [
-                hashlib.sha256(b"".join(tokens[i:j].tolist())[:-1]).hexdigest() if j > i else "" for i, j in zip(at, at[1:])
-            ]
-            n_groups = np.diff(groups)
-            columns = [np.diff(flat["a_ids_at"]), np.diff(flat["b_ids_at"]), n_groups, n_groups, *(np.diff(s[groups]) for s in sums)]
+    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for texts in _merged(batches, byte_pairs, pieces):
+            links = texts.links()
+            found, more = np.unique(links, return_counts=True)
+            pairs, place = np.unique(np.concatenate([pairs, found]), return_inverse=True)
+            times = np.bincount(place, np.concatenate([times, more]), len(pairs)).astype(np.int64)
+            own = [links[i:j].tobytes() for i, j in zip(texts.at, texts.at[1:])]
+            numbers = [pa.array(np.diff(at)) for at in (texts.a_at, texts.b_at, texts.at)]
+            none = pa.nulls(len(own), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, columns), pa.array(digests, pa.string())],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
+                [texts.doc_ids, *numbers, pa.array(texts.digests(), pa.string()), pa.array(own, pa.binary()), none, none], names
             )
+        # The task's last row has the pairs that it linked, and how many times.
+        none = [pa.nulls(1, t) for t in (*[pa.int64()] * 4, pa.string(), pa.binary())]
+        yield pa.RecordBatch.from_arrays([*none, *(pa.array([c], pa.list_(pa.int64())) for c in (pairs, times))], names)
 
-    return alignment.filter("pairs is null").select("doc_id", *COLUMNS).mapInArrow(
-        run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+    folder = f"{shared_dir(spark)}/alignment-{uuid.uuid4().hex}"
+    _texts(docs).mapInArrow(
+        sized, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary, pairs array<long>, times array<long>"
+    ).write.option("compression", "zstd").parquet(folder)
+    written = spark.read.parquet(folder)
+    linked = written.filter("pairs is not null").select(F.explode(F.arrays_zip("pairs", "times")).alias("link"))
+    # No more rows than the vocabularies have bytes, see above.
+    counts = linked.groupBy("link.pairs").agg(F.sum("link.times").alias("times")).toPandas().sort_values("pairs").astype(np.int64)
+    best = counts.groupby(counts["pairs"] & 0xFFFFFFFF)["times"].transform("max") == counts["times"]
+    known = spark.sparkContext.broadcast((counts["pairs"].to_numpy(), best.to_numpy(np.int64), counts["times"].to_numpy()))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, *values = known.value
+        for batch in (whole.slice(at, HELD_ROWS) for whole in batches for at in range(0, whole.num_rows, HELD_ROWS)):
+            place = np.searchsorted(pairs, np.frombuffer(b"".join(batch.column("links").to_pylist()), np.int64))
+            ends = np.append(0, np.cumsum(batch.column("n_groups").to_numpy()))
+            sums = [pa.array(np.diff(np.append(0, np.cumsum(v[place]))[ends])) for v in values]
+            kept = {name: batch.column(name) for name in ("doc_id", *sizes, "groups_sha256")}
+            yield pa.RecordBatch.from_pydict(kept | {"n_links": kept["n_groups"], "n_best": sums[0], "count_sum": sums[1]}).select(result)
+
+    result = ["doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256"]
+    return written.filter("pairs is null").select("doc_id", *sizes, "groups_sha256", "links").mapInArrow(
+        scored, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     )
