@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +21,26 @@ BLANKS = r"[\x20\x09-\x0D]+"
 BROADCAST_BYTES = 16 << 20
 
 
+_shared: set[str] = set()
+
+
+def share_library(spark: SparkSession) -> None:
+    """Lets Python workers import this package, also those of machines and sessions that started without it.
+
+    Spark hands the archive out from the driver; no other machine reads the folder that it is made in.
+    """
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    if context.applicationId not in _shared:
+        _shared.add(context.applicationId)
+        path = f"{tempfile.mkdtemp(prefix='slicewise-')}/{package.name}.zip"
+        with zipfile.ZipFile(path, "w") as archive:
+            for file in package.rglob("*.py"):
+                archive.write(file, file.relative_to(package.parent))
+        context.addPyFile(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    share_library(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
