@@ -62,6 +62,16 @@ def id_list(c) -> Column:
     return F.when(is_missing(c), F.array().cast("array<int>")).otherwise(ids)
 
 
+def junk_pieces(c) -> Column:
+    """The pieces of an id list that are not whole integers, trimmed and lower-cased; none if the text is missing."""
+    c = _col(c)
+    pieces = F.filter(
+        F.transform(F.split(c, ","), lambda p: F.lower(F.trim(p))),
+        lambda p: (p != "") & ~p.rlike(INTEGER_PATTERN),
+    )
+    return F.when(is_missing(c), F.array().cast("array<string>")).otherwise(pieces)
+
+
 def has_unparseable_piece(c) -> Column:
     """True when a non-missing id list holds a piece that is not an integer."""
     c = _col(c)

@@ -197,9 +197,10 @@ def repair_pickup_year(log: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_log(fixed_log: DataFrame, starts: DataFrame) -> DataFrame:
-    """Parse the (fixed) delivery log row by row, repairing pickup years."""
+def parse_log(fixed_log: DataFrame, starts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the (fixed) delivery log row by row, repairing pickup years; columns to ``keep`` stay as they are."""
     parsed = fixed_log.select(
+        *keep,
         "order_id",
         "runner_id",
         pickup_timestamp("pickup_time").alias("parsed_pickup"),
@@ -214,7 +215,7 @@ def parse_log(fixed_log: DataFrame, starts: DataFrame) -> DataFrame:
     ).otherwise(F.col("parsed_pickup"))
     facts = [c for c in ORDER_FACTS if c in starts.columns]
     return with_start.select(
-        "order_id", "runner_id", pickup.alias("pickup_time"), "distance", "duration", "cancellation", *facts
+        *keep, "order_id", "runner_id", pickup.alias("pickup_time"), "distance", "duration", "cancellation", *facts
     )
 
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slicewise.functions.ranking import with_rank
 from slicewise.functions.text import normalised_reason
+from slicewise.functions.times import exact_seconds_between
 from slicewise.operators.cleaning import CLEAN_CTES, join_order_facts, not_cancelled, picked_up, timed, with_clean_tables
 from slicewise.operators.orders import day_name, has_change
 from slicewise.operators.pricing import DEFAULT_RATE_PER_KM, order_revenue, priced_lines
@@ -210,7 +212,7 @@ def runner_speed_trend(deliveries) -> DataFrame:
     """Mean speed of each runner and its least-squares slope per day, in km per minute."""
     rows = deliveries.where(timed() & picked_up() & F.col("runner_id").isNotNull())
     speed = F.col("distance") / F.col("duration")
-    day = F.timestamp_diff("MICROSECOND", F.lit("2021-01-01").cast("timestamp_ntz"), F.col("pickup_time")) / 86400e6
+    day = exact_seconds_between(F.lit("2021-01-01").cast("timestamp_ntz"), "pickup_time").cast("double") / 86400
     return rows.groupBy("runner_id").agg(
         F.count("*").alias("timed_deliveries"),
         F.avg(speed).alias("avg_speed"),
@@ -348,7 +350,7 @@ def runner_speed_ranking(deliveries) -> DataFrame:
     per_runner = speeds.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("timed_deliveries"), exact_mean("speed").alias("avg_speed")
     )
-    return per_runner.withColumn("speed_rank", F.rank().over(Window.orderBy(F.desc("avg_speed"))))
+    return with_rank(per_runner, "avg_speed", "speed_rank", descending=True)
 
 
 

@@ -25,6 +25,22 @@ from slicewise.functions.text import (
 )
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """``column_name, row_count, null_count, distinct_values`` for each column of ``df``, counted exactly.
+
+    Values are counted before they are told apart, so one that most rows share is combined before the shuffle.
+    """
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    cells = df.select(F.explode(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns
+    ))).alias("cell"))
+    counts = cells.groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("n")).groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+        F.count("value").alias("distinct_values"),
+    )
+    return names.join(counts, "column_name", "left").na.fill(0)
+
+
 def _report(table: str, counts: DataFrame) -> DataFrame:
     """Turn a one-row frame of rule counts into (table_name, rule, violations) rows."""
     rules = counts.columns

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.functions.lookup import bounded_broadcast
+from slicewise.functions.ranking import with_rank
 from slicewise.operators.cleaning import join_order_facts, not_cancelled, with_clean_tables
 from slicewise.operators.runners import seconds_between
+from slicewise.sources.storage import checkpointed
 
 RATING_COLUMNS = ("runner_id", "customer_id", "order_id", "rating")
 
@@ -85,22 +87,17 @@ def runner_rating_ranking(ratings: DataFrame, m: int = SMOOTHING_WEIGHT) -> Data
     per_runner = rated.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("ratings_count"), F.sum("rating").alias("rating_sum")
     )
-    # The overall mean is attached with a window over the per-runner rows (one row
-    # per runner, a bounded set) instead of joining a one-row table.
-    w = Window.partitionBy()
-    with_mean = per_runner.withColumn(
-        "overall_mean", F.sum("rating_sum").over(w) / F.sum("ratings_count").over(w)
-    )
-    smoothed = (F.col("rating_sum") + F.lit(m) * F.col("overall_mean")) / (F.col("ratings_count") + F.lit(m))
-    return (
-        with_mean.select(
-            "runner_id",
-            "ratings_count",
-            (F.col("rating_sum") / F.col("ratings_count")).alias("avg_rating"),
-            smoothed.alias("smoothed_rating"),
-        )
-        .withColumn("rating_rank", F.rank().over(Window.orderBy(F.desc("smoothed_rating"))))
+    per_runner = checkpointed(per_runner)
+    ratings_sum, count = per_runner.agg(F.sum("rating_sum"), F.sum("ratings_count")).first()
+    overall_mean = F.lit(ratings_sum / count if count else None).cast("double")
+    smoothed = (F.col("rating_sum") + F.lit(m) * overall_mean) / (F.col("ratings_count") + F.lit(m))
+    means = per_runner.select(
+        "runner_id",
+        "ratings_count",
+        (F.col("rating_sum") / F.col("ratings_count")).alias("avg_rating"),
+        smoothed.alias("smoothed_rating"),
     )
+    return with_rank(means, "smoothed_rating", "rating_rank", descending=True)
 
 
 def rating_distribution_by_runner(ratings: DataFrame) -> DataFrame:

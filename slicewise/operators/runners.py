@@ -12,8 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slicewise.functions.ranking import value_ranks
+from slicewise.functions.times import seconds_between
 from slicewise.operators.cleaning import join_order_facts, picked_up, timed, with_clean_tables
 from slicewise.operators.orders import picked_up_lines
+from slicewise.sources.storage import checkpointed
 
 # Exact decimal type used to total distances, so sums do not depend on the order
 # in which partitions are combined.
@@ -40,10 +43,6 @@ def weekly_signups(runners: DataFrame, anchor=DEFAULT_WEEK_ANCHOR) -> DataFrame:
     )
 
 
-def seconds_between(start, end) -> "F.Column":
-    return F.timestamp_diff("SECOND", F.col(start), F.col(end))
-
-
 def picked_up_orders(deliveries: DataFrame, starts: DataFrame) -> DataFrame:
     """Picked-up deliveries of orders that have lines, with their order-grain facts."""
     return join_order_facts(deliveries.where(picked_up()), starts)
@@ -67,6 +66,32 @@ def prep_time_by_order(deliveries: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def size_prep_correlation(prep_times: DataFrame) -> DataFrame:
+    """Spearman's rank correlation of order size and preparation time, in one row with the number of ``orders``.
+
+    Equal values share the mean of their ranks. The correlation is NULL if all sizes or all times are equal.
+    Orders are counted by size and time first. Twice a rank, less its mean, is a whole number, so
+    the sums are exact and don't depend on the order of rows.
+    """
+    pairs = checkpointed(
+        prep_times.groupBy(F.col("no_of_pizzas").alias("x"), F.col("time_diff_seconds").alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    orders = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    for name in ("x", "y"):
+        ranks = value_ranks(pairs, name, "n").select(
+            F.col("value").alias(name), (2 * F.col("before") + F.col("rows") + 1).alias(f"rank_{name}")
+        )
+        pairs = pairs.join(ranks, name)
+    off = {k: (F.col(f"rank_{k}") - orders - 1).cast("decimal(13,0)") for k in "xy"}
+    n = F.col("n").cast("decimal(12,0)")
+    sums = pairs.agg(
+        F.lit(orders).cast("bigint").alias("orders"),
+        *(F.sum(off[a] * off[b] * n).cast("double").alias(a + b) for a, b in ("xy", "xx", "yy")),
+    )
+    varied = (F.col("xx") > 0) & (F.col("yy") > 0)
+    return sums.select("orders", F.when(varied, F.col("xy") / F.sqrt("xx") / F.sqrt("yy")).alias("rank_correlation"))
+
+
 def avg_distance_per_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     pairs = (
         picked_up_lines(lines, deliveries)
@@ -134,6 +159,16 @@ WHERE d.pickup_time IS NOT NULL
 """
 )
 
+SIZE_PREP_CORRELATION_SQL = with_clean_tables(
+    """,
+p AS (SELECT s.line_count AS x, CAST(epoch(d.pickup_time) - epoch(s.order_start) AS BIGINT) AS y
+      FROM deliveries d JOIN starts s ON d.order_id = s.order_id WHERE d.pickup_time IS NOT NULL),
+r AS (SELECT rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
+             rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry FROM p)
+SELECT count(*) AS orders, CASE WHEN min(rx) < max(rx) AND min(ry) < max(ry) THEN corr(rx, ry) END AS rank_correlation FROM r
+"""
+)
+
 AVG_DISTANCE_PER_CUSTOMER_SQL = with_clean_tables(
     """
 SELECT p.customer_id,

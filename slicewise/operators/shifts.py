@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slicewise.functions.times import exact_seconds_between
 from slicewise.operators.cleaning import picked_up, with_clean_tables
 from slicewise.operators.runners import EXACT, prep_time_by_order
 
@@ -48,7 +49,7 @@ def active_time(shifts: DataFrame, unit: str) -> DataFrame:
 
 
 def _hours() -> Column:
-    return F.sum(F.timestamp_diff("MICROSECOND", F.col("since"), F.col("until"))) / 3.6e9
+    return F.sum(exact_seconds_between("since", "until")).cast("double") / 3600
 
 
 def runner_utilisation(runners: DataFrame, shifts: DataFrame, deliveries: DataFrame) -> DataFrame:

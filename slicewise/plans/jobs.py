@@ -13,15 +13,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from slicewise.operators import cleaning, ingredients, menu, orders, pricing, ratings, runners
+from slicewise.operators import cleaning, ingredients, menu, orders, pricing, quality, ratings, runners
 from slicewise.plans import queries
 from slicewise.plans.workload import CleanWorkload, Workload
-from slicewise.sources.raw import not_null_violation, read_raw
+from slicewise.sources.raw import load_csv, not_null_violation, read_raw
 from slicewise.sources.schemas import NOT_NULL, RAW_SCHEMAS
 from slicewise.sources.storage import dataset_dir, overwrite_partitions, path_exists, write_table
 
@@ -62,6 +63,22 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def load_csv_tables(spark: SparkSession, csv_dir: str, tables: tuple[str, ...]) -> DataFrame:
+    """Load ``tables`` from folders of CSV files below ``csv_dir`` and write them as raw tables.
+
+    Returns a profile of each column of the written tables, which equals that of the tables that the files
+    came from: ``table_name, column_name, row_count, null_count, distinct_values``. A rerun
+    replaces the tables; a value that does not fit its declared type fails the run.
+    """
+    base = f"{dataset_dir(spark, csv_dir)}/loaded"
+    profiles = []
+    for name in tables:
+        write_table(load_csv(spark, f"{csv_dir}/{name}", name, line_end="\n"), f"{base}/{name}")
+        written = spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{base}/{name}")
+        profiles.append(quality.column_profile(written).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def ingested(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The kept rows of an ingested raw table (quarantine partition pruned away)."""
     path = f"{dataset_dir(spark, source_dir)}/raw/{name}"

@@ -20,9 +20,11 @@ from slicewise.operators import (
     mining,
     models,
     orders,
+    payouts,
     pricing,
     quality,
     ratings,
+    requests,
     runners,
     shifts,
 )
@@ -406,3 +408,17 @@ def order_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.customer_churn(Workload(spark, source_dir).lines)
+
+
+def size_prep_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runners.size_prep_correlation(prep_time_by_order(spark, source_dir))
+
+
+def payout_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return payouts.payout_as_known(w.raw("runner_orders"), w.raw("delivery_fixes"), w.order_starts.select("order_id", "order_start"))
+
+
+def junk_change_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return requests.junk_change_matches(w.raw("customer_orders"), w.raw("pizza_toppings"))

@@ -63,13 +63,17 @@ def test_repair_is_idempotent(spark, odd_dir):
     assert starts.where("time_diff_seconds < -86400 * 300").count() == 0
 
 
-@pytest.mark.parametrize("name", ["hourly_volume", "weekday_volume", "weekly_signups", "clean_deliveries", "runner_weekly_payouts"])
+@pytest.mark.parametrize("name", [
+    "hourly_volume", "weekday_volume", "weekly_signups", "clean_deliveries", "runner_weekly_payouts", "prep_time_by_order",
+    "avg_pickup_lag", "delivery_report", "shift_coverage", "runner_utilisation", "late_pickups", "prep_time_by_pizza_count",
+    "runner_scorecard", "runner_speed_trend", "size_prep_correlation", "payout_as_known",
+])
 def test_results_do_not_depend_on_the_session_zone(spark, odd_dir, name):
     fn = getattr(q, name)
-    before = sorted(tuple(r) for r in fn(spark, odd_dir).collect())
+    before = sorted((tuple(r) for r in fn(spark, odd_dir).collect()), key=repr)
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        after = sorted(tuple(r) for r in fn(spark, odd_dir).collect())
+        after = sorted((tuple(r) for r in fn(spark, odd_dir).collect()), key=repr)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after

@@ -1,12 +1,15 @@
 """Loading text sources into declared schemas, and keyed corrections."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
 from slicewise.operators.cleaning import apply_corrections
-from slicewise.sources.raw import load_csv
+from slicewise.operators.quality import column_profile
+from slicewise.sources.raw import load_csv, write_csv
+from slicewise.sources.schemas import RAW_SCHEMAS
 
 
 def write(text):
@@ -42,3 +45,19 @@ def test_apply_corrections_overwrites_only_given_cells(spark):
     fixes = spark.createDataFrame([(2, None, 20.0), (3, "z", None), (9, "q", 9.0)], "id long, name string, v double")
     got = sorted(tuple(r) for r in apply_corrections(df, fixes, "id").collect())
     assert got == [(1, "a", 1.0), (2, "b", 20.0), (3, "z", 3.0)]
+
+
+def test_csv_files_give_back_every_text_and_time(spark):
+    # Made-up lines with what CSV files tend to lose.
+    texts = [None, "", " ", " 4, 6 ", "null", "NaN", 'say "no" please', '"', '""', "a\nb", "a\r\nb\r", "\n", "\\", '\\"', "#4", "é ß 東", "\t", "x,", "'"]
+    moment = dt.datetime(2021, 3, 14, 2, 30, 0, 123456)
+    rows = [(k if k % 3 else None, k, 1, a, texts[-k], moment + dt.timedelta(microseconds=k)) for k, a in enumerate(texts)] * 2
+    lines = spark.createDataFrame(rows, RAW_SCHEMAS["customer_orders"])
+    folder = tempfile.mkdtemp(prefix="slicewise-csv-")
+    for _ in range(2):
+        write_csv(lines.repartition(3), f"{folder}/lines")
+        found = load_csv(spark, f"{folder}/lines", "customer_orders", line_end="\n")
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, lines.collect()))
+        profile = {r.column_name: tuple(r)[1:] for r in column_profile(found).collect()}
+        assert profile["exclusions"] == (len(rows), 2, len(texts) - 1) and profile["order_time"] == (len(rows), 0, len(texts))
+        assert {tuple(r)[1:] for r in column_profile(found.limit(0)).collect()} == {(0, 0, 0)}
