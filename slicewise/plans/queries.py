@@ -16,6 +16,7 @@ from slicewise.operators import (
     cleaning,
     ingredients,
     insights,
+    loyalty,
     menu,
     mining,
     models,
@@ -422,3 +423,12 @@ def payout_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
 def junk_change_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
     return requests.junk_change_matches(w.raw("customer_orders"), w.raw("pizza_toppings"))
+
+
+def time_to_next_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loyalty.time_to_next_order(Workload(spark, source_dir).raw("customer_orders"))
+
+
+def pizza_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    return loyalty.pizza_recommendations(w.raw("customer_orders"), w.menu)

@@ -7,7 +7,7 @@ sample.
 import pytest
 
 from slicewise.operators import cleaning, ingredients, insights, mining, orders, pricing, quality, ratings, runners
-from slicewise.operators import requests, shifts
+from slicewise.operators import loyalty, requests, shifts
 from slicewise.plans import queries as q
 from tests.oracle import assert_matches
 
@@ -75,6 +75,7 @@ CASES = {
     "kitchen_backlog": (q.kitchen_backlog, shifts.KITCHEN_BACKLOG_SQL),
     "ingredient_cost_margin": (q.ingredient_cost_margin, pricing.INGREDIENT_COST_MARGIN_SQL),
     "size_prep_correlation": (q.size_prep_correlation, runners.SIZE_PREP_CORRELATION_SQL),
+    "time_to_next_order": (q.time_to_next_order, loyalty.TIME_TO_NEXT_ORDER_SQL),
     "junk_change_matches": (q.junk_change_matches, requests.JUNK_CHANGE_MATCHES_SQL),
     "pizza_pair_affinity": (q.pizza_pair_affinity, mining.PIZZA_PAIR_AFFINITY_SQL),
 }
