@@ -9,7 +9,6 @@ from slicewise.functions.lookup import bounded_broadcast
 from slicewise.functions.ranking import with_rank
 from slicewise.operators.cleaning import join_order_facts, not_cancelled, with_clean_tables
 from slicewise.operators.runners import seconds_between
-from slicewise.sources.storage import checkpointed
 
 RATING_COLUMNS = ("runner_id", "customer_id", "order_id", "rating")
 
@@ -87,7 +86,6 @@ def runner_rating_ranking(ratings: DataFrame, m: int = SMOOTHING_WEIGHT) -> Data
     per_runner = rated.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("ratings_count"), F.sum("rating").alias("rating_sum")
     )
-    per_runner = checkpointed(per_runner)
     ratings_sum, count = per_runner.agg(F.sum("rating_sum"), F.sum("ratings_count")).first()
     overall_mean = F.lit(ratings_sum / count if count else None).cast("double")
     smoothed = (F.col("rating_sum") + F.lit(m) * overall_mean) / (F.col("ratings_count") + F.lit(m))

@@ -22,6 +22,7 @@ from slicewise.operators import (
     models,
     orders,
     payouts,
+    planning,
     pricing,
     quality,
     ratings,
@@ -432,3 +433,11 @@ def time_to_next_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def pizza_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
     return loyalty.pizza_recommendations(w.raw("customer_orders"), w.menu)
+
+
+def volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return planning.volume_anomalies(Workload(spark, source_dir).raw("customer_orders"))
+
+
+def restock_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return planning.restock_plan(ingredient_demand_by_day(spark, source_dir))

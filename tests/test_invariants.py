@@ -67,6 +67,7 @@ def test_repair_is_idempotent(spark, odd_dir):
     "hourly_volume", "weekday_volume", "weekly_signups", "clean_deliveries", "runner_weekly_payouts", "prep_time_by_order",
     "avg_pickup_lag", "delivery_report", "shift_coverage", "runner_utilisation", "late_pickups", "prep_time_by_pizza_count",
     "runner_scorecard", "runner_speed_trend", "size_prep_correlation", "payout_as_known",
+    "time_to_next_order", "volume_anomalies",
 ])
 def test_results_do_not_depend_on_the_session_zone(spark, odd_dir, name):
     fn = getattr(q, name)
