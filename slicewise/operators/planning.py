@@ -75,15 +75,18 @@ def restock_plan(demand: DataFrame, purchase_cost: int = PURCHASE_COST) -> DataF
     rows = demand.where("quantity > 0").groupBy("topping_name").agg(
         F.array_sort(F.collect_list(F.struct(day.alias("day"), F.col("quantity").cast("long").alias("quantity")))).alias("days")
     )
+    # Few rows, but much work in each.
+    rows = rows.repartition(demand.sparkSession.sparkContext.defaultParallelism, "topping_name")
     # Portions, and portions times days, needed before each day; then the cost of storage is a difference.
     sums = rows.selectExpr("topping_name", "days", """
         aggregate(days, array(struct(0L as portions, 0L as moments)), (done, d) -> array_append(done,
           struct(element_at(done, -1).portions + d.quantity as portions, element_at(done, -1).moments + d.quantity * d.day as moments))) as sums
     """)
     # plans[j]: cost up to the j-th day and, negated so that the latest wins, the day of the last purchase.
+    # A day's portions are never kept for more nights than a purchase of their own would cost.
     plans = sums.selectExpr("topping_name", "days", "sums", f"""
         aggregate(sequence(1, size(days)), array(struct(0L as cost, 0 as bought)), (done, j) -> array_append(done, array_min(
-          transform(sequence(1, j), i -> struct(
+          transform(sequence(cast(greatest(1L, j - {int(purchase_cost)}L div days[j - 1].quantity) as int), j), i -> struct(
             done[i - 1].cost + {int(purchase_cost)}L + sums[j].moments - sums[i - 1].moments
               - days[i - 1].day * (sums[j].portions - sums[i - 1].portions) as cost, -i as bought))))) as plans
     """)
