@@ -6,20 +6,24 @@ full one by a fixed random order (optimal densification). Six bins make a band;
 that agree in a band share a bucket. Two documents with four fifths of their pairs in common
 share one of the 42 bands in all but three of a million cases.
 
-Within a bucket candidates are star-shaped: a few centres are compared with the others, on
-their full sets of pairs. A centre is then done with its bucket. Buckets whose documents
-aren't all linked yet go on with other centres, so no link is lost and a large group of
-copies, linked at once, never makes all its pairs.
+Candidate edges are star-shaped: each document of a bucket gets one edge, to the bucket's
+least document. What these edges connect is a candidate group, and the full sets of a group
+are compared where they lie together, so that pairs are never rows. Documents that are
+connected already aren't compared again, and only the links that connect something leave a task.
+
+A group with more hashes than a task should hold is cut into parts, and its most central
+documents go to each part. They connect most of a large group of copies. What they leave
+apart, and only that, is then compared with all parts, so no link is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.llm.common import BROADCAST_BYTES, map_rows, settled, text_bytes
@@ -30,12 +34,10 @@ SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 2
 BINS, BAND_BINS = 256, 6
 BANDS = BINS // BAND_BINS
-#: Centres that a bucket gets in a round, at most. The first two rounds have one, the next ones 16 times as many.
-CENTRES = 256
-#: Nodes in a block, about, whose sets a task may hold at once.
-BLOCK_NODES = 250
-#: Bands whose buckets are compared before all others.
-FIRST_BANDS = 4
+#: Hashes of a candidate group, about, that a task holds at once.
+PART_HASHES = 1 << 20
+#: Central documents that go to each part of a larger group, at most.
+CENTRES = 16
 
 _random = np.random.default_rng(9)
 #: In which order an empty bin (row) looks for a full one (column).
@@ -88,61 +90,136 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
     return settled(found.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``node, hashes``: the full sets of the ``wanted`` nodes, from a text with their text_md5."""
-    if wanted.count() * 64 <= BROADCAST_BYTES:
-        wanted = F.broadcast(wanted)
-    texts = docs.select(text_bytes().alias("text")).withColumn("text_md5", F.md5("text")).join(wanted, "text_md5")
+def connecting_links(sets: list[np.ndarray], labels: np.ndarray, apart: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links (as positions) between similar ``sets`` that connect different ``labels``, without spare ones.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Pairs without a set that is ``apart`` are left out.
+    """
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(sizes, kind="stable")
+    _, words, uses = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True, return_counts=True)
+    # A set needs most of its hashes in other sets to be similar to any.
+    shared = uses[words] > 1
+    held = np.add.reduceat(shared, np.cumsum(sizes[order]) - sizes[order], dtype=np.int64)
+    hopeful = 100 * held >= percent * sizes[order]
+    words = words[shared & np.repeat(hopeful, sizes[order])]
+    order, held = order[hopeful], held[hopeful]
+    sizes, labels, apart = sizes[order], labels[order], apart[order]
+    starts = np.concatenate([[0], np.cumsum(held)])
+    ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
+    own, links = np.zeros(len(uses), np.uint8), []
+    for k, end in enumerate(ends):
+        others = k + 1 + np.flatnonzero((labels[k + 1 : end] != labels[k]) & (apart[k + 1 : end] | apart[k]))
+        if not len(others):
+            continue
+        mine = words[starts[k] : starts[k + 1]]
+        own[mine] = 1
+        if 8 * len(others) > end - k:
+            found = own[words[starts[k + 1] : starts[end]]]
+            common = np.add.reduceat(found, starts[k + 1 : end] - starts[k + 1], dtype=np.int64)[others - k - 1]
+        else:
+            common = np.array([np.count_nonzero(own[words[starts[j] : starts[j + 1]]]) for j in others])
+        own[mine] = 0
+        for j in others[100 * common >= percent * (sizes[k] + sizes[others] - common)]:
+            if labels[j] != labels[k]:
+                labels[labels == labels[j]] = labels[k]
+                links.append((order[k], order[j]))
+    return links
+
+
+def _links(docs: DataFrame, dealt: DataFrame, percent: int, width: int) -> DataFrame:
+    """``a, b``: links that connect nodes with different labels.
+
+    ``dealt`` has ``text_md5, node, label, apart, places`` for each node; the node's full set goes
+    to each of its places and is compared with the others there.
+    """
+    if dealt.count() * 96 <= BROADCAST_BYTES:
+        dealt = F.broadcast(dealt)
+    texts = docs.select(text_bytes().alias("text")).withColumn("text_md5", F.md5("text")).join(dealt, "text_md5")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies of a text
         for batch in batches:
-            seen: dict[int, np.ndarray] = {}
-            for node, text in zip(batch.column("node").to_pylist(), batch.column("text"), strict=True):
+            new, sets = [], []
+            for k, node in enumerate(batch.column("node").to_pylist()):
                 if node not in seen:
-                    seen[node] = shingles(text.as_py(), width).view(np.int64)
-            ends = np.cumsum([0, *map(len, seen.values())]).astype(np.int32)
-            hashes = np.concatenate([np.zeros(0, np.int64), *seen.values()])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(seen), pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes))],
-                ["node", "hashes"],
-            )
+                    seen.add(node)
+                    new.append(k)
+                    sets.append(shingles(batch.column("text")[k].as_py(), width).view(np.int64))
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            hashes = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))
+            rest = batch.select(["node", "label", "apart", "places"]).take(pa.array(new, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*rest.columns, hashes], ["node", "label", "apart", "places", "hashes"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, held = None, {}
+
+        def links() -> pa.RecordBatch:
+            nodes, found = list(held), []
+            if len(nodes) > 1:
+                labels, apart, sets = zip(*held.values())
+                found = connecting_links(list(sets), np.array(labels), np.array(apart), percent)
+            return pa.RecordBatch.from_arrays([pa.array([nodes[e[k]] for e in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("place", "node", "label", "apart"))
+            for place, node, label, apart, hashes in zip(*columns, batch.column("hashes"), strict=True):
+                if place != at:
+                    yield links()
+                    at, held = place, {}
+                held[node] = label, apart, hashes.values.to_numpy()
+        yield links()
+
+    sets = texts.select("text", "node", "label", "apart", "places").mapInArrow(
+        read, "node long, label long, apart boolean, places array<long>, hashes array<long>"
+    )
+    placed = sets.select(F.explode("places").alias("place"), "node", "label", "apart", "hashes")
+    return settled(placed.repartition("place").sortWithinPartitions("place").mapInArrow(compare, "a long, b long"))
 
-    return texts.select("node", "text").mapInArrow(run, "node long, hashes array<long>").dropDuplicates(["node"])
 
+def _place(*parts: Column | str) -> Column:
+    return F.xxhash64("region", *parts)
 
-def _links(sets: DataFrame, pairs: DataFrame, percent: int, blocks: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose full sets are similar enough.
 
-    Nodes are dealt out over ``blocks``, and pairs over pairs of blocks. Each of these gets a set
-    once, however many of its pairs need it, so a centre's set isn't repeated for each partner.
-    """
-    first, second = (F.pmod(F.xxhash64(c), F.lit(blocks)) for c in ("a", "b"))
-    dealt = pairs.select((first * blocks + second).alias("block"), "a", "b")
-    needed = dealt.select("block", F.col("a").alias("node")).union(dealt.select("block", "b")).distinct()
-    if pairs.count() * 128 <= BROADCAST_BYTES:
-        needed = F.broadcast(needed)
-    held = sets.join(needed, "node").select("block", F.col("node").alias("a"), F.lit(None).cast("long").alias("b"), "hashes")
-    rows = held.unionByName(dealt.withColumn("hashes", F.lit(None).cast("array<long>")))
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, own = None, {}
-        for batch in batches:
-            linked = []
-            columns = (batch.column(c).to_pylist() for c in ("block", "a", "b"))
-            for at, a, b, hashes in zip(*columns, batch.column("hashes"), strict=True):
-                if at != block:
-                    block, own = at, {}
-                if b is None:
-                    own[a] = hashes.values.to_numpy()
-                    continue
-                common = len(np.intersect1d(own[a], own[b], assume_unique=True))
-                if 100 * common >= percent * (len(own[a]) + len(own[b]) - common):
-                    linked.append((a, b))
-            ends = np.array(linked, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
-
-    ordered = rows.repartition("block").sortWithinPartitions("block", F.col("b").asc_nulls_first())
-    return settled(ordered.mapInArrow(confirm, "a long, b long"))
+def _part(parts: Column | str) -> Column:
+    return F.pmod(F.xxhash64("node"), parts)
+
+
+def _each(parts: str, place: Callable[[Column], Column]) -> Column:
+    return F.transform(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1), place)
+
+
+def _connected(docs: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
+    """``node, root`` for each of the ``nodes`` that links connect with a lesser one, the ``root``."""
+    members = nodes.select("node", F.posexplode("bands").alias("band", "hash")).select("node", F.xxhash64("band", "hash").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("size")).filter("size > 1")
+    # A document in many large buckets is near the middle of its group, and links most as a centre.
+    stars = settled(members.join(buckets, "bucket").groupBy("node", "least").agg(F.sum(F.log2("size")).alias("central")))
+    regions = components(stars.select(F.col("node").alias("a"), F.col("least").alias("b"))).withColumnRenamed("root", "region")
+    central = stars.groupBy("node").agg(F.sum("central").alias("central"))
+    found = nodes.select("node", "n", "text_md5").join(central, "node").join(regions, "node", "left")
+    found = settled(found.withColumn("region", F.coalesce("region", "node")))
+    parts = F.ceil(F.sum("n") / PART_HASHES)
+    large = settled(found.groupBy("region").agg(parts.alias("parts")).filter("parts > 1"))
+    centres = found.join(large, "region", "left_semi").groupBy("region", F.pmod(F.hash("node"), F.lit(CENTRES)).alias("slot")).agg(
+        F.max_by("node", F.struct("central", "node")).alias("node")
+    ).select("node", F.lit(True).alias("centre"))
+    dealt = found.join(large, "region", "left").join(centres, "node", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    places = F.when(F.col("centre"), _each("parts", lambda k: _place(k))).otherwise(F.array(_place(_part("parts"))))
+    alone = dealt.select("text_md5", "node", F.col("node").alias("label"), F.lit(True).alias("apart"), places.alias("places"))
+    links = _links(docs, settled(alone), percent, width)
+    roots = components(links)
+    if large.isEmpty():
+        return roots
+
+    rooted = found.join(large, "region").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    main = rooted.groupBy("region", "root").count().groupBy("region").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+    rooted = settled(rooted.join(main, "region").withColumn("apart", F.col("root") != F.col("main")))
+    stray = rooted.filter("apart").groupBy("region").agg(parts.alias("stray_parts"))
+    everywhere = F.when(F.col("apart"), _each("parts", lambda k: _place(_part("stray_parts"), k))).otherwise(F.array().cast("array<long>"))
+    places = F.array_union(_each("stray_parts", lambda k: _place(k, _part("parts"))), everywhere)
+    dealt = settled(rooted.join(stray, "region").select("text_md5", "node", F.col("root").alias("label"), "apart", places.alias("places")))
+    return roots if dealt.isEmpty() else components(links.unionByName(_links(docs, dealt, percent, width)))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -160,47 +237,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, width
             F.any_value("text_md5").alias("text_md5"), F.any_value("bands").alias("bands"),
         )
     )
-    members = nodes.select("node", "n", F.posexplode("bands").alias("band", "hash"))
-    members = members.select("node", "n", "band", F.xxhash64("band", "hash").alias("bucket"), F.col("node").alias("root"))
-    shared = members.groupBy("bucket").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.floor(16 * F.log2(F.count("*"))).alias("weight")
-    ).filter("low != high")
-    every = settled(members.join(shared.select("bucket", "weight"), "bucket"))
-    # A document in many large buckets is near the middle of its group, and links most as a centre.
-    central = settled(every.groupBy("node").agg(F.sum("weight").alias("central")))
-    every = settled(every.drop("weight").join(central, "node"))
-    sets = settled(_sets(docs, settled(nodes.join(central, "node", "left_semi").select("node", "text_md5")), width))
-    blocks = central.count() // BLOCK_NODES + 1
-
-    # A few bands and one centre link most of a large group of copies, whose other buckets then need no pairs.
-    stars = every.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    members, slots = every.filter(F.col("band") < FIRST_BANDS), 0
-    while not every.isEmpty():
-        # What is not linked yet comes first.
-        centres = members.groupBy("bucket", F.pmod(F.hash("node"), F.lit(max(1, slots))).alias("slot")).agg(
-            F.max(F.struct((F.col("root") == F.col("node")).alias("alone"), "central", "node", "root", "n")).alias("centre")
-        ).groupBy("bucket").agg(F.collect_list("centre").alias("centres"))
-        with_centres = members.join(centres, "bucket")
-        close = 100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n")
-        pairs = (
-            with_centres.withColumn("centre", F.explode("centres"))
-            .filter((F.col("root") != F.col("centre.root")) & close)
-            .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
-        )
-        found = _links(sets, settled(pairs), percent, blocks)
-        if not found.isEmpty():
-            stars = components(stars.unionByName(found)).select(F.col("node").alias("a"), F.col("root").alias("b"))
-        roots = stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        left = with_centres.filter(~F.array_contains("centres.node", F.col("node"))) if slots else every
-        left = left.select("node", "n", "central", "bucket")
-        left = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-        members = settled(left.join(mixed.select("bucket"), "bucket", "left_semi").select("node", "n", "central", "bucket", "root"))
-        if members.isEmpty():
-            break
-        slots = min(16 * slots, CENTRES) or 1
-
-    roots = stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    roots = _connected(docs, nodes, percent, width)
     grouped = nodes.select("set_id", "node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
     groups = grouped.join(least, "root").select("set_id", "root", "component_id")
