@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slicewise.operators import (
     approx,
     cleaning,
+    dependencies,
     ingredients,
     insights,
     loyalty,
@@ -28,6 +29,7 @@ from slicewise.operators import (
     ratings,
     requests,
     runners,
+    sequences,
     shifts,
 )
 from slicewise.plans.workload import Workload
@@ -441,3 +443,13 @@ def volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def restock_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.restock_plan(ingredient_demand_by_day(spark, source_dir))
+
+
+def repeat_order_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.repeat_order_sequences(Workload(spark, source_dir).raw("customer_orders"))
+
+
+def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Workload(spark, source_dir)
+    names = ("customer_orders", "runner_orders", "runner_rating", "rating_submissions", "delivery_fixes", "runner_shifts")
+    return dependencies.column_dependencies({name: w.raw(name) for name in names})
