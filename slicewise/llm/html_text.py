@@ -27,7 +27,7 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|style|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=[\s/]|$)", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content isn't text for readers; no tags count before their end.
-_RAW = frozenset("script style title textarea noscript template iframe svg math object select".split())
+_RAW = frozenset("script style title textarea noscript template iframe svg object select".split())
 _BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
     " form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot"
@@ -35,9 +35,10 @@ _BLOCK = frozenset(
 )
 _DROPPED = frozenset("head nav aside footer menu dialog button fieldset".split())
 _DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
-#: Whole classes and ids that tell what a block is for. As parts of longer names they often mean something else.
+#: Classes and ids that tell what a block is for, whole or before a hyphen, as in comment-list. Behind one they often
+#: mean something else, as in has-sidebar.
 _DROPPED_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus"
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies disqus"
     " footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies"
     " respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
@@ -70,11 +71,15 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
         elif text and not named and not dropped:
             found.append((path, text, article))
 
-    while tag := _TAG.search(html, at):
+    # Behind the last ">" no tag ends, so none is looked for: many open ones would each be read to the end.
+    last = html.rfind(">") + 1
+    while tag := _TAG.search(html, at, last):
         if not stack[-1][2]:
             pieces.append(html[at : tag.start()])
         at = tag.end()
         if tag[2] is None:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                at = len(html)
             continue
         name = tag[2].lower()
         if name == "br":
@@ -107,7 +112,7 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
                 dropped = named = False
             stack.append((name, f"{path}/{name}{style}" if name in _BLOCK else path, dropped, article, named))
     if not stack[-1][2]:
-        pieces.append(html[at:])
+        pieces.append(html[at:].partition("<!--")[0])
     end_block()
     if doubtful and not any(article for _, _, article in found):
         for place, block in reversed(doubtful):
@@ -122,7 +127,7 @@ def _style(attributes: str) -> tuple[str, frozenset[str], bool]:
     for m in _ATTRIBUTE.finditer(attributes):
         kind, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
         if kind in ("class", "id"):
-            names.update(value.split())
+            names.update(value.split(), (n.partition("-")[0] for n in value.split() if n.partition("-")[0] in _DROPPED_NAMES))
             look += f".{value}" if kind == "class" else ""
         elif kind == "role":
             names.update({"nav"} if value in _DROPPED_ROLES else ())
@@ -134,12 +139,13 @@ def _style(attributes: str) -> tuple[str, frozenset[str], bool]:
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """The page's main text without branches of the site's ``template``; blocks are parted by an empty line.
 
-    Where there are articles only they count.
+    Where articles hold at least half of the text only they count; else they are teasers beside it.
     """
-    found = blocks(html)
-    if any(article for _, _, article in found):
-        found = [b for b in found if b[2]]
-    return "\n\n".join(text for path, text, _ in found if not template or _key(path) not in template)
+    found = [b for b in blocks(html) if not template or _key(b[0]) not in template]
+    inside = sum(len(text) for _, text, article in found if article)
+    if 2 * inside >= sum(len(text) for _, text, _ in found):
+        found = [b for b in found if b[2]] or found
+    return "\n\n".join(text for _, text, _ in found)
 
 
 def _pages(pages: DataFrame) -> DataFrame:
