@@ -91,3 +91,19 @@ def test_dependencies_with_nulls_and_repeated_rows(spark):
     once = dependencies.table_dependencies("t", table, 0.2)
     assert [(by, to, 2 * n, 2 * rows) for _, by, to, n, rows in once] == [(by, to, n, rows) for _, by, to, n, rows in twice]
     assert dependencies.column_dependencies({"t": table.limit(0)}).count() == 0
+
+
+def test_large_tables_count_all_rows_only_for_what_a_part_does_not_rule_out(spark, monkeypatch):
+    rows = [(k, k // 2, k % 7 or None, f"t{k // 2 % 50}", k % 90 == 0) for k in range(2000)]
+    table = spark.createDataFrame(rows, "a long, b long, c int, d string, e boolean")
+    whole, counted = dependencies._violations, []
+
+    def violations(part, wanted):
+        counted.append((part.count(), len(wanted)))
+        return whole(part, wanted)
+
+    monkeypatch.setattr(dependencies, "_violations", violations)
+    found = dependencies.table_dependencies("t", table, at_once=0)
+    assert {(tuple(by), c): n for _, by, c, n, _ in found} == all_pairs(table.columns, rows, 0.01)
+    asked = [n for size, n in counted if size == len(rows)]
+    assert len(asked) == 2 and asked[0] < 5 * 4
