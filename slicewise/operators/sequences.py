@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +60,9 @@ def repeat_order_sequences(lines: DataFrame, min_support: float = MIN_SUPPORT) -
     ids = sorted(r.sequence[0] for r in found.collect())
     result = found.limit(0)
     if ids:
-        following = checkpointed(_next_times(orders, ids))
+        # Dealt out once by the columns of the joins below, which then move only the ends.
+        following = _next_times(orders, ids).repartition("customer_id", "time").persist(StorageLevel.DISK_ONLY)
+        following.count()  # how the rows lie is only known once they are stored
         known = F.array(*map(F.lit, ids))
     while not found.isEmpty():
         ends = checkpointed(ends.join(found.select("sequence"), "sequence", "left_semi"))
@@ -72,4 +75,6 @@ def repeat_order_sequences(lines: DataFrame, min_support: float = MIN_SUPPORT) -
         ends = grown.join(tails, F.slice("sequence", 2, F.size("sequence") - 1) == F.col("tail"), "left_semi")
         found = frequent(ends)
         result = result.unionByName(found)
+    if ids:
+        following.unpersist()
     return result.withColumn("support", F.col("support_count") / F.lit(customers))

@@ -1,6 +1,7 @@
 """Order sequences and column dependencies against plain searches."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -55,6 +56,30 @@ def test_orders_of_one_time_do_not_follow_each_other(spark):
     assert sequences.repeat_order_sequences(lines.limit(0)).count() == 0
 
 
+def test_longer_sequences_do_not_move_all_orders_again(spark, monkeypatch):
+    at = [dt.datetime(2022, 1, day) for day in (1, 2, 3)]
+    lines = spark.createDataFrame(
+        [(k, 1, k, t) for k, t in enumerate(at)], "order_id long, customer_id long, pizza_id int, order_time timestamp_ntz"
+    )
+    keep, plans = sequences.checkpointed, []
+
+    def checkpointed(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(sequences, "checkpointed", checkpointed)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        found = {tuple(r.sequence) for r in sequences.repeat_order_sequences(lines).collect()}
+    finally:
+        spark.conf.set(threshold, before)
+    assert found == {(0, 1), (0, 2), (1, 2), (0, 1, 2)}
+    moved = [len(re.findall(r"Exchange hashpartitioning\(customer_id#\w+, time#\w+, \d+\), ENSURE_REQ", p)) for p in plans if "posexplode" in p]
+    assert moved and set(moved) == {1}
+
+
 def all_pairs(columns, rows, max_share):
     """Every dependency, from the rows that agree in each set of one or two columns."""
     found = {}
