@@ -20,6 +20,9 @@ BLANKS = r"[\x20\x09-\x0D]+"
 #: Bytes up to which a table is sent to every executor instead of being shuffled.
 BROADCAST_BYTES = 16 << 20
 
+#: Rows that a task turns into Python objects at once. Arrow batches of long texts are much larger.
+READ_ROWS = 256
+
 
 _shared: set[str] = set()
 
@@ -90,18 +93,25 @@ def join_small(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(right, same, "left").drop(*(f"_{k}" for k in keys))
 
 
+def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``READ_ROWS`` at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, READ_ROWS):
+            yield batch.slice(at, READ_ROWS)
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[tuple]], schema: str,
              batch_rows: int = 4096) -> DataFrame:
     """Runs ``rows`` over each partition, from columns as lists to tuples in the order of ``schema``.
 
-    ``rows`` gets an iterator of ``{column: list}``, one for each Arrow batch, and yields
+    ``rows`` gets an iterator of ``{column: list}``, each of at most ``READ_ROWS`` rows, and yields
     result tuples, which are sent back in batches of at most ``batch_rows``.
     """
     arrow = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        for row in rows({n: b.column(n).to_pylist() for n in b.schema.names} for b in batches):
+        for row in rows({n: b.column(n).to_pylist() for n in b.schema.names} for b in small_parts(batches)):
             held.append(row)
             if len(held) >= batch_rows:
                 yield _batch(held, arrow)

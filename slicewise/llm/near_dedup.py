@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.llm.common import BROADCAST_BYTES, map_rows, settled, text_bytes
+from slicewise.llm.common import BROADCAST_BYTES, map_rows, settled, small_parts, text_bytes
 from slicewise.llm.components import components
 from slicewise.llm.words import mix, run_hashes, word_hashes
 
@@ -139,7 +139,7 @@ def _links(docs: DataFrame, dealt: DataFrame, percent: int, width: int) -> DataF
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies of a text
-        for batch in batches:
+        for batch in small_parts(batches):
             new, sets = [], []
             for k, node in enumerate(batch.column("node").to_pylist()):
                 if node not in seen:

@@ -108,7 +108,7 @@ def packed_pieces(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIER
                 for key, start, ids in sequence:
                     doc = docs[key]
                     yield (doc[0], start, len(ids), zlib.crc32(ids.tobytes()), doc[1], base + sequences, offset,
-                           tier, step, *([ids.tolist()] if with_ids else []))
+                           tier, step, *([ids.view("<i4")] if with_ids else []))
                     offset += len(ids)
                     doc[2] -= len(ids)
                     if not doc[2]:
