@@ -10,7 +10,7 @@ results in changelog tables, both under the shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slicewise.functions.lookup import bounded_broadcast
@@ -210,15 +210,27 @@ def cancellation_alerts(deliveries: DataFrame, threshold: float) -> DataFrame:
         F.count("*").alias("orders"), F.count("cancellation").alias("cancelled")
     )
 
-    def windows(rows: DataFrame, scope: str, runner, length: str) -> DataFrame:
-        return rows.groupBy(runner.alias("runner_id"), F.window("hour", length, "1 hour").alias("w")).agg(
-            F.sum("orders").alias("orders"), F.sum("cancelled").alias("cancelled")
-        ).select(F.lit(scope).alias("scope"), "runner_id", F.col("w.start").alias("window_start"),
-                 F.col("w.end").alias("window_end"), "orders", "cancelled")
-
-    both = windows(hourly.where("runner_id IS NOT NULL"), "runner", F.col("runner_id"), "24 hours").union(
-        windows(hourly, "hour", F.lit(None).cast("bigint"), "1 hour")
+    # Each runner's hours lie together, with those of the day that follows; only the hourly counts are moved.
+    runner = Window.partitionBy("runner_id").orderBy("hour")
+    day = F.expr(
+        "collect_list(struct(hour, orders, cancelled)) OVER (PARTITION BY runner_id ORDER BY hour"
+        " RANGE BETWEEN CURRENT ROW AND INTERVAL '23' HOUR FOLLOWING)"
     )
+    # A window belongs to its first hour with orders, so none is made twice.
+    starts = F.expr("sequence(greatest(before + INTERVAL '1' HOUR, hour - INTERVAL '23' HOUR), hour, INTERVAL '1' HOUR)")
+    days = hourly.select("runner_id", "hour", F.lag("hour").over(runner).alias("before"), day.alias("day")).select(
+        "runner_id", "day", F.explode(F.when(F.col("runner_id").isNotNull(), starts)).alias("window_start")
+    ).withColumn("window_end", F.expr("window_start + INTERVAL '24' HOUR"))
+
+    def total(column: str) -> Column:
+        return F.expr(f"aggregate(filter(day, h -> h.hour < window_end), 0L, (n, h) -> n + h.{column})").alias(column)
+
+    hours = hourly.groupBy("hour").agg(F.sum("orders").alias("orders"), F.sum("cancelled").alias("cancelled"))
+    both = days.select(
+        F.lit("runner").alias("scope"), "runner_id", "window_start", "window_end", total("orders"), total("cancelled")
+    ).union(hours.select(
+        F.lit("hour"), F.lit(None).cast("bigint"), "hour", F.expr("hour + INTERVAL '1' HOUR"), "orders", "cancelled"
+    ))
     return both.withColumn("cancelled_share", F.col("cancelled") / F.col("orders")).where(F.col("cancelled_share") > threshold)
 
 

@@ -68,3 +68,14 @@ def test_restart_gives_the_same_result(spark, shuffled_source, odd_dir, name):
     fn, sql = CASES[name]
     fn(spark, shuffled_source, max_files=1).collect()
     assert_matches(fn(spark, shuffled_source, max_files=1), sql, odd_dir)
+
+
+def test_alerts_move_hourly_counts_and_no_windows(spark):
+    # Made-up deliveries: two runners, hours a few apart.
+    deliveries = spark.range(50).selectExpr(
+        "id % 2 AS runner_id", "if(id % 3 = 0, 'cancelled', NULL) AS cancellation",
+        "timestamp_ntz'2021-01-01 00:30:00' + make_dt_interval(0, cast(id * 5 AS int)) AS order_start",
+    )
+    plan = sj.cancellation_alerts(deliveries, 0.25)._jdf.queryExecution().executedPlan().toString()
+    moved = plan[plan.index("Exchange"):]
+    assert "Generate" in plan and "Generate" not in moved and "Expand" not in moved
