@@ -154,6 +154,18 @@ DELIVERY_SCHEMA = (
     "cancellation string"
 )
 
+#: Batches of more orders than this are dealt out over enough tasks for none to hold more than ORDERS_PER_TASK.
+LARGE_BATCH_ORDERS, ORDERS_PER_TASK = 1_000_000, 250_000
+
+
+def _dealt_out(orders: DataFrame) -> DataFrame:
+    """The touched ``orders``, ready to be joined with the tables: in large batches tasks become more, not larger."""
+    count = orders.count()
+    if count <= LARGE_BATCH_ORDERS:
+        return bounded_broadcast(orders)
+    usual = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return orders.repartition(max(usual, -(-count // ORDERS_PER_TASK)), "order_id")
+
 
 def _current_deliveries(spark: SparkSession, source_dir: str, max_files: int) -> DataFrame:
     """Clean deliveries with ``order_start``, kept up to date as log rows, corrections and lines stream in.
@@ -166,7 +178,7 @@ def _current_deliveries(spark: SparkSession, source_dir: str, max_files: int) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where("order_id IS NOT NULL").distinct(), f"{base}/touched", batch_id)
         touched = read_batches(spark, f"{base}/touched", "order_id bigint").where(F.col("batch_id") == batch_id)
-        touched = bounded_broadcast(touched.select("order_id"))
+        touched = _dealt_out(touched.select("order_id"))
         w = Workload(spark, source_dir)  # lists the files anew, so it has all rows of the batch
         log, fixes, lines = (
             df.join(touched, "order_id", "left_semi") for df in (w.raw("runner_orders"), w.raw("delivery_fixes"), w.lines)

@@ -79,3 +79,13 @@ def test_alerts_move_hourly_counts_and_no_windows(spark):
     plan = sj.cancellation_alerts(deliveries, 0.25)._jdf.queryExecution().executedPlan().toString()
     moved = plan[plan.index("Exchange"):]
     assert "Generate" in plan and "Generate" not in moved and "Expand" not in moved
+
+
+def test_large_batches_get_more_tasks(spark, shuffled_source, odd_dir, monkeypatch):
+    monkeypatch.setattr(sj, "LARGE_BATCH_ORDERS", 10)
+    monkeypatch.setattr(sj, "ORDERS_PER_TASK", 20)
+    orders = spark.range(5000).withColumnRenamed("id", "order_id")
+    assert sj._dealt_out(orders).rdd.getNumPartitions() >= 250
+    monkeypatch.setattr(sj, "ORDERS_PER_TASK", 1000)
+    monkeypatch.setattr(sj, "stream_dir", lambda spark, source, name: f"{tempfile.mkdtemp(prefix='slicewise-stream-')}/{name}")
+    assert_matches(sj._current_deliveries(spark, shuffled_source, 64).drop("order_start"), sj.STREAM_FIX_MERGE_SQL, odd_dir)
