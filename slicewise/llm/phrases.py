@@ -3,17 +3,22 @@
 Phrases are found as SON does it (Savasere, Omiecinski and Navathe, 1995). Documents are dealt out
 over a few shards. A phrase that reaches the support in the whole corpus reaches a proportional part
 of it in some shard, so each shard is mined completely at its part, and the union of what is
-frequent in any shard holds every phrase wanted. These are then counted in all documents.
+frequent in any shard holds every phrase wanted. Shards count phrases by 64-bit hashes, and the sum
+over the shards is a phrase's count in all documents.
+
+Its words are then read from one block of neighbouring ids that has it, which differs from phrase to
+phrase. So each is passed on by the few tasks that hold this block, whatever the size of the corpus.
 
 A shard is spread over many tasks like any Spark table. There are only a few, whatever the size
 of the corpus, since a share of the support must stay well above one to leave anything out.
 Tasks get sets of hashes as tables of bits of a fixed size. A full table lets more phrases
-through, which are then counted and fall below the support; it never loses one.
+through, which fall below the support or have no count; it never loses one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +36,14 @@ TOP = 2000
 #: A phrase goes if a longer one has at least this share, in percent, of its occurrences.
 COVERED_PERCENT = 80
 SHARDS = 6
-#: Neighbouring ids that go to one shard. They mostly lie in one task, which then counts a phrase once.
+#: Neighbouring ids that make a block, which goes to one shard. They mostly lie in one task, which then counts a phrase once.
 SHARD_IDS = 1 << 14
 #: Bits of a set that tasks get, at most: 16 MB. Smaller sets take up to 64 bits for each member.
 SET_BITS, FREE_BITS = 1 << 27, 64
 #: Bytes of text whose words are held as arrays at once; texts without breaks may make it more.
 BLOCK_BYTES = 2 << 20
-#: Occurrences that a task counts, and distinct phrases that it holds, before it passes them on.
-HELD_PHRASES, HELD_NAMES = 1 << 22, 1 << 19
+#: Occurrences that a task counts before it passes them on, and hashes of phrases that it remembers to have spelt.
+HELD_PHRASES = 1 << 22
 #: Parts in which the phrases of a language are ranked before the best of each are ranked together.
 RANK_PARTS = 64
 
@@ -128,10 +133,10 @@ def _by_key(batch: pa.RecordBatch, *keys: str) -> Iterator[tuple[tuple, list[byt
         yield from texts.items()
 
 
-def _mined(texts: DataFrame, sets: list[Broadcast], support: int) -> DataFrame:
-    """``hash``: runs of one word more than the last of ``sets`` holds that reach what they need in some shard.
+def _mined(texts: DataFrame, sets: list[Broadcast], support: int, shards: int) -> DataFrame:
+    """``hash, f, place``: runs of one word more than the last of ``sets`` holds that occur ``support`` times.
 
-    Those that the shards' counts already show to miss the ``support`` are left out.
+    ``f`` counts all occurrences; ``place`` is the least of hash ^ block for blocks that have the run.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,29 +144,33 @@ def _mined(texts: DataFrame, sets: list[Broadcast], support: int) -> DataFrame:
         size = 0
 
         def counts() -> Iterator[pa.RecordBatch]:
-            for (shard, need), found in held.items():
-                keys, n = np.unique(np.concatenate(found), return_counts=True)
-                columns = [np.full(len(keys), shard, np.int32), keys.view(np.int64), np.full(len(keys), need, np.int64), n]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["shard", "hash", "need", "n"])
+            for (_, need), found in held.items():
+                blocks, hashes = zip(*found)
+                keys, first, n = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+                block = np.array(blocks, np.int64)[np.searchsorted(np.cumsum([len(h) for h in hashes]), first, side="right")]
+                columns = [block, keys.view(np.int64), np.full(len(keys), need, np.int64), n]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["block", "hash", "need", "n"])
 
         known = [s.value for s in sets]
         for batch in batches:
-            for (shard, need, lang), found in _by_key(batch, "shard", "need", "lang"):
+            for (number, need, lang), found in _by_key(batch, "block", "need", "lang"):
                 for block in _blocks(found):
                     *_, (_, hashes) = block.runs(lang, known, len(known) + 1)
-                    held.setdefault((shard, need), []).append(hashes)
+                    held.setdefault((number % shards, need), []).append((number, hashes))
                     size += len(hashes)
                     if size > HELD_PHRASES:
                         yield from counts()
                         held, size = {}, 0
         yield from counts()
 
-    found = texts.mapInArrow(run, "shard int, hash long, need long, n long")
+    found = texts.mapInArrow(run, "block long, hash long, need long, n long")
     # Dealt out by hash alone, so that the shards' counts need no other shuffle to be added up.
-    shards = found.repartition("hash").groupBy("shard", "hash").agg(F.max("need").alias("need"), F.sum("n").alias("n"))
-    return shards.groupBy("hash").agg(F.max(F.col("n") >= F.col("need")).alias("local"), F.sum("n").alias("n")).filter(
-        F.col("local") & (F.col("n") >= support)
+    counts = found.repartition("hash").groupBy(F.pmod("block", F.lit(shards)).alias("shard"), "hash").agg(
+        F.max("need").alias("need"), F.sum("n").alias("n"), F.min(F.col("hash").bitwiseXOR(F.col("block"))).alias("place")
     )
+    return counts.groupBy("hash").agg(
+        F.max(F.col("n") >= F.col("need")).alias("local"), F.sum("n").alias("f"), F.min("place").alias("place")
+    ).filter(F.col("local") & (F.col("f") >= support)).drop("local")
 
 
 def _sizes(texts: DataFrame) -> DataFrame:
@@ -177,6 +186,32 @@ def _sizes(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "shard int, lang string, n long").groupBy("shard", "lang").agg(F.sum("n").alias("shard_words"))
 
 
+def _spelt(texts: DataFrame, sets: list[Broadcast], places: Broadcast) -> DataFrame:
+    """``lang, phrase, hash``: the words of phrases in ``sets``, each from the block for which ``places`` has it.
+
+    Tasks that share a block may repeat each other's phrases.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, spelt = [s.value for s in sets], np.zeros(0, np.uint64)
+        for batch in batches:
+            for (number, lang), found in _by_key(batch, "block", "lang"):
+                for block in _blocks(found):
+                    runs = list(block.runs(lang, known, len(known)))
+                    lengths = np.repeat(np.arange(1, len(known) + 1), [len(at) for at, _ in runs])
+                    at, hashes = (np.concatenate(side) for side in zip(*runs))
+                    here = np.flatnonzero(_in(places.value, hashes ^ np.int64(number).view(np.uint64)))
+                    new, first = np.unique(hashes[here], return_index=True)
+                    unseen = ~np.isin(new, spelt, assume_unique=True)
+                    new, first = new[unseen], here[first[unseen]]
+                    phrases = [block.phrase(at[k], lengths[k]) for k in first]
+                    columns = [pa.array([lang] * len(new), pa.string()), pa.array(phrases, pa.string()), pa.array(new.view(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "hash"])
+                    spelt = np.concatenate([spelt, new]) if len(spelt) < HELD_PHRASES else new
+
+    return texts.mapInArrow(spell, "lang string, phrase string, hash long")
+
+
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST, shards: int = SHARDS,
                      set_bits: int = SET_BITS) -> DataFrame:
     """``lang, phrase, words, f, n``: all phrases of 1 to ``longest`` words that occur ``support`` times or more.
@@ -187,9 +222,9 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(
-        F.coalesce(F.pmod(F.floor(F.col("doc_id").cast("long") / SHARD_IDS), F.lit(shards)), F.lit(0)).cast("int").alias("shard"),
+        F.coalesce(F.floor(F.col("doc_id").cast("long") / SHARD_IDS), F.lit(0)).cast("long").alias("block"),
         F.coalesce("lang", F.lit("und")).alias("lang"), text_bytes().alias("text"),
-    )
+    ).withColumn("shard", F.pmod("block", F.lit(shards)).cast("int"))
     sizes = settled(_sizes(texts))
     totals = settled(sizes.groupBy("lang").agg(F.sum("shard_words").alias("n")))
     # The shard's part of the support: what a phrase needs there at least, if it is to reach the whole.
@@ -199,39 +234,14 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
 
     # Longer phrases are mined in turn, as they need both of their shorter parts.
     sets: list[Broadcast] = []
+    mined: list[DataFrame] = []
     for _ in range(longest):
-        sets.append(context.broadcast(_hash_set(_mined(shared, sets, support), set_bits)))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, tuple] = {}
-
-        def counts() -> Iterator[pa.RecordBatch]:
-            for lang, (keys, n, names) in held.items():
-                phrases = [names[k] for k in keys.tolist()]
-                columns = [pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.string()), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f"])
-
-        known = [s.value for s in sets]
-        for batch in batches:
-            for (lang,), found in _by_key(batch, "lang"):
-                for block in _blocks(found):
-                    keys, n, names = held.get(lang, (np.zeros(0, np.uint64), np.zeros(0, np.int64), {}))
-                    runs = list(block.runs(lang, known, longest))
-                    lengths = np.repeat(np.arange(1, longest + 1), [len(at) for at, _ in runs])
-                    at, hashes = (np.concatenate(side) for side in zip(*runs))
-                    new, first, times = np.unique(hashes, return_index=True, return_counts=True)
-                    for k in np.flatnonzero(~np.isin(new, keys, assume_unique=True)):
-                        names[int(new[k])] = block.phrase(at[first[k]], lengths[first[k]])
-                    keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
-                    n = np.bincount(place, np.concatenate([n, times]), len(keys)).astype(np.int64)
-                    held[lang] = keys, n, names
-                    if sum(len(k) for k, _, _ in held.values()) > HELD_NAMES:
-                        yield from counts()
-                        held = {}
-        yield from counts()
-
-    counted = texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, f long")
-    frequent = counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).filter(F.col("f") >= support)
+        mined.append(settled(_mined(shared, sets, support, shards)))
+        sets.append(context.broadcast(_hash_set(mined[-1], set_bits)))
+    counts = reduce(DataFrame.unionByName, mined)
+    places = context.broadcast(_hash_set(counts.select(F.col("place").alias("hash")), set_bits))
+    # Dealt out by hash alone, so that the join needs no other shuffle.
+    frequent = _spelt(texts, sets, places).repartition("hash").distinct().join(counts.select("hash", "f"), "hash")
     frequent = frequent.withColumn("words", F.size(F.split("phrase", " ")))
     return join_small(frequent, totals, ["lang"]).select("lang", "phrase", "words", "f", "n")
 

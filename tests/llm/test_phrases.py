@@ -62,3 +62,16 @@ def test_collocations_match_a_count_of_all_phrases(spark, monkeypatch, options):
 def test_no_documents_have_no_collocations(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert phrases.collocations(docs).count() == 0
+
+
+def test_tasks_do_not_all_pass_on_the_same_phrases(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_IDS", 16)
+    spelt, found = phrases._spelt, []
+    monkeypatch.setattr(phrases, "_spelt", lambda *args: found.append(spelt(*args)) or found[0])
+    # Made up for the test: each text has all phrases, and 12 tasks read 16 texts each.
+    text = " ".join(f"w{k}" for k in range(50))
+    docs = spark.range(0, 192, 1, 12).selectExpr("id as doc_id", f"'{text}' as text", "'en' as lang")
+    frequent = phrases.frequent_phrases(docs)
+    assert {r.f for r in frequent.collect()} == {192}
+    assert frequent.count() == 50 + 49 + 48 + 47
+    assert found[0].count() <= 2 * frequent.count()
