@@ -113,9 +113,10 @@ def _hash_set(rows: DataFrame, bits: int) -> np.ndarray:
     """The column ``hash`` of ``rows`` as a table of ``bits`` bits; the driver gets no more than this."""
     place = F.col("hash").bitwiseAND(F.lit(bits - 1))
     words = rows.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    # As Arrow columns: as rows, each word of bits would take the driver some hundred bytes.
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     members = np.zeros(bits // 64, np.uint64)
-    members[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    members[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     held = int(np.bitwise_count(members).sum())
     while len(members) * 64 > max(64, held * FREE_BITS):  # few members need no large table
         members = members[: len(members) // 2] | members[len(members) // 2 :]

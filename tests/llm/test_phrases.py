@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from slicewise.llm import phrases
@@ -75,3 +77,16 @@ def test_tasks_do_not_all_pass_on_the_same_phrases(spark, monkeypatch):
     assert {r.f for r in frequent.collect()} == {192}
     assert frequent.count() == 50 + 49 + 48 + 47
     assert found[0].count() <= 2 * frequent.count()
+
+
+def test_a_set_of_hashes_takes_the_driver_little_more_than_its_bits(spark):
+    bits, words = 1 << 24, 1 << 17
+    rows = spark.range(words).selectExpr("id * 64 + id % 64 AS hash")
+    tracemalloc.start()
+    try:
+        members = phrases._hash_set(rows, bits)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert int(np.bitwise_count(members).sum()) == words
+    assert most < 8 * bits // 8
