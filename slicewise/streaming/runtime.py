@@ -20,6 +20,9 @@ from slicewise.sources.storage import dataset_dir, path_exists
 # Files read per micro-batch; bounds the size of each batch on large backfills.
 DEFAULT_MAX_FILES_PER_TRIGGER = 64
 
+# Rows of a changelog that one task brings up to date, at most about this many on large changelogs.
+ROWS_PER_TASK = 250_000
+
 
 def stream_dir(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{dataset_dir(spark, source_dir)}/streams/{name}"
@@ -82,6 +85,9 @@ def latest_by_key(spark: SparkSession, path: str, schema: str, keys: list[str])
     """The row of each key from its latest batch: the current table of a changelog."""
     log = read_batches(spark, path, schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    tasks = -(-log.count() // ROWS_PER_TASK)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        log = log.repartition(tasks, *keys)  # so that tasks become more, not larger
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slicewise.sources.raw import read_raw
 from slicewise.streaming import jobs as sj
+from slicewise.streaming import runtime
 from tests.oracle import assert_matches
 
 STREAMED = ("customer_orders", "runner_orders", "rating_submissions", "delivery_fixes")
@@ -89,3 +90,13 @@ def test_large_batches_get_more_tasks(spark, shuffled_source, odd_dir, monkeypat
     monkeypatch.setattr(sj, "ORDERS_PER_TASK", 1000)
     monkeypatch.setattr(sj, "stream_dir", lambda spark, source, name: f"{tempfile.mkdtemp(prefix='slicewise-stream-')}/{name}")
     assert_matches(sj._current_deliveries(spark, shuffled_source, 64).drop("order_start"), sj.STREAM_FIX_MERGE_SQL, odd_dir)
+
+
+def test_large_changelogs_are_read_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
+    path = f"{tempfile.mkdtemp(prefix='slicewise-stream-')}/changelog"
+    runtime.write_batch(spark.range(3000).selectExpr("id AS order_id", "'old' AS state"), path, 0)
+    runtime.write_batch(spark.range(1000).selectExpr("id AS order_id", "'new' AS state"), path, 1)
+    current = runtime.latest_by_key(spark, path, "order_id bigint, state string", ["order_id"])
+    assert current.rdd.getNumPartitions() == 40
+    assert {tuple(r) for r in current.groupBy("state").count().collect()} == {("old", 2000), ("new", 1000)}
