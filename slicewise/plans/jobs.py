@@ -116,15 +116,18 @@ def clean_dir(spark: SparkSession, source_dir: str) -> str:
 def write_clean_layer(
     spark: SparkSession, out: str, orders_raw: DataFrame, recipes_raw: DataFrame, log_raw: DataFrame, fixes: DataFrame
 ) -> None:
-    """Write the clean tables ``lines``, ``recipes`` and ``deliveries`` under ``out``.
+    """Write the clean tables ``lines``, ``recipes``, ``starts`` and ``deliveries`` under ``out``.
 
-    ``deliveries`` is computed from the written ``lines`` so the lines are parsed
-    once and the plan of each write stays short.
+    ``starts`` holds the order facts of the written ``lines``, which ``deliveries`` and the
+    reports read, so the lines are parsed and grouped by order once and the plan of each
+    write stays short.
     """
     write_table(cleaning.clean_order_lines(orders_raw), f"{out}/lines")
     write_table(cleaning.parse_recipes(recipes_raw), f"{out}/recipes")
-    written_lines = spark.read.parquet(f"{out}/lines")
-    write_table(cleaning.clean_deliveries(log_raw, fixes, written_lines), f"{out}/deliveries")
+    write_table(cleaning.order_starts(spark.read.parquet(f"{out}/lines")), f"{out}/starts")
+    starts = spark.read.parquet(f"{out}/starts").select("order_id", "order_start")
+    parsed = cleaning.parse_log(cleaning.apply_delivery_fixes(log_raw, fixes), starts)
+    write_table(cleaning.one_row_per_order(parsed), f"{out}/deliveries")
 
 
 def load_and_clean(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from slicewise.operators import cleaning
 from slicewise.plans import jobs
 from slicewise.plans import queries as q
+from slicewise.plans.workload import CleanWorkload
+from slicewise.sources.schemas import RAW_SCHEMAS
 from tests.oracle import assert_matches, normalised
 
 CASES = {
@@ -65,3 +67,17 @@ def test_incremental_refresh_of_one_month_keeps_the_rest(spark, odd_dir):
     assert [r for r in everything if r[0] == "lines"] == _rows(
         lines.groupBy(F.lit("lines"), F.col("order_month").cast("date")).count()
     )
+
+
+def test_clean_tables_hold_the_order_facts_that_reports_read(spark, tmp_path):
+    # Made-up lines and deliveries: order 1 has two lines, one line has no order, order 9 has no lines.
+    noon = dt.datetime(2021, 1, 2, 12)
+    lines = [(1, 7, 1, "", "", noon), (1, 7, 2, "", "", noon - dt.timedelta(hours=1)), (None, 8, 1, "", "", noon)]
+    log = [(1, 3, "02-01-2020 12:30:00", "5km", "20 min", None), (9, 3, "02-01-2021 12:30:00", "5km", "20 min", None)]
+    tables = {"customer_orders": lines, "pizza_recipes": [(1, "1, 2")], "runner_orders": log, "delivery_fixes": []}
+    jobs.write_clean_layer(spark, str(tmp_path), *(spark.createDataFrame(rows, RAW_SCHEMAS[t]) for t, rows in tables.items()))
+    w = CleanWorkload(spark, str(tmp_path), str(tmp_path))
+    assert "Aggregate" not in w.order_starts._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in w.order_starts.collect()] == [(1, noon - dt.timedelta(hours=1), 7, 2)]
+    pickups = {r.order_id: r.pickup_time for r in w.deliveries.collect()}
+    assert pickups == {1: dt.datetime(2021, 1, 2, 12, 30), 9: dt.datetime(2021, 1, 2, 12, 30)}
