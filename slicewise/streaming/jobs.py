stream_fix_merge: move only rows near a batch's orders

Symptom: Each micro-batch of the streamed deliveries moved the whole delivery log, all corrections and all order lines, so the cost rose with the number of batches times the size of the tables.
Evidence: With 14 million orders in two batches, the second batch shuffled as much of the tables (766 MB) as the first, though it touched 42 % of the orders. Three joins with the touched orders sorted all of it.
Fix: For large batches, blocks of neighbouring order ids are broadcast and leave out distant rows before the shuffle. Only the log is then joined with the touched orders; corrections and lines are grouped by order before they move, as the join with the log drops the rest.
Effect: at 1 GB of input CPU 808 -> 664 s, shuffle 2.50 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.54 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 325 -> 201 MB; at 6 GB of input CPU 5594 -> 4084 s, shuffle 59.91 -> 17.18 GB, spill 0.00 -> 0.00 GB, read 29.24 -> 30.65 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 1 GB of input CPU 811 -> 687 s, shuffle 2.47 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.53 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 325 -> 201 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slicewise.functions.lookup import bounded_broadcast
+from slicewise.functions.lookup import MAX_BROADCAST_ROWS, bounded_broadcast
 from slicewise.operators import cleaning, ingredients
 from slicewise.operators.ingredients import effective_names
 from slicewise.operators.orders import named_lines
@@ -157,6 +157,9 @@ DELIVERY_SCHEMA = (
 #: Batches of more orders than this are dealt out over enough tasks for none to hold more than ORDERS_PER_TASK.
 LARGE_BATCH_ORDERS, ORDERS_PER_TASK = 1_000_000, 250_000
 
+#: The ids of a large batch's orders are divided into about this many blocks at most.
+ID_BLOCKS = 10_000
+
 
 def _dealt_out(orders: DataFrame) -> DataFrame:
     """The touched ``orders``, ready to be joined with the tables: in large batches tasks become more, not larger."""
@@ -167,6 +170,26 @@ def _dealt_out(orders: DataFrame) -> DataFrame:
     return orders.repartition(max(usual, -(-count // ORDERS_PER_TASK)), "order_id")
 
 
+def _touched_rows(orders: DataFrame, log: DataFrame, fixes: DataFrame, lines: DataFrame) -> list[DataFrame]:
+    """The log rows of the touched ``orders``, and at least all corrections and lines of these orders.
+
+    Orders too many to be sent to every task are known there by their blocks of neighbouring ids, so that
+    rows far from them are left out before anything is moved. Joining the corrections and lines to the log
+    rows leaves out the rest, so these two can be grouped by order before they are moved.
+    """
+    touched = _dealt_out(orders)
+    count, low, high = orders.agg(F.count("*"), F.min("order_id"), F.max("order_id")).first()
+    if count <= min(MAX_BROADCAST_ROWS, LARGE_BATCH_ORDERS):
+        return [df.join(touched, "order_id", "left_semi") for df in (log, fixes, lines)]
+    block = F.expr(f"order_id div {(high - low) // ID_BLOCKS + 1}")
+    blocks = F.broadcast(orders.select(block.alias("block")).distinct())
+    log, fixes, lines = (df.join(blocks, block == F.col("block"), "left_semi") for df in (log, fixes, lines))
+    tasks = -(-count // ORDERS_PER_TASK)
+    if tasks > int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        fixes, lines = (df.repartition(tasks, "order_id") for df in (fixes, lines))  # as the touched orders are
+    return [log.join(touched, "order_id", "left_semi"), fixes, lines]
+
+
 def _current_deliveries(spark: SparkSession, source_dir: str, max_files: int) -> DataFrame:
     """Clean deliveries with ``order_start``, kept up to date as log rows, corrections and lines stream in.
 
@@ -178,10 +201,9 @@ def _current_deliveries(spark: SparkSession, source_dir: str, max_files: int) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where("order_id IS NOT NULL").distinct(), f"{base}/touched", batch_id)
         touched = read_batches(spark, f"{base}/touched", "order_id bigint").where(F.col("batch_id") == batch_id)
-        touched = _dealt_out(touched.select("order_id"))
         w = Workload(spark, source_dir)  # lists the files anew, so it has all rows of the batch
-        log, fixes, lines = (
-            df.join(touched, "order_id", "left_semi") for df in (w.raw("runner_orders"), w.raw("delivery_fixes"), w.lines)
+        log, fixes, lines = _touched_rows(
+            touched.select("order_id"), w.raw("runner_orders"), w.raw("delivery_fixes"), w.lines
         )
         starts = cleaning.order_starts(lines)
         parsed = cleaning.parse_log(cleaning.apply_delivery_fixes(log, fixes), starts)

@@ -92,6 +92,30 @@ def test_large_batches_get_more_tasks(spark, shuffled_source, odd_dir, monkeypat
     assert_matches(sj._current_deliveries(spark, shuffled_source, 64).drop("order_start"), sj.STREAM_FIX_MERGE_SQL, odd_dir)
 
 
+def test_large_batches_move_only_rows_near_their_orders(spark, monkeypatch):
+    monkeypatch.setattr(sj, "LARGE_BATCH_ORDERS", 10)
+    orders = spark.sql("SELECT id AS order_id FROM range(-50, 50) UNION ALL SELECT 900000")
+    # Made-up rows: two for each id, some without one.
+    rows = spark.range(-100_000, 1_000_000, 10).selectExpr("if(id % 1000 = 0, NULL, id) AS order_id", "explode(array(1, 2)) AS n")
+    log, fixes, lines = sj._touched_rows(orders, rows, rows, rows)
+    wanted = sorted((i, n) for i in range(-50, 50, 10) if i for n in (1, 2))
+    assert sorted(map(tuple, log.collect())) == wanted
+    for df in (fixes, lines):
+        near = {tuple(r) for r in df.collect()}
+        assert near.issuperset(wanted) and len(near) < 200 and None not in {i for i, _ in near}
+        plan = df.groupBy("order_id").count()._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("hashpartitioning(order_id") == 1 and "SortMergeJoin" not in plan
+
+
+def test_large_batches_one_after_another_give_the_clean_deliveries(spark, shuffled_source, odd_dir, monkeypatch):
+    monkeypatch.setattr(sj, "LARGE_BATCH_ORDERS", 10)
+    monkeypatch.setattr(sj, "stream_dir", lambda spark, source, name: f"{tempfile.mkdtemp(prefix='slicewise-stream-')}/{name}")
+    for orders_per_task in (10_000, 100):
+        monkeypatch.setattr(sj, "ORDERS_PER_TASK", orders_per_task)
+        current = sj._current_deliveries(spark, shuffled_source, 2).drop("order_start")
+        assert_matches(current, sj.STREAM_FIX_MERGE_SQL, odd_dir)
+
+
 def test_large_changelogs_are_read_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
     path = f"{tempfile.mkdtemp(prefix='slicewise-stream-')}/changelog"
