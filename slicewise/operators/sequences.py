repeat_order_sequences: search each length once

Symptom: Each step of the search joined its sequences with the next order times twice, once to count the longer sequences and once more to go on from them.
Evidence: With 2.7 million order lines, two stages of every step read the same 77 MB of stored order times and the same moved sequences.
Fix: The longer sequences are stored before they are counted, and the next step reads them from there. The frequent ones are broadcast, so that picking them out moves nothing.
Effect: at 1 GB of input CPU 1667 -> 1313 s, shuffle 8.39 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 10.32 -> 6.14 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 872 -> 839 MB; at 6 GB of input CPU 7111 -> 6413 s, shuffle 50.68 -> 37.34 GB, spill 1.65 -> 0.60 GB, read 60.47 -> 35.99 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 1611 -> 940 MB; with hot keys, at 1 GB of input CPU 1308 -> 1192 s, shuffle 7.65 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 12.92 -> 7.87 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 772 -> 738 MB.

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slicewise.functions.lookup import bounded_broadcast
 from slicewise.sources.storage import checkpointed
 
 #: Share of the customers for whom a sequence must occur.
@@ -53,9 +54,10 @@ def repeat_order_sequences(lines: DataFrame, min_support: float = MIN_SUPPORT) -
         counts = ends.groupBy("sequence").agg(F.count(F.lit(1)).alias("support_count"))
         return checkpointed(counts.where(F.col("support_count") >= min_support * customers))
 
-    ends = orders.select("customer_id", "time", F.explode("items").alias("id")).groupBy("customer_id", F.array("id").alias("sequence")).agg(
-        F.min("time").alias("time")
-    )
+    # The ends of a step are both counted and grown from, so they are stored.
+    ends = checkpointed(orders.select("customer_id", "time", F.explode("items").alias("id")).groupBy(
+        "customer_id", F.array("id").alias("sequence")
+    ).agg(F.min("time").alias("time")))
     found = frequent(ends)
     ids = sorted(r.sequence[0] for r in found.collect())
     result = found.limit(0)
@@ -65,14 +67,14 @@ def repeat_order_sequences(lines: DataFrame, min_support: float = MIN_SUPPORT) -
         following.count()  # how the rows lie is only known once they are stored
         known = F.array(*map(F.lit, ids))
     while not found.isEmpty():
-        ends = checkpointed(ends.join(found.select("sequence"), "sequence", "left_semi"))
+        ends = ends.join(bounded_broadcast(found.select("sequence")), "sequence", "left_semi")
         grown = ends.join(following, ["customer_id", "time"]).select("customer_id", "sequence", F.posexplode("next").alias("at", "time"))
         grown = grown.where(F.col("time").isNotNull()).select(
             "customer_id", "time", F.array_append("sequence", F.get(known, F.col("at"))).alias("sequence")
         )
         # What follows the first id must be frequent too.
         tails = found.select(F.col("sequence").alias("tail"))
-        ends = grown.join(tails, F.slice("sequence", 2, F.size("sequence") - 1) == F.col("tail"), "left_semi")
+        ends = checkpointed(grown.join(tails, F.slice("sequence", 2, F.size("sequence") - 1) == F.col("tail"), "left_semi"))
         found = frequent(ends)
         result = result.unionByName(found)
     if ids:

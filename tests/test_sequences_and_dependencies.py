@@ -80,6 +80,23 @@ def test_longer_sequences_do_not_move_all_orders_again(spark, monkeypatch):
     assert moved and set(moved) == {1}
 
 
+def test_each_length_is_searched_once(spark, monkeypatch):
+    lines = spark.createDataFrame(
+        [(k, 1, k, dt.datetime(2022, 1, k + 1)) for k in range(3)], "order_id long, customer_id long, pizza_id int, order_time timestamp_ntz"
+    )
+    keep, plans = sequences.checkpointed, []
+
+    def checkpointed(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(sequences, "checkpointed", checkpointed)
+    found = {tuple(r.sequence) for r in sequences.repeat_order_sequences(lines).collect()}
+    assert found == {(0, 1), (0, 2), (1, 2), (0, 1, 2)}
+    # Two, three and four ids: the last search finds nothing.
+    assert sum("posexplode" in p for p in plans) == 3
+
+
 def all_pairs(columns, rows, max_share):
     """Every dependency, from the rows that agree in each set of one or two columns."""
     found = {}
