@@ -5,8 +5,8 @@ shared folder named by ``spark.checkpoint.dir``.  Writes replace what an earlier
 run wrote (whole tables, or single partitions with dynamic partition overwrite),
 and Spark commits a job's files only when the job succeeds, so a rerun or a
 restart after a stop never leaves a doubled or partial table.  Each job returns
-a small DataFrame describing what it wrote; row counts are read back from the
-written tables.
+a small DataFrame describing what it wrote; rows are counted while they are
+written.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -31,8 +31,12 @@ COUNT_SCHEMA = StructType(
 )
 
 
-def _count(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
+def _write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None, **counts: Column) -> dict[str, int]:
+    """Write ``df`` as ``write_table`` does and return its number of ``rows`` and other ``counts``, taken on the way."""
+    written = Observation()
+    counted = df.observe(written, F.count(F.lit(1)).alias("rows"), *(c.alias(name) for name, c in counts.items()))
+    write_table(counted, path, partition_by)
+    return written.get
 
 
 def _counts_frame(spark: SparkSession, rows, schema) -> DataFrame:
@@ -54,11 +58,8 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     for name in INGEST_TABLES:
         path = f"{base}/raw/{name}"
         df = read_raw(spark, source_dir, name).withColumn("quarantined", not_null_violation(name))
-        write_table(df, path, partition_by=["quarantined"])
-        written = spark.read.parquet(path).select(F.col("quarantined").cast("boolean").alias("q"))
-        counts = {r[0]: r[1] for r in written.groupBy("q").count().collect()}
-        kept, rejected = counts.get(False, 0), counts.get(True, 0)
-        rows.append((name, kept + rejected, kept, rejected))
+        counts = _write_counted(df, path, ["quarantined"], rejected=F.count_if("quarantined"))
+        rows.append((name, counts["rows"], counts["rows"] - counts["rejected"], counts["rejected"]))
     schema = "table_name string, rows_read bigint, rows_kept bigint, rows_rejected bigint"
     return spark.createDataFrame(rows, schema)
 
@@ -115,34 +116,36 @@ def clean_dir(spark: SparkSession, source_dir: str) -> str:
 
 def write_clean_layer(
     spark: SparkSession, out: str, orders_raw: DataFrame, recipes_raw: DataFrame, log_raw: DataFrame, fixes: DataFrame
-) -> None:
-    """Write the clean tables ``lines``, ``recipes``, ``starts`` and ``deliveries`` under ``out``.
+) -> dict[str, int]:
+    """Write the clean tables ``lines``, ``recipes``, ``starts`` and ``deliveries`` under ``out``; return their row counts.
 
     ``starts`` holds the order facts of the written ``lines``, which ``deliveries`` and the
     reports read, so the lines are parsed and grouped by order once and the plan of each
     write stays short.
     """
-    write_table(cleaning.clean_order_lines(orders_raw), f"{out}/lines")
-    write_table(cleaning.parse_recipes(recipes_raw), f"{out}/recipes")
-    write_table(cleaning.order_starts(spark.read.parquet(f"{out}/lines")), f"{out}/starts")
+    counts = {
+        name: _write_counted(table, f"{out}/{name}")["rows"]
+        for name, table in (("lines", cleaning.clean_order_lines(orders_raw)), ("recipes", cleaning.parse_recipes(recipes_raw)))
+    }
+    counts["starts"] = _write_counted(cleaning.order_starts(spark.read.parquet(f"{out}/lines")), f"{out}/starts")["rows"]
     starts = spark.read.parquet(f"{out}/starts").select("order_id", "order_start")
     parsed = cleaning.parse_log(cleaning.apply_delivery_fixes(log_raw, fixes), starts)
-    write_table(cleaning.one_row_per_order(parsed), f"{out}/deliveries")
+    counts["deliveries"] = _write_counted(cleaning.one_row_per_order(parsed), f"{out}/deliveries")["rows"]
+    return counts
 
 
 def load_and_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest the raw tables, then write the clean tables from the rows kept."""
     ingest_raw_tables(spark, source_dir)
-    out = clean_dir(spark, source_dir)
-    write_clean_layer(
+    counts = write_clean_layer(
         spark,
-        out,
+        clean_dir(spark, source_dir),
         ingested(spark, source_dir, "customer_orders"),
         ingested(spark, source_dir, "pizza_recipes"),
         ingested(spark, source_dir, "runner_orders"),
         read_raw(spark, source_dir, "delivery_fixes"),
     )
-    rows = [(t, _count(spark, f"{out}/{t}")) for t in ("lines", "recipes", "deliveries")]
+    rows = [(t, counts[t]) for t in ("lines", "recipes", "deliveries")]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -164,10 +167,7 @@ def _clean_workload(spark: SparkSession, source_dir: str, clean: str | None, job
 
 def _write_results(spark: SparkSession, source_dir: str, results: dict[str, DataFrame]) -> DataFrame:
     base = f"{dataset_dir(spark, source_dir)}/reports"
-    rows = []
-    for name, df in results.items():
-        write_table(df, f"{base}/{name}")
-        rows.append((name, _count(spark, f"{base}/{name}")))
+    rows = [(name, _write_counted(df, f"{base}/{name}")["rows"]) for name, df in results.items()]
     return _counts_frame(spark, rows, COUNT_SCHEMA)
 
 

@@ -109,6 +109,23 @@ def test_incremental_refresh_goes_on_after_a_stop_between_tables(spark, source,
     stored_equals_clean(spark, source)
 
 
+def test_rows_are_counted_while_they_are_written(spark, tmp_path):
+    results = {
+        "repeated": spark.range(9).selectExpr("if(id < 4, NULL, id % 2) AS n"),
+        "grouped": spark.range(9).groupBy(F.expr("id % 4")).count(),
+        "empty": spark.range(9).where("id > 10"),
+    }
+    context = spark.sparkContext
+    for name, table in results.items():
+        context.setJobGroup(f"write {name}", "")
+        counts = jobs._write_results(spark, str(tmp_path), {name: table})
+        writes = len(context.statusTracker().getJobIdsForGroup(f"write {name}"))
+        context.setJobGroup(f"only write {name}", "")
+        table.write.parquet(str(tmp_path / name))
+        assert writes == len(context.statusTracker().getJobIdsForGroup(f"only write {name}"))
+        assert [tuple(r) for r in counts.collect()] == [(name, table.count())]
+
+
 def test_menu_items_are_written_as_snapshots(spark, small_dir):
     added = jobs.add_menu_item(spark, small_dir)
     removed = jobs.remove_menu_item(spark, small_dir)
